@@ -21,6 +21,7 @@ from feedworks.functions.numbers import finite_double, has_text, round_half_up
 from feedworks.operators.asof import asof_fill, highest_per_key
 from feedworks.operators.best import best_of_columns
 from feedworks.operators.diff import multiset_diff
+from feedworks.session import run_folder
 from feedworks.sources.tables import read_table
 
 # Price fields of a bid line, in file order after motel_id and bid_date.
@@ -41,15 +42,13 @@ def _fields(bid_lines: DataFrame) -> DataFrame:
     return bid_lines.withColumn("_f", split_fields("line"))
 
 
-def _is_error(fields) -> F.Column:
-    return starts_with(field(fields, 2), ERROR_PREFIX)
-
-
 def parsed_bids(bid_lines: DataFrame) -> DataFrame:
     """Every bid line as named text fields (repeats kept, nothing trimmed or folded).
 
     ``n_fields`` counts comma-separated fields; a field past the end of the line is null and
     fields beyond the eighteenth are ignored. Error records keep their code in ``hu``.
+    This is the layout every other bid transform reads, whether it comes from text or from a
+    stored Parquet table.
     """
     f = F.col("_f")
     named = [field(f, 0).alias("motel_id"), field(f, 1).alias("bid_date")]
@@ -57,6 +56,11 @@ def parsed_bids(bid_lines: DataFrame) -> DataFrame:
     return _fields(bid_lines).select("file_name", "line_no", F.size(f).alias("n_fields"), *named)
 
 
+def is_error(parsed: DataFrame) -> F.Column:
+    """Error records: the third field starts with 'ERROR_' (case-sensitive)."""
+    return starts_with(parsed["hu"], ERROR_PREFIX)
+
+
 def motel_names(motel_lines: DataFrame) -> DataFrame:
     """Distinct motel lines split at their first four commas; the comment keeps the rest."""
     f = F.col("_f")
@@ -66,54 +70,51 @@ def motel_names(motel_lines: DataFrame) -> DataFrame:
                       enumerate(["motel_id", "motel_name", "country", "url", "comment"])]))
 
 
-def motel_directory(motel_lines: DataFrame) -> DataFrame:
-    """Distinct ``(motel_id, motel_name)`` pairs; a motel with two names has two rows."""
-    f = split_fields("line", limit=5)
-    return motel_lines.select(field(f, 0).alias("motel_id"), field(f, 1).alias("motel_name")) \
-        .distinct()
+def motel_directory(motels: DataFrame) -> DataFrame:
+    """Distinct ``(motel_id, motel_name)`` pairs; a motel with two names has two rows.
+
+    Accepts raw motel lines (a ``line`` column) or parsed motels (:func:`motel_names`).
+    """
+    if "line" in motels.columns:
+        f = split_fields("line", limit=5)
+        motels = motels.select(field(f, 0).alias("motel_id"), field(f, 1).alias("motel_name"))
+    return motels.select("motel_id", "motel_name").distinct()
 
 
-def bid_error_counts(bid_lines: DataFrame) -> DataFrame:
+def bid_error_counts(parsed: DataFrame) -> DataFrame:
     """Error records per raw ``bid_date`` text and error code (repeats counted)."""
-    f = F.col("_f")
-    return (_fields(bid_lines).where(_is_error(f))
-            .groupBy(field(f, 1).alias("bid_date"), field(f, 2).alias("error"))
+    return (parsed.where(is_error(parsed))
+            .groupBy("bid_date", F.col("hu").alias("error"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def bid_markets_long(bid_lines: DataFrame) -> DataFrame:
+def bid_markets_long(parsed: DataFrame) -> DataFrame:
     """Three rows per good line (any date): the raw US, MX and CA price text."""
-    f = F.col("_f")
-    wide = (_fields(bid_lines).where(~_is_error(f))
-            .select(field(f, 0).alias("motel_id"), field(f, 1).alias("bid_date"),
-                    *[field(f, pos).alias(m) for m, pos in MARKETS.items()]))
+    wide = parsed.where(~is_error(parsed)).select(
+        "motel_id", "bid_date", *[F.col(m.lower()).alias(m) for m in MARKETS])
     return wide.unpivot(["motel_id", "bid_date"], list(MARKETS), "losa", "price_text")
 
 
-def good_bids(bid_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def good_bids(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Good lines with a real hour: ``motel_id``, raw ``bid_date``, ``hour`` and the US, MX and
     CA prices as finite doubles (null when missing or unreadable). One row per line."""
-    f = F.col("_f")
-    return (_fields(bid_lines).where(~_is_error(f))
-            .select(*keep, field(f, 0).alias("motel_id"), field(f, 1).alias("bid_date"),
-                    parse_hour(field(f, 1)).alias("hour"),
-                    *[finite_double(field(f, pos)).alias(m) for m, pos in MARKETS.items()])
+    return (parsed.where(~is_error(parsed))
+            .select(*keep, "motel_id", "bid_date", parse_hour(F.col("bid_date")).alias("hour"),
+                    *[finite_double(F.col(m.lower())).alias(m) for m in MARKETS])
             .where(F.col("hour").isNotNull()))
 
 
-def bid_quarantine(bid_lines: DataFrame) -> DataFrame:
+def bid_quarantine(parsed: DataFrame) -> DataFrame:
     """Good lines the conversion cannot use, with the reason.
 
     ``invalid_date`` (losa null) when the date is not a real hour; otherwise ``invalid_price``
     for each of US, MX and CA whose field holds text that is not a finite number. Empty and
     missing prices are not quarantined.
     """
-    f = F.col("_f")
-    rows = (_fields(bid_lines).where(~_is_error(f))
-            .select("file_name", "line_no", field(f, 0).alias("motel_id"),
-                    field(f, 1).alias("_date"),
-                    parse_hour(field(f, 1)).isNotNull().alias("_ok"),
-                    *[field(f, pos).alias(m) for m, pos in MARKETS.items()]))
+    rows = (parsed.where(~is_error(parsed))
+            .select("file_name", "line_no", "motel_id", F.col("bid_date").alias("_date"),
+                    parse_hour(F.col("bid_date")).isNotNull().alias("_ok"),
+                    *[F.col(m.lower()).alias(m) for m in MARKETS]))
     bad_date = rows.where(~F.col("_ok")).select(
         "file_name", "line_no", "motel_id", F.lit("invalid_date").alias("reason"),
         F.lit(None).cast("string").alias("losa"), F.col("_date").alias("value"))
@@ -125,6 +126,13 @@ def bid_quarantine(bid_lines: DataFrame) -> DataFrame:
     return bad_date.unionByName(bad_price)
 
 
+def split_clean_and_quarantine(parsed: DataFrame, rates: DataFrame, folder: str) -> None:
+    """Write the converted bids to ``folder/clean`` and the quarantined lines beside them in
+    ``folder/quarantine`` (both Parquet)."""
+    bids_in_eur(parsed, rates).write.mode("overwrite").parquet(f"{folder}/clean")
+    bid_quarantine(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+
+
 # ---------------------------------------------------------------------------------- rates
 
 def _target_rates(rates: DataFrame) -> DataFrame:
@@ -162,9 +170,9 @@ def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
             .withColumn("rate", F.coalesce(F.col("_rate"), F.lit(DEFAULT_RATE))).drop("_rate"))
 
 
-def converted_wide(bid_lines: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
+def converted_wide(parsed: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
     """Good bid lines with US, MX and CA converted to EUR and rounded (still one row per line)."""
-    bids = _with_rate(good_bids(bid_lines), rates, match)
+    bids = _with_rate(good_bids(parsed), rates, match)
     return bids.select("motel_id", "bid_date", "hour", "rate_found",
                        *[round_half_up(F.col(m) * F.col("rate"), 3).alias(m) for m in MARKETS])
 
@@ -173,27 +181,27 @@ def _long(wide: DataFrame, ids: list[str]) -> DataFrame:
     return wide.unpivot(ids, list(MARKETS), "losa", "price").where(F.col("price").isNotNull())
 
 
-def bids_in_eur_detail(bid_lines: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
+def bids_in_eur_detail(parsed: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
     """One row per good line and valid market: motel_id, raw bid_date, hour, losa, price and
     whether a rate was found (else the default applied)."""
-    return _long(converted_wide(bid_lines, rates, match),
+    return _long(converted_wide(parsed, rates, match),
                  ["motel_id", "bid_date", "hour", "rate_found"])
 
 
-def bids_in_eur(bid_lines: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
+def bids_in_eur(parsed: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
     """Clean bids in EUR: ``(motel_id, bid_date 'yyyy-MM-dd HH:mm', losa, price)``.
 
     ``match='exact'`` uses the rate whose ``valid_from`` text equals the bid's date text;
     ``match='asof'`` the rate in force at the bid's hour. Missing rates fall back to 0.87.
     Repeated lines give repeated rows.
     """
-    d = bids_in_eur_detail(bid_lines, rates, match)
+    d = bids_in_eur_detail(parsed, rates, match)
     return d.select("motel_id", hour_text(F.col("hour")).alias("bid_date"), "losa", "price")
 
 
 # ---------------------------------------------------------------------------------- best bids
 
-def best_bids(bid_lines: DataFrame, motel_lines: DataFrame, rates: DataFrame,
+def best_bids(parsed: DataFrame, motels: DataFrame, rates: DataFrame,
               ties: str = "first", match: str = "exact") -> DataFrame:
     """Highest EUR bid per motel and hour among US, MX and CA, with the motel's name.
 
@@ -202,10 +210,10 @@ def best_bids(bid_lines: DataFrame, motel_lines: DataFrame, rates: DataFrame,
     motel join: one hash aggregate of three maxima per (motel, hour), then a join with the
     distinct (motel_id, motel_name) pairs, which a motel with two names doubles.
     """
-    wide = converted_wide(bid_lines, rates, match)
+    wide = converted_wide(parsed, rates, match)
     best = best_of_columns(wide, ["motel_id", "hour"], MARKET_PREFERENCE,
                            label="losa", value="price", ties=ties)
-    return (best.join(motel_directory(motel_lines), "motel_id", "inner")
+    return (best.join(motel_directory(motels), "motel_id", "inner")
             .select("motel_id", "motel_name", hour_text(F.col("hour")).alias("bid_date"),
                     "losa", "price"))
 
@@ -218,42 +226,41 @@ def best_market_share(best: DataFrame) -> DataFrame:
     return counts.select("losa", "n", (F.col("n") / total).alias("share"))
 
 
-def bids_unknown_motel(bid_lines: DataFrame, rates: DataFrame,
-                       motel_lines: DataFrame) -> DataFrame:
+def bids_unknown_motel(parsed: DataFrame, rates: DataFrame, motels: DataFrame) -> DataFrame:
     """Motel ids of clean bids that no motel line carries, with their bid counts."""
-    known = motel_directory(motel_lines).select("motel_id")
-    return (bids_in_eur_detail(bid_lines, rates).join(known, "motel_id", "left_anti")
+    known = motel_directory(motels).select("motel_id")
+    return (bids_in_eur_detail(parsed, rates).join(known, "motel_id", "left_anti")
             .groupBy("motel_id").agg(F.count(F.lit(1)).alias("n")))
 
 
-def rate_coverage(bid_lines: DataFrame, rates: DataFrame) -> DataFrame:
+def rate_coverage(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     """Converted bids per month and how many fell back to the default rate."""
-    d = bids_in_eur_detail(bid_lines, rates)
+    d = bids_in_eur_detail(parsed, rates)
     return (d.groupBy(month_text(F.col("hour")).alias("month"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(~F.col("rate_found"), 1)).alias("n_default")))
 
 
-def market_price_stats(bid_lines: DataFrame, rates: DataFrame) -> DataFrame:
+def market_price_stats(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     """Monthly EUR price statistics per market."""
-    d = bids_in_eur_detail(bid_lines, rates)
+    d = bids_in_eur_detail(parsed, rates)
     return (d.groupBy("losa", month_text(F.col("hour")).alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_price"),
                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
 
 
-def bid_rate_diff(bid_lines: DataFrame, rates: DataFrame) -> DataFrame:
+def bid_rate_diff(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     """Bids converted at the exact-hour rate against the rate in force, as a multiset diff."""
     cols = ["motel_id", "bid_date", "losa", "price"]
-    return multiset_diff(bids_in_eur(bid_lines, rates, "exact"),
-                         bids_in_eur(bid_lines, rates, "asof"), cols)
+    return multiset_diff(bids_in_eur(parsed, rates, "exact"),
+                         bids_in_eur(parsed, rates, "asof"), cols)
 
 
 # ---------------------------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, tables: str):
-    return (read_table(spark, tables, "bid_lines"), read_table(spark, tables, "motel_lines"),
-            read_table(spark, tables, "exchange_rates"))
+    return (parsed_bids(read_table(spark, tables, "bid_lines")),
+            read_table(spark, tables, "motel_lines"), read_table(spark, tables, "exchange_rates"))
 
 
 def best_bids_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -262,7 +269,7 @@ def best_bids_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bid_error_counts_job(spark: SparkSession, tables: str) -> DataFrame:
-    return bid_error_counts(read_table(spark, tables, "bid_lines"))
+    return bid_error_counts(parsed_bids(read_table(spark, tables, "bid_lines")))
 
 
 def exchange_rates_eur_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -288,7 +295,14 @@ def motel_names_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bid_markets_long_job(spark: SparkSession, tables: str) -> DataFrame:
-    return bid_markets_long(read_table(spark, tables, "bid_lines"))
+    return bid_markets_long(parsed_bids(read_table(spark, tables, "bid_lines")))
+
+
+def bid_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
+    bids, _, rates = _inputs(spark, tables)
+    folder = run_folder(spark, "bid_quarantine")
+    split_clean_and_quarantine(bids, rates, folder)
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def bids_unknown_motel_job(spark: SparkSession, tables: str) -> DataFrame:
