@@ -44,3 +44,16 @@ def rank_winners(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     best = df.groupBy(*keys).agg(F.max(score).alias("_best"))
     return (df.join(best, list(keys), "inner").where(F.col(score) == F.col("_best"))
             .drop("_best"))
+
+
+def best_of_rows(df: DataFrame, keys: Sequence[str], label: str, value: str,
+                 preference: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``, the row with the highest ``value``; an equal value goes to the
+    ``label`` listed first in ``preference``. Rows whose label is not listed are ignored.
+
+    The long rows are folded into one maximum per label (a hash aggregate with map-side
+    combine) and then decided as in :func:`best_of_columns`.
+    """
+    wide = df.groupBy(*keys).agg(*[
+        F.max(F.when(F.col(label) == p, F.col(value))).alias(p) for p in preference])
+    return best_of_columns(wide, keys, preference, label=label, value=value, ties="first")

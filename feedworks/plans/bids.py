@@ -53,7 +53,8 @@ def parsed_bids(bid_lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     named = [field(f, 0).alias("motel_id"), field(f, 1).alias("bid_date")]
     named += [field(f, 2 + i).alias(name.lower()) for i, name in enumerate(PRICE_FIELDS)]
-    return _fields(bid_lines).select("file_name", "line_no", F.size(f).alias("n_fields"), *named)
+    where = [c for c in ("file_name", "line_no") if c in bid_lines.columns]
+    return _fields(bid_lines).select(*where, F.size(f).alias("n_fields"), *named)
 
 
 def is_error(parsed: DataFrame) -> F.Column:
