@@ -14,6 +14,48 @@ def _checked_sum(col):
                   ).otherwise(F.coalesce(total, F.lit(0).cast("long")))
 
 
+def totals_from_blocks(blocks: DataFrame, series: str, block: str, total: str, v0: str,
+                       k0: str, key: str = "key", fanout: int = 1024) -> DataFrame:
+    """``(series, key, total)`` from per-block sums.
+
+    ``blocks`` holds one row per (series, block): the block's sum ``total``, and for blocks
+    whose first key is present that key ``k0`` and its value ``v0``. The reported total at
+    ``k0`` is the sum of all earlier blocks plus ``v0``. The prefix over blocks is two-level
+    (superblocks of ``fanout`` blocks, then blocks within a superblock), so no single task sees
+    a whole series.
+    """
+    b = blocks.withColumn("_sb", F.floor(F.col(block) / fanout))
+    supers = (b.groupBy(series, "_sb").agg(_checked_sum(F.col(total)).alias("_ss"))
+              .withColumn("_before_sb", F.coalesce(
+                  _checked_window_sum(F.col("_ss"), Window.partitionBy(series).orderBy("_sb")
+                                      .rowsBetween(Window.unboundedPreceding, -1)),
+                  F.lit(0).cast("long")))
+              .drop("_ss"))
+    within = Window.partitionBy(series, "_sb").orderBy(block).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (b.withColumn("_before_b", F.coalesce(_checked_window_sum(F.col(total), within),
+                                                 F.lit(0).cast("long")))
+            .where(F.col(k0).isNotNull())
+            .join(supers, [series, "_sb"], "inner")
+            .select(series, F.col(k0).alias(key),
+                    _checked_add(F.col("_before_sb") + F.col("_before_b"), F.col(v0))
+                    .alias("total")))
+
+
+def _checked_window_sum(col, window):
+    total = F.try_sum(col).over(window)
+    return F.when(total.isNull() & (F.count(col).over(window) > 0),
+                  F.raise_error(F.lit("running total overflows a 64-bit integer"))
+                  ).otherwise(total)
+
+
+def _checked_add(a, b):
+    total = F.try_add(a, b)
+    return F.when(total.isNull() & a.isNotNull() & b.isNotNull(),
+                  F.raise_error(F.lit("running total overflows a 64-bit integer"))
+                  ).otherwise(total)
+
+
 def running_total_at(df: DataFrame, series: str, key: str, value: str, every: int,
                      fanout: int = 1024) -> DataFrame:
     """``(series, key, total)`` for each present ``key`` with ``key % every == 0``, where
@@ -21,33 +63,14 @@ def running_total_at(df: DataFrame, series: str, key: str, value: str, every: in
 
     ``df`` must hold one row per (series, key). Keys need not be consecutive.
 
-    The prefix sum is hierarchical, so no task ever sees a whole series:
-
-    1. block sums over keys ``[b*every, (b+1)*every)`` -- a hash aggregate with map-side combine;
-    2. superblock sums over ``fanout`` blocks and their prefix within the series (a window over
-       ``keys / (every * fanout)`` rows per series);
-    3. the prefix of each block inside its superblock (a window partitioned by superblock);
-    4. total = offsets + the value at the reported key itself.
+    Block sums over keys ``[b*every, (b+1)*every)`` come from one hash aggregate with
+    map-side combine; :func:`totals_from_blocks` turns them into prefix totals.
     """
     if every <= 0:
         raise ValueError("every must be positive")
-    block = F.floor(F.col(key) / every)
-    blocks = (df.groupBy(series, block.alias("_b"))
+    is_report = F.pmod(F.col(key), F.lit(every)) == 0
+    blocks = (df.groupBy(series, F.floor(F.col(key) / every).alias("_b"))
               .agg(_checked_sum(F.col(value)).alias("_s"),
-                   F.max(F.when(F.pmod(F.col(key), F.lit(every)) == 0, F.col(value))).alias("_v0"),
-                   F.max(F.when(F.pmod(F.col(key), F.lit(every)) == 0, F.col(key))).alias("_k0"))
-              .withColumn("_sb", F.floor(F.col("_b") / fanout)))
-    supers = (blocks.groupBy(series, "_sb").agg(_checked_sum(F.col("_s")).alias("_ss"))
-              .withColumn("_before_sb", F.coalesce(
-                  F.sum("_ss").over(Window.partitionBy(series).orderBy("_sb")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0).cast("long")))
-              .drop("_ss"))
-    within = Window.partitionBy(series, "_sb").orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (blocks.withColumn("_before_b", F.coalesce(F.sum("_s").over(within),
-                                                      F.lit(0).cast("long")))
-            .where(F.col("_k0").isNotNull())
-            .join(supers, [series, "_sb"], "inner")
-            .select(series, F.col("_k0").alias(key),
-                    (F.col("_before_sb") + F.col("_before_b") + F.col("_v0")).alias("total")))
+                   F.max(F.when(is_report, F.col(value))).alias("_v0"),
+                   F.max(F.when(is_report, F.col(key))).alias("_k0")))
+    return totals_from_blocks(blocks, series, "_b", "_s", "_v0", "_k0", key, fanout)
