@@ -13,8 +13,10 @@ _INTEGER = r"^-?[0-9]+$"
 
 def finite_double(text: Column) -> Column:
     """The value of ``text`` as a finite double, or null when it is not plain decimal text."""
-    value = F.when(F.regexp_like(text, F.lit(_DECIMAL)), F.trim(text).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = F.trim(text).try_cast("double")
+    # The pattern already excludes NaN and Infinity; huge exponents still overflow to infinity.
+    return F.when(F.regexp_like(text, F.lit(_DECIMAL)) & (F.abs(value) < F.lit(float("inf"))),
+                  value)
 
 
 def plain_long(text: Column) -> Column:

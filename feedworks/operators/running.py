@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.session import shared_root
+
 
 def _checked_sum(col):
     """Sum that raises on 64-bit overflow whatever the session's ANSI setting."""
@@ -73,4 +75,8 @@ def running_total_at(df: DataFrame, series: str, key: str, value: str, every: in
               .agg(_checked_sum(F.col(value)).alias("_s"),
                    F.max(F.when(is_report, F.col(value))).alias("_v0"),
                    F.max(F.when(is_report, F.col(key))).alias("_k0")))
+    # The block table (keys / every rows) feeds two branches of the prefix; saving it once to
+    # the shared checkpoint folder keeps the facts from being scanned and shuffled twice.
+    shared_root(df.sparkSession)
+    blocks = blocks.checkpoint()
     return totals_from_blocks(blocks, series, "_b", "_s", "_v0", "_k0", key, fanout)

@@ -42,13 +42,26 @@ def decode_with_quarantine(messages: DataFrame, quarantine_path: str) -> DataFra
     return decoded_messages(messages)
 
 
+# Delivery order packs (shard, position) into one long: shard in the high bits, position in
+# the low POSITION_BITS. A single long keeps ``min_by`` in a hash aggregate (a struct ordering
+# would force a sort-based one); positions or shards out of range raise instead of colliding.
+POSITION_BITS = 40
+MAX_SHARD = 1 << (63 - POSITION_BITS)
+
+
+def delivery_order(shard: F.Column, position: F.Column) -> F.Column:
+    ok = shard.between(0, MAX_SHARD - 1) & position.between(0, (1 << POSITION_BITS) - 1)
+    return F.when(ok, shard.cast("long") * (1 << POSITION_BITS) + position).otherwise(
+        F.raise_error(F.lit("shard or position out of range for delivery order")))
+
+
 def first_deliveries(decoded: DataFrame) -> DataFrame:
     """One row per (topic, key): the value of the delivery with the smallest (shard, position).
 
     A hash aggregate with map-side combine, so redeliveries collapse before the shuffle.
     """
-    return decoded.groupBy("topic", "key").agg(
-        F.min_by("value", F.struct("shard", "position")).alias("value"))
+    order = delivery_order(F.col("shard"), F.col("position"))
+    return decoded.groupBy("topic", "key").agg(F.min_by("value", order).alias("value"))
 
 
 def running_total(messages: DataFrame, every: int = REPORT_EVERY) -> DataFrame:
