@@ -23,7 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
                   extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a local session with the recommended settings and the UI off."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
