@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.operators.best import best_of_rows
-from feedworks.plans.bids import MARKET_PREFERENCE, best_bids, parsed_bids
+from feedworks.plans.bids import (MARKET_PREFERENCE, TARGET_CURRENCY, best_bids,
+                                  motel_directory, parsed_bids)
 from feedworks.session import run_folder
 from feedworks.sources.stored import replace_partitions
 from feedworks.sources.tables import read_table
@@ -64,9 +65,16 @@ def merge_bid_files(spark: SparkSession, store: str, bid_lines: DataFrame, motel
     files = [r.file_name for r in
              bid_lines.select("file_name").distinct().orderBy("file_name").collect()]
     todo = [f for f in files if f not in done]
-    for name in todo:
-        merge_bid_file(spark, store, bid_lines.where(F.col("file_name") == name), name,
-                       motels, rates)
+    # The two lookups are small and used by every merge: read them once for the whole run.
+    names = motel_directory(motels).cache()
+    eur = rates.where(F.upper(F.col("currency_code")) == TARGET_CURRENCY).cache()
+    try:
+        for name in todo:
+            merge_bid_file(spark, store, bid_lines.where(F.col("file_name") == name), name,
+                           names, eur)
+    finally:
+        names.unpersist()
+        eur.unpersist()
     return todo
 
 
