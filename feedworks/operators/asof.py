@@ -11,23 +11,23 @@ def highest_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(key).agg(F.max(value).alias(value))
 
 
-def asof_fill(times: DataFrame, time: str, series: DataFrame, series_time: str,
-              value: str) -> DataFrame:
-    """For each distinct ``time`` in ``times``, the ``value`` of the latest ``series`` row at or
-    before it (null before the first).
-
-    ``series`` must hold one row per ``series_time``. Both inputs are small lookups: distinct
-    stamps of the facts (bounded by the calendar span, not by the data volume) and the series
-    itself. The fill is a forward-fill window over their union in time order; join its result
-    to the facts with an equi-join on ``time``.
+def asof_grid(series: DataFrame, time: str, value: str, step: str = "1 hour") -> DataFrame:
+    """Spread a series with one row per ``time`` over every ``step`` between its first and last
+    stamp: ``(time, value)`` where each stamp carries the latest series value at or before it.
+
+    The series is a small lookup (at most one row per step of the calendar), so the window
+    that finds each row's successor runs over the lookup only, never over the facts; the grid
+    it spans is bounded by the calendar, not by the data volume. Facts join the grid with an
+    equi-join on ``time``; stamps after the last series row need :func:`last_entry`.
     """
-    stamps = times.select(F.col(time).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    events = (series.select(F.col(series_time).alias("_t"), F.col(value).alias("_v"),
-                            F.lit(0).alias("_kind"))
-              .unionByName(stamps.select("_t", F.lit(None).cast(series.schema[value].dataType)
-                                         .alias("_v"), F.lit(1).alias("_kind"))))
-    # Series rows sort before fact stamps at the same time, so an equal time is "at or before".
-    order = Window.orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    filled = events.withColumn("_fill", F.last("_v", ignorenulls=True).over(order))
-    return filled.where(F.col("_kind") == 1).select(F.col("_t").alias(time),
-                                                     F.col("_fill").alias(value))
+    nxt = F.lead(time).over(Window.orderBy(time))
+    stop = F.coalesce(nxt - F.expr(f"INTERVAL {step}"), F.col(time))
+    return (series.select(time, value, stop.alias("_stop"))
+            .select(F.explode(F.sequence(F.col(time), F.col("_stop"),
+                                         F.expr(f"INTERVAL {step}"))).alias(time), value))
+
+
+def last_entry(series: DataFrame, time: str, value: str):
+    """The latest ``(time, value)`` of a small series as Python values, or ``(None, None)``."""
+    row = series.orderBy(F.col(time).desc()).limit(1).collect()
+    return (row[0][time], row[0][value]) if row else (None, None)

@@ -23,7 +23,16 @@ def multiset_diff(left: DataFrame, right: DataFrame, columns: Sequence[str],
     cols = list(columns)
     tagged = (left.select(*cols, F.lit(1).alias("_d"))
               .unionByName(right.select(*cols, F.lit(-1).alias("_d"))))
-    net = tagged.groupBy(*cols).agg(F.sum("_d").alias("_d")).where(F.col("_d") != 0)
+    return net_difference(tagged, cols, "_d", left_label, right_label, side)
+
+
+def net_difference(signed: DataFrame, columns: Sequence[str], sign: str,
+                   left_label: str = "left", right_label: str = "right",
+                   side: str = "side") -> DataFrame:
+    """Rows with a net count: ``signed`` holds rows tagged +1 (left) or -1 (right) in column
+    ``sign``; each distinct row appears |net| times, labelled by the side in surplus."""
+    cols = list(columns)
+    net = signed.groupBy(*cols).agg(F.sum(sign).alias("_d")).where(F.col("_d") != 0)
     chunks = net.select(
         *cols, F.when(F.col("_d") > 0, F.lit(left_label)).otherwise(F.lit(right_label)).alias(side),
         F.abs("_d").alias("_n"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from feedworks.functions.dates import hour_text, month_text, parse_hour
 from feedworks.functions.fields import field, split_fields, starts_with
 from feedworks.functions.numbers import finite_double, has_text, round_half_up
-from feedworks.operators.asof import asof_fill, highest_per_key
+from feedworks.operators.asof import asof_grid, highest_per_key, last_entry
 from feedworks.operators.best import best_of_columns
-from feedworks.operators.diff import multiset_diff
+from feedworks.operators.diff import net_difference
 from feedworks.session import run_folder
 from feedworks.sources.tables import read_table
 
@@ -147,13 +147,11 @@ def exchange_rates_eur(rates: DataFrame) -> DataFrame:
     return highest_per_key(_target_rates(rates).select("valid_from", "rate"), "valid_from", "rate")
 
 
-def hourly_rates_asof(bids: DataFrame, rates: DataFrame) -> DataFrame:
-    """``(hour, rate)`` for each distinct bid hour: the EUR rate with the latest ``valid_from``
-    at or before it (highest rate at that stamp), or null before the first rate."""
-    series = highest_per_key(
+def hourly_rate_series(rates: DataFrame) -> DataFrame:
+    """``(hour, rate)``: EUR rates whose ``valid_from`` is a real hour, highest per hour."""
+    return highest_per_key(
         _target_rates(rates).select(parse_hour(F.col("valid_from")).alias("hour"), "rate")
         .where(F.col("hour").isNotNull()), "hour", "rate")
-    return asof_fill(bids.select("hour"), "hour", series, "hour", "rate")
 
 
 def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
@@ -163,8 +161,15 @@ def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
             .withColumnRenamed("rate", "_rate")
         joined = bids.join(lookup, "bid_date", "left")
     elif match == "asof":
-        lookup = hourly_rates_asof(bids, rates).withColumnRenamed("rate", "_rate")
-        joined = bids.join(lookup, "hour", "left")
+        # The rate in force: an hourly grid over the span of the rate series, plus the last
+        # rate for hours after it. The bids are scanned once; only the small series is windowed.
+        series = hourly_rate_series(rates)
+        last_hour, last_rate = last_entry(series, "hour", "rate")
+        grid = asof_grid(series, "hour", "rate").withColumnRenamed("rate", "_grid")
+        tail = (F.when(F.col("hour") > F.lit(last_hour), F.lit(last_rate))
+                if last_hour is not None else F.lit(None).cast("double"))
+        joined = (bids.join(grid, "hour", "left")
+                  .withColumn("_rate", F.coalesce(F.col("_grid"), tail)).drop("_grid"))
     else:
         raise ValueError("match must be 'exact' or 'asof'")
     return (joined.withColumn("rate_found", F.col("_rate").isNotNull())
@@ -251,10 +256,30 @@ def market_price_stats(parsed: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def bid_rate_diff(parsed: DataFrame, rates: DataFrame) -> DataFrame:
-    """Bids converted at the exact-hour rate against the rate in force, as a multiset diff."""
-    cols = ["motel_id", "bid_date", "losa", "price"]
-    return multiset_diff(bids_in_eur(parsed, rates, "exact"),
-                         bids_in_eur(parsed, rates, "asof"), cols)
+    """Bids converted at the exact-hour rate against the rate in force, as a multiset
+    difference ('left' = exact, 'right' = in force).
+
+    Both rates are attached to the same scan of the bids. A line and market whose two prices
+    agree contributes the same row to both sides and cancels, so only disagreeing prices are
+    tagged (+1 at the exact price, -1 at the price in force) and netted per row.
+    """
+    exact = _with_rate(good_bids(parsed), rates, "exact").withColumnRenamed("rate", "_exact") \
+        .drop("rate_found")
+    both = _with_rate(exact, rates, "asof").withColumnRenamed("rate", "_asof").drop("rate_found")
+    prices = both.select(
+        "motel_id", "hour",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("losa"),
+                                     round_half_up(F.col(m) * F.col("_exact"), 3).alias("a"),
+                                     round_half_up(F.col(m) * F.col("_asof"), 3).alias("b"))
+                            for m in MARKETS])).alias("_m"))
+    differing = prices.where(F.col("_m.a").isNotNull() & (F.col("_m.a") != F.col("_m.b")))
+    signed = differing.select(
+        "motel_id", hour_text(F.col("hour")).alias("bid_date"), F.col("_m.losa").alias("losa"),
+        F.explode(F.array(F.struct(F.col("_m.a").alias("price"), F.lit(1).alias("d")),
+                          F.struct(F.col("_m.b").alias("price"), F.lit(-1).alias("d"))))
+        .alias("_s"))
+    rows = signed.select("motel_id", "bid_date", "losa", "_s.price", "_s.d")
+    return net_difference(rows, ["motel_id", "bid_date", "losa", "price"], "d")
 
 
 # ---------------------------------------------------------------------------------- jobs
