@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,12 +38,11 @@ def best_of_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 def rank_winners(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Rows whose ``score`` equals the highest in their group of ``keys`` (every tied winner).
 
-    The group maxima are a small aggregate joined back on the keys, so a large group is never
-    gathered or sorted in one task.
+    Meant for aggregated input with few rows per group (for example counts per group and
+    label): a window maximum partitioned by the keys, one shuffle and no self-join.
     """
-    best = df.groupBy(*keys).agg(F.max(score).alias("_best"))
-    return (df.join(best, list(keys), "inner").where(F.col(score) == F.col("_best"))
-            .drop("_best"))
+    best = F.max(score).over(Window.partitionBy(*keys))
+    return df.withColumn("_best", best).where(F.col(score) == F.col("_best")).drop("_best")
 
 
 def best_of_rows(df: DataFrame, keys: Sequence[str], label: str, value: str,

@@ -82,9 +82,22 @@ def city_agent_counts_stored(spark: SparkSession, impressions: DataFrame, cities
     return spark.read.parquet(folder)
 
 
+def label_counts(impressions: DataFrame, cities: DataFrame, dimension: str) -> DataFrame:
+    """Impressions per (city, label) of one dimension: 'browser', 'os' or 'device'."""
+    per_id = (impression_user_agents(impressions).groupBy("city_id", dimension)
+              .agg(F.count(F.lit(1)).alias("n")))
+    return (per_id.join(_named_cities(cities), "city_id", "inner")
+            .groupBy("city", F.col(dimension).alias("value")).agg(F.sum("n").alias("n")))
+
+
 def top_label_per_city(counts: DataFrame, dimension: str) -> DataFrame:
-    """``(city, <dimension>)`` for every label tied for the highest count in its city."""
-    one = counts.where(F.col("dimension") == dimension)
+    """``(city, <dimension>)`` for every label tied for the highest count in its city.
+
+    ``counts`` is :func:`city_agent_counts` (long form) or :func:`label_counts` for that
+    dimension.
+    """
+    one = counts.where(F.col("dimension") == dimension) if "dimension" in counts.columns \
+        else counts
     return rank_winners(one, ["city"], "n").select("city", F.col("value").alias(dimension))
 
 
@@ -219,15 +232,15 @@ def city_agent_counts_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_browser_per_city_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_label_per_city(city_agent_counts(_i(spark, tables), _c(spark, tables)), "browser")
+    return top_label_per_city(label_counts(_i(spark, tables), _c(spark, tables), "browser"), "browser")
 
 
 def top_os_per_city_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_label_per_city(city_agent_counts(_i(spark, tables), _c(spark, tables)), "os")
+    return top_label_per_city(label_counts(_i(spark, tables), _c(spark, tables), "os"), "os")
 
 
 def top_device_per_city_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_label_per_city(city_agent_counts(_i(spark, tables), _c(spark, tables)), "device")
+    return top_label_per_city(label_counts(_i(spark, tables), _c(spark, tables), "device"), "device")
 
 
 def user_agent_catalog_job(spark: SparkSession, tables: str) -> DataFrame:
