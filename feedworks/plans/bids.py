@@ -282,6 +282,20 @@ def bid_rate_diff(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     return net_difference(rows, ["motel_id", "bid_date", "losa", "price"], "d")
 
 
+def late_bid_lines(parsed: DataFrame) -> DataFrame:
+    """Per bid file with late lines: all its lines, the lines whose hour falls on a day before
+    the file's day (filed late), and the largest lateness in days. The file's day is the
+    ``yyyyMMdd`` in its name; lines without a real hour are never late."""
+    file_day = F.to_date(F.regexp_extract(F.col("file_name"), r"([0-9]{8})", 1), "yyyyMMdd")
+    days_late = F.datediff(file_day, F.to_date(parse_hour(F.col("bid_date"))))
+    return (parsed.select("file_name", days_late.alias("_late"))
+            .groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(F.col("_late") > 0, 1)).alias("late"),
+                 F.max(F.when(F.col("_late") > 0, F.col("_late"))).alias("max_days_late"))
+            .where(F.col("late") > 0))
+
+
 # ---------------------------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, tables: str):
@@ -350,6 +364,10 @@ def market_price_stats_job(spark: SparkSession, tables: str) -> DataFrame:
     return market_price_stats(bids, rates)
 
 
+def late_bid_lines_job(spark: SparkSession, tables: str) -> DataFrame:
+    return late_bid_lines(parsed_bids(read_table(spark, tables, "bid_lines")))
+
+
 def bid_rate_diff_job(spark: SparkSession, tables: str) -> DataFrame:
     bids, _, rates = _inputs(spark, tables)
     return bid_rate_diff(bids, rates)

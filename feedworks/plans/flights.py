@@ -200,6 +200,17 @@ def carrier_origin_cities(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return cities.select("carrier", F.size("cities").alias("n_cities"), "cities")
 
 
+def carrier_on_time_rate(flights: DataFrame, threshold: int = 15) -> DataFrame:
+    """Per carrier and month (null month its own group): completed flights with a recorded
+    arrival delay, how many arrived less than ``threshold`` minutes late, and that share."""
+    done = flights.where((F.col("cancelled") == 0) & (F.col("diverted") == 0)
+                         & F.col("arr_delay").isNotNull())
+    counts = done.groupBy("carrier", "month").agg(
+        _count().alias("flights"),
+        F.count(F.when(F.col("arr_delay") < threshold, 1)).alias("on_time"))
+    return counts.withColumn("on_time_share", F.col("on_time") / F.col("flights"))
+
+
 def preview(df: DataFrame, k: int = 5) -> DataFrame:
     """Any ``k`` rows of a table, for inspection."""
     return df.limit(k)
@@ -287,5 +298,9 @@ def carrier_origin_cities_job(spark: SparkSession, tables: str) -> DataFrame:
     return carrier_origin_cities(_f(spark, tables), _a(spark, tables))
 
 
+def carrier_on_time_rate_job(spark: SparkSession, tables: str) -> DataFrame:
+    return carrier_on_time_rate(_f(spark, tables))
+
+
 def table_preview_job(spark: SparkSession, tables: str) -> DataFrame:
     return preview(_f(spark, tables).select(*FLIGHT_COLUMNS), 5)

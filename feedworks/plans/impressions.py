@@ -232,15 +232,18 @@ def city_agent_counts_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_browser_per_city_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_label_per_city(label_counts(_i(spark, tables), _c(spark, tables), "browser"), "browser")
+    counts = label_counts(_i(spark, tables), _c(spark, tables), "browser")
+    return top_label_per_city(counts, "browser")
 
 
 def top_os_per_city_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_label_per_city(label_counts(_i(spark, tables), _c(spark, tables), "os"), "os")
+    counts = label_counts(_i(spark, tables), _c(spark, tables), "os")
+    return top_label_per_city(counts, "os")
 
 
 def top_device_per_city_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_label_per_city(label_counts(_i(spark, tables), _c(spark, tables), "device"), "device")
+    counts = label_counts(_i(spark, tables), _c(spark, tables), "device")
+    return top_label_per_city(counts, "device")
 
 
 def user_agent_catalog_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -41,3 +41,13 @@ def rejected_rows(weather: DataFrame) -> DataFrame:
 
 def weather_export_rejects_job(spark: SparkSession, tables: str) -> DataFrame:
     return rejected_rows(read_table(spark, tables, "weather"))
+
+
+def export_weather(weather: DataFrame, url: str, table: str, properties: dict[str, str],
+                   quarantine_path: str, writers: int = 2) -> None:
+    """Append the fitting rows to the relational ``table`` and write the refused rows, with
+    their reason, to ``quarantine_path``."""
+    from feedworks.sources.jdbc import export_append
+
+    rejected_rows(weather).write.mode("overwrite").parquet(quarantine_path)
+    export_append(fitting_rows(weather), url, table, properties, writers)
