@@ -79,3 +79,9 @@ def with_user_agent(df: DataFrame, column: str = "user_agent") -> DataFrame:
               .withColumn("browser", browser(agent))
               .withColumn("os", operating_system(agent))
               .withColumn("device", device(F.col("os"))))
+
+
+def register_user_agent_view(df: DataFrame, name: str, column: str = "user_agent") -> None:
+    """Expose the classification to SQL: a temporary view of ``df``'s rows with a classifiable
+    agent plus ``browser``, ``os`` and ``device``; rows without an agent do not appear."""
+    with_user_agent(df, column).createOrReplaceTempView(name)

@@ -62,6 +62,12 @@ def is_error(parsed: DataFrame) -> F.Column:
     return starts_with(parsed["hu"], ERROR_PREFIX)
 
 
+def split_errors(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(good, errors)``: the bid records routed on the case-sensitive 'ERROR_' prefix."""
+    error = is_error(parsed)
+    return parsed.where(~error), parsed.where(error)
+
+
 def motel_names(motel_lines: DataFrame) -> DataFrame:
     """Distinct motel lines split at their first four commas; the comment keeps the rest."""
     f = F.col("_f")

@@ -21,3 +21,32 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     ``df`` holds rows for; other partitions stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows of ``df`` to the Parquet table at ``path``."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the session table ``name`` (replacing it) and return a reader of it."""
+    df.write.mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def drop_table(df_or_session, name: str) -> None:
+    """Drop the session table ``name`` if it exists."""
+    session = getattr(df_or_session, "sparkSession", df_or_session)
+    session.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write one unquoted line per row, fields joined by ``sep``, nulls as empty fields, no
+    header. Rerunning replaces the folder."""
+    from pyspark.sql import functions as F
+
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    df.select(line.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)

@@ -23,12 +23,26 @@ def read_lines_with_file(spark: SparkSession, path: str | list[str]) -> DataFram
                     F.col("value").alias("line")))
 
 
+def read_positional(spark: SparkSession, path: str | list[str], names: list[str],
+                    sep: str = ",", limit: int = -1) -> DataFrame:
+    """Unquoted delimited lines as named string columns by position.
+
+    Lines may be short or long: a missing field is null and fields past ``names`` are ignored
+    (``limit`` > 0 keeps the rest of the line in the last field instead).
+    """
+    from feedworks.functions.fields import field, split_fields
+
+    fields = split_fields(F.col("value"), sep, limit)
+    return spark.read.text(path).select(*[field(fields, i).alias(n) for i, n in enumerate(names)])
+
+
 def read_delimited(spark: SparkSession, path: str | list[str], schema: str, sep: str = ",",
                    header: bool = False, quote: str = '"', escape: str = '"') -> DataFrame:
     """A delimited table with quoting (CSV or TSV) under an explicit schema.
 
     Every column is read as text first and then cast with ``try_cast``, so a stray ``NA`` in a
-    numeric column becomes null instead of failing the job; empty text fields stay ``''``.
+    numeric column becomes null instead of failing the job. Text has no nulls: an empty field
+    of a string column reads as ``''`` (Spark's CSV reader would return null).
     """
     names = [part.split()[0] for part in schema.split(",")]
     types = [part.split()[1] for part in schema.split(",")]
@@ -38,5 +52,6 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: str, sep:
            .option("escape", escape).option("emptyValue", "").option("mode", "PERMISSIVE")
            .csv(path))
     return raw.select([
-        (F.col(n) if t == "string" else F.expr(f"try_cast(`{n}` as {t})")).alias(n)
+        (F.coalesce(F.col(n), F.lit("")) if t == "string"
+         else F.expr(f"try_cast(`{n}` as {t})")).alias(n)
         for n, t in zip(names, types)])

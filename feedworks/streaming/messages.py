@@ -69,6 +69,28 @@ def block_sums_stream(messages: DataFrame, every: int = REPORT_EVERY) -> DataFra
                                     GroupStateTimeout.NoTimeout))
 
 
+def read_keyed(spark: SparkSession, bootstrap_servers: str, topics: str,
+               max_offsets_per_trigger: int = 100_000) -> DataFrame:
+    """Subscribe to Kafka topics as ``(topic, shard, position, key, value, sent_at)`` text
+    messages, at most ``max_offsets_per_trigger`` per batch. Needs the Spark Kafka connector."""
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topics)
+            .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", max_offsets_per_trigger).load()
+            .select("topic", F.col("partition").alias("shard"), F.col("offset").alias("position"),
+                    F.col("key").cast("string").alias("key"),
+                    F.col("value").cast("string").alias("value"),
+                    F.col("timestamp").cast("timestamp_ntz").alias("sent_at")))
+
+
+def console_report(totals_stream: DataFrame, checkpoint: str):
+    """Print 'num - <key>; sum - <total>' lines of a totals stream to the console."""
+    return (totals_stream.select(F.format_string("num - %d; sum - %d", "key", "total")
+                                 .alias("value"))
+            .writeStream.format("console").option("truncate", "false")
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
 def message_stream(spark: SparkSession, landing: str, schema: StructType,
                    max_files: int = 4) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
