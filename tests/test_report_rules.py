@@ -1,6 +1,5 @@
 """Flight and impression report rules on made-up rows."""
 
-from pyspark.sql import functions as F
 
 from feedworks.functions import user_agents as UA
 from feedworks.plans import flights as FL

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.plans import bids as B
-from feedworks.plans import messages as M
 from feedworks.streaming import bids as SB
 from feedworks.streaming import logs as SL
 from feedworks.streaming import messages as SM
