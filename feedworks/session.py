@@ -51,3 +51,24 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/feedworks/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_conf(input_bytes: int, total_cores: int,
+                 partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of input on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each so that a task's data
+    fits in executor memory; the shuffle partition count starts at the larger of that and
+    three waves of tasks, and adaptive execution coalesces or splits from there. Lookups are
+    broadcast only below 64 MB, as measured by the planner.
+    """
+    shuffle = max(total_cores * 3, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
