@@ -103,12 +103,17 @@ def bid_markets_long(parsed: DataFrame) -> DataFrame:
 
 
 def good_bids(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Good lines with a real hour: ``motel_id``, raw ``bid_date``, ``hour`` and the US, MX and
-    CA prices as finite doubles (null when missing or unreadable). One row per line."""
-    return (parsed.where(~is_error(parsed))
-            .select(*keep, "motel_id", "bid_date", parse_hour(F.col("bid_date")).alias("hour"),
-                    *[finite_double(F.col(m.lower())).alias(m) for m in MARKETS])
-            .where(F.col("hour").isNotNull()))
+    """Good lines: ``motel_id``, raw ``bid_date``, ``hour`` and the US, MX and CA prices as
+    finite doubles (null when missing or unreadable). One row per good line.
+
+    A line whose date is not a real hour keeps a null ``hour`` and null prices, so it drops out
+    of every later step (no price, no best bid). It is not filtered here: the optimizer would
+    push that filter into the scan and parse every date twice.
+    """
+    hour = parse_hour(F.col("bid_date"))
+    return parsed.where(~is_error(parsed)).select(
+        *keep, "motel_id", "bid_date", hour.alias("hour"),
+        *[F.when(hour.isNotNull(), finite_double(F.col(m.lower()))).alias(m) for m in MARKETS])
 
 
 def bid_quarantine(parsed: DataFrame) -> DataFrame:

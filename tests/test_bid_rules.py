@@ -57,8 +57,8 @@ def test_line_cut_after_us_price_gives_one_row(spark):
     ("02-13-03-2016", True), ("3-1-2-2016", True), ("24-01-02-2016", False),
     ("03-31-04-2016", False), ("", False), ("03-29-02-2015", False), ("03-29-02-2016", True)])
 def test_hour_validity(spark, text, valid):
-    got = B.good_bids(B.parsed_bids(bid_lines(spark, bid("1", text, us="1.0")))).count()
-    assert got == (1 if valid else 0)
+    got = B.good_bids(B.parsed_bids(bid_lines(spark, bid("1", text, us="1.0")))).collect()
+    assert (got[0].hour is not None, got[0].US) == ((True, 1.0) if valid else (False, None))
 
 
 def test_hour_prints_without_zone_shift(spark):
