@@ -25,14 +25,17 @@ def parse_hour(text: Column) -> Column:
 
 
 def hour_text(hour: Column) -> Column:
-    """'yyyy-MM-dd HH:mm' for an hour stamp, built from its fields so no zone can shift it."""
-    return F.format_string("%04d-%02d-%02d %02d:%02d", F.year(hour), F.month(hour),
-                           F.dayofmonth(hour), F.hour(hour), F.minute(hour))
+    """'yyyy-MM-dd HH:mm' for a TIMESTAMP_NTZ hour stamp.
+
+    The text cast of a TIMESTAMP_NTZ involves no time zone, so an hour that a daylight-saving
+    change skips in the session's zone still prints as itself.
+    """
+    return F.substring(hour.cast("string"), 1, 16)
 
 
 def month_text(hour: Column) -> Column:
-    """'yyyy-MM' of an hour stamp."""
-    return F.format_string("%04d-%02d", F.year(hour), F.month(hour))
+    """'yyyy-MM' of a TIMESTAMP_NTZ hour stamp."""
+    return F.substring(hour.cast("string"), 1, 7)
 
 
 def compact_day_text(yyyymmdd: Column) -> Column:
