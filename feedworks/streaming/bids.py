@@ -25,9 +25,10 @@ def error_counts_stream(lines: DataFrame) -> DataFrame:
 
 def run_error_counts(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Process the files that have landed; return the current error counts."""
+    keys = ["bid_date", "error"]
     run_until_done(write_changes(error_counts_stream(bid_line_stream(spark, landing)),
-                                 f"{state}/changes", f"{state}/checkpoint"))
-    return latest_rows(spark, f"{state}/changes", ["bid_date", "error"])
+                                 f"{state}/table", f"{state}/checkpoint", keys))
+    return latest_rows(spark, f"{state}/table", keys)
 
 
 def best_bid_maxima_stream(lines: DataFrame, motels: DataFrame, rates: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def run_best_bids(spark: SparkSession, landing: str, state: str, motels: DataFra
                   rates: DataFrame) -> DataFrame:
     """Process the files that have landed; return the current best bids."""
     stream = best_bid_maxima_stream(bid_line_stream(spark, landing), motels, rates)
-    run_until_done(write_changes(stream, f"{state}/changes", f"{state}/checkpoint"))
-    maxima = latest_rows(spark, f"{state}/changes", ["motel_id", "motel_name", "hour"])
+    keys = ["motel_id", "motel_name", "hour"]
+    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    maxima = latest_rows(spark, f"{state}/table", keys)
     return best_bids_from_maxima(maxima)

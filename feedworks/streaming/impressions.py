@@ -26,8 +26,9 @@ def run_top_visitor_ids(spark: SparkSession, landing: str, state: str, schema: S
                         n: int = 100) -> DataFrame:
     """Process the files that have landed; return the current top ``n`` visitor ids."""
     stream = visitor_counts_stream(impression_stream(spark, landing, schema))
-    run_until_done(write_changes(stream, f"{state}/changes", f"{state}/checkpoint"))
-    counts = latest_rows(spark, f"{state}/changes", ["visitor_id"])
+    keys = ["visitor_id"]
+    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    counts = latest_rows(spark, f"{state}/table", keys)
     return top_k(counts, n, [F.col("n").desc(), F.col("visitor_id").asc()])
 
 
@@ -47,5 +48,6 @@ def run_city_agent_counts(spark: SparkSession, landing: str, state: str, schema:
                           cities: DataFrame) -> DataFrame:
     """Process the files that have landed; return the current per-city label counts."""
     stream = city_agent_counts_stream(impression_stream(spark, landing, schema), cities)
-    run_until_done(write_changes(stream, f"{state}/changes", f"{state}/checkpoint"))
-    return latest_rows(spark, f"{state}/changes", ["city", "dimension", "value"])
+    keys = ["city", "dimension", "value"]
+    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    return latest_rows(spark, f"{state}/table", keys)

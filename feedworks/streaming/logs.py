@@ -48,6 +48,7 @@ def shortest_word_by_length_stream(lines: DataFrame) -> DataFrame:
 def run_longest_word(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Process the files that have landed; return the current longest token."""
     stream = shortest_word_by_length_stream(log_line_stream(spark, landing))
-    run_until_done(write_changes(stream, f"{state}/changes", f"{state}/checkpoint"))
-    per_length = latest_rows(spark, f"{state}/changes", ["length"])
+    keys = ["length"]
+    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    per_length = latest_rows(spark, f"{state}/table", keys)
     return per_length.orderBy(F.col("length").desc()).limit(1).select("length", "word")

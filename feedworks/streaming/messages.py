@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from feedworks.operators.running import totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
 from feedworks.sources.stored import replace_partitions
-from feedworks.streaming.sinks import latest_rows, run_until_done
+from feedworks.streaming import sinks
+from feedworks.streaming.sinks import compact, latest_rows, run_until_done
 
 BLOCK_SCHEMA = "topic string, block long, total long, v0 long, k0 long"
 STATE_SCHEMA = "seen binary, total long, v0 long, has_v0 boolean"
@@ -104,20 +105,26 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
     Undecodable messages are copied to ``state/quarantine`` by a second, exactly-once query;
     report lines 'num - <key>; sum - <total>' are written to ``state/report`` per batch.
     """
-    blocks_log, totals_log = f"{state}/blocks", f"{state}/totals"
+    blocks_table, totals_table = f"{state}/blocks", f"{state}/totals"
+    block_keys, total_keys = ["topic", "block"], ["topic", "key"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), blocks_log, ["batch"])
-        blocks = latest_rows(spark, blocks_log, ["topic", "block"])
+        replace_partitions(batch.withColumn("batch", F.lit(batch_id)),
+                           f"{blocks_table}/changes", ["batch"])
+        blocks = latest_rows(spark, blocks_table, block_keys, upto=batch_id)
         touched = batch.groupBy("topic").agg(F.min("block").alias("_from"))
         totals = (totals_from_blocks(blocks, "topic", "block", "total", "v0", "k0", "key")
                   .join(touched, "topic", "inner")
                   .where(F.floor(F.col("key") / every) >= F.col("_from")).drop("_from"))
         totals = totals.checkpoint()
-        replace_partitions(totals.withColumn("batch", F.lit(batch_id)), totals_log, ["batch"])
+        replace_partitions(totals.withColumn("batch", F.lit(batch_id)),
+                           f"{totals_table}/changes", ["batch"])
         (totals.select(F.lit(batch_id).alias("batch"),
                        F.format_string("num - %d; sum - %d", "key", "total").alias("line"))
          .write.mode("overwrite").parquet(f"{state}/report/batch={batch_id}"))
+        if batch_id > 0 and batch_id % sinks.COMPACT_EVERY == 0:
+            compact(spark, blocks_table, block_keys, batch_id)
+            compact(spark, totals_table, total_keys, batch_id)
 
     stream = message_stream(spark, landing, schema)
     sums = (block_sums_stream(stream, every).writeStream.outputMode("update")
@@ -129,4 +136,4 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
              .trigger(availableNow=True).start())
     run_until_done(sums)
     run_until_done(aside)
-    return latest_rows(spark, totals_log, ["topic", "key"])
+    return latest_rows(spark, totals_table, total_keys)

@@ -1,27 +1,99 @@
-"""Sinks for streaming aggregates: a per-batch changes log that readers fold back to a table."""
+"""Sinks for streaming aggregates: a per-batch changes log with periodic snapshots.
+
+Layout below a table folder::
+
+    changes/batch=<id>/     rows changed by micro-batch <id> (written by the stream)
+    snapshots/upto=<id>/    the latest row of every key as of batch <id> (compaction)
+
+Readers take the newest snapshot and only the change batches after it (partition pruning),
+so reading costs the size of the table plus recent changes, however long the stream has run.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.sources.stored import replace_partitions
 
+COMPACT_EVERY = 20
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
-def write_changes(stream: DataFrame, folder: str, checkpoint: str,
-                  max_batches_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` (an aggregate) in update mode, writing each batch's changed rows to
-    ``folder`` under partition ``batch=<id>``.
+
+def latest_snapshot(spark: SparkSession, folder: str) -> int | None:
+    """Batch id of the newest snapshot, or None."""
+    snaps = _read(spark, f"{folder}/snapshots")
+    if snaps is None:
+        return None
+    row = snaps.agg(F.max("upto").alias("upto")).collect()[0]
+    return row.upto
+
+
+def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
+                upto: int | None = None) -> DataFrame:
+    """The last written version of every key: the row of its highest batch.
+
+    With ``upto``, only batches up to that id count.
+    """
+    snap_id = latest_snapshot(spark, folder)
+    if upto is not None and snap_id is not None and snap_id > upto:
+        snap_id = None
+    changes = _read(spark, f"{folder}/changes")
+    parts = []
+    if snap_id is not None:
+        snap = spark.read.parquet(f"{folder}/snapshots").where(F.col("upto") == snap_id)
+        parts.append(snap.withColumnRenamed("upto", "batch"))
+    if changes is not None:
+        newer = changes
+        if snap_id is not None:
+            newer = newer.where(F.col("batch") > snap_id)
+        if upto is not None:
+            newer = newer.where(F.col("batch") <= upto)
+        parts.append(newer)
+    if not parts:
+        raise AnalysisException(f"no rows written below {folder}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, folder: str, keys: Sequence[str], upto: int) -> None:
+    """Write the latest row of every key as of batch ``upto`` as a snapshot. Rewriting the
+    same snapshot gives the same content, so a retried compaction is harmless."""
+    snapshot = latest_rows(spark, folder, keys, upto=upto).checkpoint()
+    snapshot.write.mode("overwrite").parquet(f"{folder}/snapshots/upto={upto}")
+
+
+def write_changes(stream: DataFrame, folder: str, checkpoint: str, keys: Sequence[str],
+                  max_batches_now: bool = True, compact_every: int | None = None,
+                  name: str | None = None) -> StreamingQuery:
+    """Start ``stream`` (an aggregate keyed by ``keys``) in update mode, writing each batch's
+    changed rows to ``folder/changes/batch=<id>`` and a snapshot every ``compact_every``
+    batches (default :data:`COMPACT_EVERY`).
 
     A batch re-run after a failure replaces its own partition, so the log is exactly-once.
     With ``max_batches_now`` the query processes what is available now and stops.
     """
+    every = compact_every or COMPACT_EVERY
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), folder, ["batch"])
+        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/changes",
+                           ["batch"])
+        if batch_id > 0 and batch_id % every == 0:
+            compact(spark, folder, keys, batch_id)
 
+    spark = stream.sparkSession
     writer = (stream.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -35,12 +107,3 @@ def run_until_done(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """The last written version of every key in a changes log: the row of its highest batch."""
-    changes = spark.read.parquet(folder)
-    values = [c for c in changes.columns if c not in (*keys, "batch")]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

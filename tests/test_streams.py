@@ -19,7 +19,10 @@ def _land(folder, name, lines):
     (folder / name).write_text("".join(line + "\n" for line in lines))
 
 
-def test_bid_streams_resume_and_equal_batch(spark, tmp_path):
+def test_bid_streams_resume_and_equal_batch(spark, tmp_path, monkeypatch):
+    from feedworks.streaming import sinks
+
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 1)
     landing, state = tmp_path / "landing", str(tmp_path / "state")
     files = {
         "b1.txt": [bid("0000007", "10-01-01-2016", us="1.0"), "0000007,10-01-01-2016,ERROR_A"],
@@ -31,6 +34,8 @@ def test_bid_streams_resume_and_equal_batch(spark, tmp_path):
     SB.run_error_counts(spark, str(landing), state + "/errors")
     SB.run_best_bids(spark, str(landing), state + "/best", m, r)
     _land(landing, "b2.txt", files["b2.txt"])
+    SB.run_error_counts(spark, str(landing), state + "/errors")
+    SB.run_best_bids(spark, str(landing), state + "/best", m, r)
     _land(landing, "b3.txt", files["b3.txt"])
     errors = SB.run_error_counts(spark, str(landing), state + "/errors")
     best = SB.run_best_bids(spark, str(landing), state + "/best", m, r)
@@ -40,6 +45,7 @@ def test_bid_streams_resume_and_equal_batch(spark, tmp_path):
         tuple(x) for x in B.bid_error_counts(parsed).collect())
     assert bag(tuple(x) for x in best.collect()) == bag(
         tuple(x) for x in B.best_bids(parsed, m, r).collect())
+    assert (tmp_path / "state" / "best" / "table" / "snapshots").is_dir()
 
 
 def test_log_ingest_rolls_files_exactly_once(spark, tmp_path):
@@ -63,7 +69,10 @@ def test_longest_word_stream(spark, tmp_path):
     assert [tuple(r) for r in got] == [(6, "aaaaaa")]
 
 
-def test_running_total_stream_ignores_redeliveries_across_restarts(spark, tmp_path):
+def test_running_total_stream_ignores_redeliveries_across_restarts(spark, tmp_path, monkeypatch):
+    from feedworks.streaming import sinks
+
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 1)
     landing, state = tmp_path / "landing", str(tmp_path / "state")
     schema = StructType.fromDDL("topic string, shard int, position long, key string, "
                                 "value string, sent_at timestamp_ntz")
@@ -84,3 +93,19 @@ def test_running_total_stream_ignores_redeliveries_across_restarts(spark, tmp_pa
     assert spark.read.parquet(state + "/quarantine").count() == 1
     lines = {r.line for r in spark.read.parquet(state + "/report").collect()}
     assert "num - 6; sum - 20" in lines
+
+
+def test_changes_log_compacts_into_snapshots(spark, tmp_path):
+    from feedworks.streaming.sinks import compact, latest_rows
+    from feedworks.sources.stored import replace_partitions
+
+    folder = str(tmp_path / "table")
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 3)]]):
+        df = spark.createDataFrame(rows, "k string, n long").withColumn("batch", F.lit(batch))
+        replace_partitions(df, f"{folder}/changes", ["batch"])
+        if batch == 2:
+            compact(spark, folder, ["k"], 2)
+    got = sorted(tuple(r) for r in latest_rows(spark, folder, ["k"]).collect())
+    assert got == [("a", 2), ("b", 3), ("c", 5)]
+    as_of_1 = sorted(tuple(r) for r in latest_rows(spark, folder, ["k"], upto=1).collect())
+    assert as_of_1 == [("a", 2), ("b", 1)]
