@@ -1,13 +1,21 @@
 """A stored best-bid table kept current by merging daily bid files one at a time.
 
-Layout below the store folder: ``merges/file=<bid file name>/`` holds, for each merged file,
-its best row per (motel_id, bid_date, motel_name) plus one marker row. The table is the best
-row per key over all merges: a later candidate wins only with a higher price, or an equal
-price in a preferred market (US, then CA, then MX), so the order of merges does not matter.
+Layout below the store folder:
+
+* ``merges/file=<bid file name>/`` -- for each merged file, its best row per (motel_id,
+  bid_date, motel_name) plus one marker row;
+* ``snapshots/version=<n>/`` -- compactions: the table as of some merges, plus one marker row
+  per file it covers.
+
+The table is the best row per key over the newest snapshot and the merges it does not cover:
+a candidate wins only with a higher price, or an equal price in a preferred market (US, then
+CA, then MX), so the order of merges does not matter.
 
 * Merging a file replaces exactly that file's partition, so merging it again changes nothing.
-* The partitions present are the record of merged files; a resumed run skips them.
-* Late lines simply carry an older hour; the read-time rule lets them update that key.
+* The merge partitions present are the record of merged files; a resumed run skips them.
+* Late lines simply carry an older hour; the best-row rule lets them update that key.
+* Compaction every ``compact_every`` merges keeps reads proportional to the table, not to
+  the number of merges.
 """
 
 from __future__ import annotations
@@ -27,10 +35,24 @@ KEYS = ["motel_id", "bid_date", "motel_name"]
 COLUMNS = ["motel_id", "motel_name", "bid_date", "losa", "price"]
 
 
+COMPACT_EVERY = 50
+
+
 def _merges(store: str) -> str:
     return f"{store.rstrip('/')}/merges"
 
 
+def _snapshots(store: str) -> str:
+    return f"{store.rstrip('/')}/snapshots"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def merge_bid_file(spark: SparkSession, store: str, file_lines: DataFrame, file_name: str,
                    motels: DataFrame, rates: DataFrame) -> None:
     """Merge the lines of one bid file into the store."""
@@ -43,24 +65,50 @@ def merge_bid_file(spark: SparkSession, store: str, file_lines: DataFrame, file_
 
 def merged_files(spark: SparkSession, store: str) -> set[str]:
     """Names of the files already merged into the store."""
-    try:
-        merges = spark.read.parquet(_merges(store))
-    except AnalysisException:
+    merges = _read(spark, _merges(store))
+    if merges is None:
         return set()
     return {r.file for r in merges.select("file").distinct().collect()}
 
 
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Candidate rows: the newest snapshot and the merges it does not cover (file names are
+    the only thing read on the driver; the rows stay distributed)."""
+    merges = _read(spark, _merges(store))
+    snapshots = _read(spark, _snapshots(store))
+    if snapshots is None:
+        return merges.select(*COLUMNS, "file")
+    version = snapshots.agg(F.max("version")).collect()[0][0]
+    snap = snapshots.where(F.col("version") == version).select(*COLUMNS, "file")
+    covered = [r.file for r in snap.where(F.col("motel_id").isNull()).select("file").collect()]
+    newer = merges.where(~F.col("file").isin(covered)).select(*COLUMNS, "file")
+    return snap.unionByName(newer)
+
+
 def current_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored table: one row per (motel_id, bid_date, motel_name)."""
-    rows = spark.read.parquet(_merges(store)).where(F.col("motel_id").isNotNull())
+    rows = _stored_rows(spark, store).where(F.col("motel_id").isNotNull())
     best = best_of_rows(rows, KEYS, "losa", "price", MARKET_PREFERENCE)
     return best.select(*COLUMNS)
 
 
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Write a new snapshot: the current table plus a marker row per merged file."""
+    snapshots = _read(spark, _snapshots(store))
+    version = 1 if snapshots is None else snapshots.agg(F.max("version")).collect()[0][0] + 1
+    table = current_table(spark, store).withColumn("file", F.lit(None).cast("string"))
+    markers = (spark.read.parquet(_merges(store)).select("file").distinct()
+               .select(*[F.lit(None).cast("string").alias(c) for c in COLUMNS[:4]],
+                       F.lit(None).cast("double").alias("price"), "file"))
+    snapshot = table.unionByName(markers).checkpoint()
+    snapshot.write.mode("overwrite").parquet(f"{_snapshots(store)}/version={version}")
+
+
 def merge_bid_files(spark: SparkSession, store: str, bid_lines: DataFrame, motels: DataFrame,
-                    rates: DataFrame) -> list[str]:
-    """Merge, in file-name order, every file of ``bid_lines`` the store has not recorded yet;
-    returns the names merged in this call. Only file names travel to the driver."""
+                    rates: DataFrame, compact_every: int = COMPACT_EVERY) -> list[str]:
+    """Merge, in file-name order, every file of ``bid_lines`` the store has not recorded yet,
+    compacting every ``compact_every`` merges and after the last; returns the names merged in
+    this call. Only file names travel to the driver."""
     done = merged_files(spark, store)
     files = [r.file_name for r in
              bid_lines.select("file_name").distinct().orderBy("file_name").collect()]
@@ -69,9 +117,11 @@ def merge_bid_files(spark: SparkSession, store: str, bid_lines: DataFrame, motel
     names = motel_directory(motels).cache()
     eur = rates.where(F.upper(F.col("currency_code")) == TARGET_CURRENCY).cache()
     try:
-        for name in todo:
+        for i, name in enumerate(todo, start=1):
             merge_bid_file(spark, store, bid_lines.where(F.col("file_name") == name), name,
                            names, eur)
+            if i % compact_every == 0 or i == len(todo):
+                compact_store(spark, store)
     finally:
         names.unpersist()
         eur.unpersist()

@@ -65,7 +65,8 @@ def test_store_merges_once_resumes_and_equals_batch(spark, tmp_path):
     lines, m, r = _store_inputs(spark)
     store = str(tmp_path / "store")
     first = lines.where(F.col("file_name") < "bids-20160102")
-    assert S.merge_bid_files(spark, store, first, m, r) == ["bids-20160101-p000.txt"]
+    assert S.merge_bid_files(spark, store, first, m, r, compact_every=1) == [
+        "bids-20160101-p000.txt"]
     # a stop after the first file; resuming merges the rest only
     assert S.merge_bid_files(spark, store, lines, m, r) == [
         "bids-20160102-p000.txt", "bids-20160103-p000.txt"]
