@@ -69,8 +69,8 @@ def _summer_ends(flights: DataFrame) -> DataFrame:
     return rows.groupBy("airport").agg(
         F.count(F.when(F.col("dep") & F.col("_has"), 1)).alias("departures"),
         F.count(F.when(~F.col("dep") & F.col("_has"), 1)).alias("arrivals"),
-        F.max(F.col("dep").cast("int")).alias("_as_origin"),
-        F.min(F.col("dep").cast("int")).alias("_as_dest_inv"))
+        F.max(F.col("dep")).alias("_as_origin"),
+        F.max(~F.col("dep")).alias("_as_dest"))
 
 
 def airport_traffic(flights: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def busiest_airports(flights: DataFrame, k: int = 5, distinct_union: bool = True
     and arrivals counts that number once. ``False`` counts both in full.
     """
     ends = _summer_ends(flights)
-    as_origin = F.col("_as_origin") == 1
-    as_dest = F.col("_as_dest_inv") == 0
+    as_origin = F.col("_as_origin")
+    as_dest = F.col("_as_dest")
     dep = F.when(as_origin, F.col("departures")).otherwise(F.lit(0))
     arr = F.when(as_dest, F.col("arrivals")).otherwise(F.lit(0))
     if distinct_union:

@@ -22,6 +22,7 @@ from feedworks.operators.best import rank_winners
 from feedworks.operators.frequent import approx_heavy_hitters
 from feedworks.operators.topk import ranked_line, top_frequent, top_k
 from feedworks.session import run_folder
+from feedworks.sources.stored import drop_table, materialize
 from feedworks.sources.tables import read_table
 
 DIMENSIONS = ["browser", "os", "device"]
@@ -65,20 +66,18 @@ def city_agent_counts_stored(spark: SparkSession, impressions: DataFrame, cities
     named = _label_counts_by_id(impressions).join(_named_cities(cities), "city_id", "inner")
     run = uuid.uuid4().hex[:8]
     stored = {}
-    for d in DIMENSIONS:
-        name = f"city_{d}_counts_{run}"
-        (named.groupBy("city", F.col(d).alias("value")).agg(F.sum("n").alias("n"))
-         .write.mode("overwrite").saveAsTable(name))
-        stored[d] = name
     try:
+        for d in DIMENSIONS:
+            counts = named.groupBy("city", F.col(d).alias("value")).agg(F.sum("n").alias("n"))
+            stored[d] = (f"city_{d}_counts_{run}", materialize(counts, f"city_{d}_counts_{run}"))
         long = None
-        for d, name in stored.items():
-            part = spark.table(name).select("city", F.lit(d).alias("dimension"), "value", "n")
+        for d, (_, table) in stored.items():
+            part = table.select("city", F.lit(d).alias("dimension"), "value", "n")
             long = part if long is None else long.unionByName(part)
         long.write.mode("overwrite").parquet(folder)
     finally:
-        for name in stored.values():
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        for name, _ in stored.values():
+            drop_table(spark, name)
     return spark.read.parquet(folder)
 
 
