@@ -39,14 +39,19 @@ def round_half_up(value: Column, places: int = 3) -> Column:
     return F.round(value, places)
 
 
-def decimal_text(value: Column) -> Column:
-    """Shortest text that reads back as the same double, always with a digit after the point.
-
-    Spark prints doubles from 1e-3 up to 1e7 in plain notation ('2.0', '1.49'); outside that
-    range it switches to exponents, so those values print from a decimal instead.
+def decimal_text(value: Column, places: int = 3) -> Column:
+    """Text of a double already rounded to ``places`` decimals: the shortest decimal that reads
+    back as the same double, with at least one digit after the point ('2.0', '1.49').
+
+    Such a double is the nearest one to a decimal with at most ``places`` digits after the
+    point, and no other decimal that short reads back to it, so that decimal with its
+    trailing zeros removed is the shortest text. It is printed from a DECIMAL cast, which
+    avoids exponent notation and does not depend on the JVM's double printing.
     """
-    plain = value.cast("string")
-    wide = F.regexp_replace(F.regexp_replace(value.cast("decimal(38,10)").cast("string"),
-                                             r"0+$", ""), r"\.$", ".0")
-    in_range = (F.abs(value) >= F.lit(1e-3)) & (F.abs(value) < F.lit(1e7)) | (value == F.lit(0.0))
-    return F.when(in_range, plain).otherwise(wide)
+    fixed = value.try_cast(f"decimal(38,{places})").cast("string")
+    return F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", ".0")
+
+
+def floor_div(column: str, divisor: int) -> Column:
+    """Exact integer floor division of a whole-number column (also for negative values)."""
+    return F.expr(f"(`{column}` - pmod(`{column}`, {int(divisor)})) div {int(divisor)}")

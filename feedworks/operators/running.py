@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.functions.numbers import floor_div
 from feedworks.session import shared_root
 
 
@@ -26,7 +27,7 @@ def totals_from_blocks(blocks: DataFrame, series: str, block: str, total: str, v
     (superblocks of ``fanout`` blocks, then blocks within a superblock), so no single task sees
     a whole series.
     """
-    b = blocks.withColumn("_sb", F.floor(F.col(block) / fanout))
+    b = blocks.withColumn("_sb", floor_div(block, fanout))
     supers = (b.groupBy(series, "_sb").agg(_checked_sum(F.col(total)).alias("_ss"))
               .withColumn("_before_sb", F.coalesce(
                   _checked_window_sum(F.col("_ss"), Window.partitionBy(series).orderBy("_sb")
@@ -71,7 +72,7 @@ def running_total_at(df: DataFrame, series: str, key: str, value: str, every: in
     if every <= 0:
         raise ValueError("every must be positive")
     is_report = F.pmod(F.col(key), F.lit(every)) == 0
-    blocks = (df.groupBy(series, F.floor(F.col(key) / every).alias("_b"))
+    blocks = (df.groupBy(series, floor_div(key, every).alias("_b"))
               .agg(_checked_sum(F.col(value)).alias("_s"),
                    F.max(F.when(is_report, F.col(value))).alias("_v0"),
                    F.max(F.when(is_report, F.col(key))).alias("_k0")))

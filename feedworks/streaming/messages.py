@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from feedworks.functions.numbers import floor_div
 from feedworks.operators.running import totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
 from feedworks.sources.stored import replace_partitions
@@ -62,7 +63,7 @@ def _fold_block(every: int):
 
 def block_sums_stream(messages: DataFrame, every: int = REPORT_EVERY) -> DataFrame:
     """Updated (topic, block) sums of first deliveries, one row per block touched per batch."""
-    decoded = decoded_messages(messages).withColumn("block", F.floor(F.col("key") / every))
+    decoded = decoded_messages(messages).withColumn("block", floor_div("key", every))
     return (decoded.select("topic", "block", "key", "value", "shard", "position")
             .groupBy("topic", "block")
             .applyInPandasWithState(_fold_block(every), StructType.fromDDL(BLOCK_SCHEMA),
@@ -115,7 +116,7 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
         touched = batch.groupBy("topic").agg(F.min("block").alias("_from"))
         totals = (totals_from_blocks(blocks, "topic", "block", "total", "v0", "k0", "key")
                   .join(touched, "topic", "inner")
-                  .where(F.floor(F.col("key") / every) >= F.col("_from")).drop("_from"))
+                  .where(floor_div("key", every) >= F.col("_from")).drop("_from"))
         totals = totals.checkpoint()
         replace_partitions(totals.withColumn("batch", F.lit(batch_id)),
                            f"{totals_table}/changes", ["batch"])

@@ -155,6 +155,8 @@ def test_markets_long_keeps_raw_text_and_missing_fields(spark):
 
 def test_decimal_text_is_shortest_with_a_fraction_digit(spark):
     from feedworks.functions.numbers import decimal_text
-    df = spark.createDataFrame([(2.0,), (1.49,), (0.874,), (12345678.5,), (0.0005,)], "p double")
+    values = [2.0, 1.49, 0.874, 12345678.5, 0.001, -0.5, 0.0, 1.06 * 0.825]
+    df = spark.createDataFrame([(round(v, 3),) for v in values], "p double")
     got = [r[0] for r in df.select(decimal_text(F.col("p"))).collect()]
-    assert got == ["2.0", "1.49", "0.874", "12345678.5", "0.0005"]
+    assert got == ["2.0", "1.49", "0.874", "12345678.5", "0.001", "-0.5", "0.0", "0.874"]
+    assert all(float(t) == round(v, 3) for t, v in zip(got, values))

@@ -92,3 +92,10 @@ def test_decoding_routes_bad_messages_aside(spark):
     assert good == [(0, 5), (0, 5), (5, -9)] and bad == [1, 2, 3, 4]
     assert sorted(tuple(r) for r in M.keyed_records(msgs).collect()) == [
         ("t", "0", "5"), ("t", "5", "-9")]
+
+
+def test_running_total_with_negative_keys(spark):
+    rows = [("t", k, 1) for k in range(-2500, 2500)]
+    df = spark.createDataFrame(rows, "topic string, key long, value long")
+    got = sorted(tuple(r) for r in running_total_at(df, "topic", "key", "value", 1000).collect())
+    assert got == [("t", k, k + 2501) for k in (-2000, -1000, 0, 1000, 2000)]
