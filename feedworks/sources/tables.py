@@ -50,6 +50,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: str, sep:
     raw = (spark.read.schema(text_schema)
            .option("sep", sep).option("header", header).option("quote", quote)
            .option("escape", escape).option("emptyValue", "").option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
     return raw.select([
         (F.coalesce(F.col(n), F.lit("")) if t == "string"
