@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, over views named after the
+"""Expected results as SQL (DuckDB dialect): statements stating what each job returns, over views named after the
 input tables. The tests run these statements in DuckDB and compare with the Spark jobs."""
 
 from __future__ import annotations

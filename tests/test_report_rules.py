@@ -72,7 +72,7 @@ def test_delay_quantiles_follow_rank_rule(spark):
     assert (got.n, got.p50, got.p90) == (100, 50, 90)
 
 
-def test_reference_agent_and_agent_filter(spark):
+def test_known_agent_and_agent_filter(spark):
     rows = [(1, "Mozilla/4.0 (compatible; MSIE 6.0; Windows NT 5.1)"), (1, None), (1, ""),
             (1, " "), (1, "  ")]
     df = spark.createDataFrame(rows, "city_id int, user_agent string")
