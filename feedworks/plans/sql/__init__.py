@@ -1,5 +1,5 @@
-"""Expected results as SQL (DuckDB dialect): statements stating what each job returns, over views named after the
-input tables. The tests run these statements in DuckDB and compare with the Spark jobs."""
+"""Expected results as SQL (DuckDB dialect): statements stating what each job returns, over
+views named after the input tables. The tests run them in DuckDB and compare with the jobs."""
 
 from __future__ import annotations
 
