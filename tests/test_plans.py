@@ -83,3 +83,27 @@ def test_running_totals_do_not_depend_on_partitioning(spark, sf001, parts):
     again = bag(tuple(r) for r in messages.running_total(
         msgs.repartition(parts, F.rand(seed=parts))).collect())
     assert again == base
+
+
+@pytest.mark.parametrize("job", [bids.best_bids_job, impressions.top_browser_per_city_job,
+                                 flights.top_routes_job, logs.top_words_job,
+                                 impressions.distinct_visitors_per_city_job],
+                         ids=lambda j: j.__name__)
+def test_aggregations_combine_before_the_shuffle(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "partial_" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_hot_motel_with_a_third_of_the_lines(spark):
+    from .builders import bid, bid_lines, motels, rates
+
+    hot = [bid("0000001", f"{h:02d}-01-02-2016", us=f"{1 + (i % 7) / 10:.1f}")
+           for i in range(300) for h in (i % 24,)]
+    cold = [bid(f"{m:07d}", "05-01-02-2016", ca="2.0") for m in range(2, 602)]
+    lines = bid_lines(spark, *(hot + cold)).repartition(6)
+    m = motels(spark, *[f"{i:07d},Motel {i}" for i in range(1, 602)])
+    got = bids.best_bids(bids.parsed_bids(lines), m, rates(spark, ("x", "Euro", "EUR", 1.0)))
+    rows = got.where(F.col("motel_id") == "0000001").collect()
+    assert len(rows) == 24 and max(r.price for r in rows) == round(1.6 * 0.87, 3)
+    assert got.count() == 24 + 600
