@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 from feedworks.operators.best import best_of_rows
 from feedworks.plans.bids import (MARKET_PREFERENCE, TARGET_CURRENCY, best_bids,
                                   motel_directory, parsed_bids)
-from feedworks.session import run_folder
 from feedworks.sources.stored import replace_partitions
-from feedworks.sources.tables import read_table
+from feedworks.sources.tables import read_lines
 
 KEYS = ["motel_id", "bid_date", "motel_name"]
 COLUMNS = ["motel_id", "motel_name", "bid_date", "losa", "price"]
@@ -104,33 +103,26 @@ def compact_store(spark: SparkSession, store: str) -> None:
     snapshot.write.mode("overwrite").parquet(f"{_snapshots(store)}/version={version}")
 
 
-def merge_bid_files(spark: SparkSession, store: str, bid_lines: DataFrame, motels: DataFrame,
+def merge_bid_files(spark: SparkSession, store: str, files: dict[str, str], motels: DataFrame,
                     rates: DataFrame, compact_every: int = COMPACT_EVERY) -> list[str]:
-    """Merge, in file-name order, every file of ``bid_lines`` the store has not recorded yet,
-    compacting every ``compact_every`` merges and after the last; returns the names merged in
-    this call. Only file names travel to the driver."""
+    """Merge, in file-name order, every bid file the store has not recorded yet.
+
+    ``files`` maps each file name to the path of its text; each merge reads only that file.
+    Compacts every ``compact_every`` merges and after the last; returns the names merged in
+    this call.
+    """
     done = merged_files(spark, store)
-    files = [r.file_name for r in
-             bid_lines.select("file_name").distinct().orderBy("file_name").collect()]
-    todo = [f for f in files if f not in done]
+    todo = [name for name in sorted(files) if name not in done]
     # The two lookups are small and used by every merge: read them once for the whole run.
     names = motel_directory(motels).cache()
     eur = rates.where(F.upper(F.col("currency_code")) == TARGET_CURRENCY).cache()
     try:
         for i, name in enumerate(todo, start=1):
-            merge_bid_file(spark, store, bid_lines.where(F.col("file_name") == name), name,
-                           names, eur)
+            lines = read_lines(spark, files[name]).select(F.col("value").alias("line"))
+            merge_bid_file(spark, store, lines, name, names, eur)
             if i % compact_every == 0 or i == len(todo):
                 compact_store(spark, store)
     finally:
         names.unpersist()
         eur.unpersist()
     return todo
-
-
-def best_bids_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
-    store = run_folder(spark, "best_bids_store")
-    merge_bid_files(spark, store, read_table(spark, tables, "bid_lines"),
-                    read_table(spark, tables, "motel_lines"),
-                    read_table(spark, tables, "exchange_rates"))
-    return current_table(spark, store)

@@ -46,20 +46,19 @@ def load_impression_day(day_rows: DataFrame, path: str) -> None:
     replace_partitions(day_rows.withColumn("day", day), path, ["day"])
 
 
-def load_impression_days(impressions: DataFrame, path: str) -> None:
-    """Load every daily file of ``impressions`` one day at a time, in file order.
+def load_impression_files(spark: SparkSession, files: dict[str, str], path: str) -> None:
+    """Load daily impression files one day at a time, in file-name order.
 
-    Only the (few) file names reach the driver; each day is its own distributed load.
+    ``files`` maps each daily file name ('imp.yyyyMMdd.txt') to the path of its rows (Parquet);
+    each load reads only that file.
     """
-    files = [r.source_file for r in
-             impressions.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in files:
-        load_impression_day(impressions.where(F.col("source_file") == name), path)
+    for name in sorted(files):
+        rows = spark.read.parquet(files[name]).withColumn("source_file", F.lit(name))
+        load_impression_day(rows, path)
 
 
-def daily_impression_load_job(spark: SparkSession, tables: str) -> DataFrame:
-    path = run_folder(spark, "impressions_by_day")
-    load_impression_days(read_table(spark, tables, "impressions"), path)
+def day_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``(day, n)``: rows stored per day in the impression table at ``path``."""
     stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("string"))
     return rows_per_partition(stored, "day")
 

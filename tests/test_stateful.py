@@ -26,14 +26,15 @@ def test_flight_load_rerun_replaces(spark, tmp_path):
 
 
 def test_impression_day_reload_replaces_only_that_day(spark, tmp_path):
-    rows = [("imp.20140606.txt", "v1"), ("imp.20140606.txt", "v2"), ("imp.20140607.txt", "v3")]
-    imp = spark.createDataFrame(rows, "source_file string, visitor_id string")
+    files = {}
+    for name, visitors in [("imp.20140606.txt", ["v1", "v2"]), ("imp.20140607.txt", ["v3"])]:
+        files[name] = str(tmp_path / "in" / name)
+        spark.createDataFrame([(v,) for v in visitors], "visitor_id string") \
+            .write.parquet(files[name])
     path = str(tmp_path / "imp")
-    L.load_impression_days(imp, path)
-    L.load_impression_day(imp.where(F.col("source_file") == "imp.20140606.txt"), path)
-    got = sorted(tuple(r) for r in L.rows_per_partition(spark.read.parquet(path)
-                                                        .withColumn("day", F.col("day").cast("string")),
-                                                        "day").collect())
+    L.load_impression_files(spark, files, path)
+    L.load_impression_files(spark, {"imp.20140606.txt": files["imp.20140606.txt"]}, path)
+    got = sorted(tuple(r) for r in L.day_counts(spark, path).collect())
     assert got == [("2014-06-06", 2), ("2014-06-07", 1)]
 
 
@@ -61,14 +62,24 @@ def _store_inputs(spark):
     return df, motels(spark, MOTEL), rates(spark, ("x", "Euro", "EUR", 1.0))
 
 
+def _land_files(lines, folder):
+    files = {}
+    for row in lines.select("file_name").distinct().collect():
+        files[row.file_name] = str(folder / row.file_name)
+        lines.where(F.col("file_name") == row.file_name).select("line").write.text(
+            files[row.file_name])
+    return files
+
+
 def test_store_merges_once_resumes_and_equals_batch(spark, tmp_path):
     lines, m, r = _store_inputs(spark)
     store = str(tmp_path / "store")
-    first = lines.where(F.col("file_name") < "bids-20160102")
+    files = _land_files(lines, tmp_path / "landing")
+    first = {k: v for k, v in files.items() if k < "bids-20160102"}
     assert S.merge_bid_files(spark, store, first, m, r, compact_every=1) == [
         "bids-20160101-p000.txt"]
     # a stop after the first file; resuming merges the rest only
-    assert S.merge_bid_files(spark, store, lines, m, r) == [
+    assert S.merge_bid_files(spark, store, files, m, r) == [
         "bids-20160102-p000.txt", "bids-20160103-p000.txt"]
     before = bag(tuple(x) for x in S.current_table(spark, store).collect())
     S.merge_bid_file(spark, store, lines.where(F.col("file_name") == "bids-20160102-p000.txt"),
