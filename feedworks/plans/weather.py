@@ -39,6 +39,25 @@ def rejected_rows(weather: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def monthly_summary(weather: DataFrame) -> DataFrame:
+    """Per station and month ('yyyy-MM' of a 'yyyyMMdd' date): days reported, lowest minimum
+    and highest maximum temperature, total precipitation, and days whose minimum exceeds the
+    maximum (a data-quality signal). Rows without a station or an 8-digit date are skipped."""
+    dated = weather.where(F.col("state_id").isNotNull()
+                          & F.coalesce(F.regexp_like(F.col("date"), F.lit(r"^[0-9]{8}$")),
+                                       F.lit(False)))
+    month = F.concat_ws("-", F.substring("date", 1, 4), F.substring("date", 5, 2))
+    return dated.groupBy("state_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.min("tmin").alias("min_tmin"),
+        F.max("tmax").alias("max_tmax"),
+        F.coalesce(F.sum("prcp"), F.lit(0)).cast("long").alias("prcp"),
+        F.count(F.when(F.col("tmin") > F.col("tmax"), 1)).alias("inverted"))
+
+
+def weather_monthly_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly_summary(read_table(spark, tables, "weather"))
+
+
 def weather_export_rejects_job(spark: SparkSession, tables: str) -> DataFrame:
     return rejected_rows(read_table(spark, tables, "weather"))
 

@@ -32,7 +32,8 @@ BATCH_JOBS = [
     impressions.advertiser_daily_spend_job, impressions.advertiser_click_rate_job,
     impressions.late_impressions_job, impressions.duplicate_impressions_job,
     messages.running_total_job, messages.publish_messages_job,
-    logs.longest_word_job, logs.top_words_job, weather.weather_export_rejects_job,
+    logs.longest_word_job, logs.top_words_job, logs.access_log_status_counts_job,
+    weather.weather_export_rejects_job, weather.weather_monthly_summary_job,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
