@@ -61,3 +61,14 @@ def test_user_agent_view_for_sql(spark):
     register_user_agent_view(df, "ua_test")
     got = spark.sql("SELECT city_id, browser, os, device FROM ua_test").collect()
     assert [tuple(r) for r in got] == [(1, "IE6", "WINDOWS_XP", "COMPUTER")]
+
+
+def test_credentials_from_file_or_environment(tmp_path, monkeypatch):
+    from feedworks.sources.jdbc import credentials
+
+    # Made-up credentials for the test.
+    (tmp_path / "pw").write_text("not-a-real-secret\n")
+    assert credentials("loader", password_file=str(tmp_path / "pw")) == {
+        "user": "loader", "password": "not-a-real-secret"}
+    monkeypatch.setenv("FEEDWORKS_TEST_PASSWORD", "also-made-up")
+    assert credentials("loader", password_env="FEEDWORKS_TEST_PASSWORD")["password"] == "also-made-up"
