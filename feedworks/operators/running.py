@@ -9,8 +9,8 @@ from feedworks.functions.numbers import floor_div
 from feedworks.session import shared_root
 
 
-def _checked_sum(col):
-    """Sum that raises on 64-bit overflow whatever the session's ANSI setting."""
+def checked_sum(col):
+    """Aggregate sum that raises on 64-bit overflow whatever the session's ANSI setting."""
     total = F.try_sum(col)
     return F.when(total.isNull() & (F.count(col) > 0),
                   F.raise_error(F.lit("running total overflows a 64-bit integer"))
@@ -28,31 +28,33 @@ def totals_from_blocks(blocks: DataFrame, series: str, block: str, total: str, v
     a whole series.
     """
     b = blocks.withColumn("_sb", floor_div(block, fanout))
-    supers = (b.groupBy(series, "_sb").agg(_checked_sum(F.col(total)).alias("_ss"))
+    supers = (b.groupBy(series, "_sb").agg(checked_sum(F.col(total)).alias("_ss"))
               .withColumn("_before_sb", F.coalesce(
-                  _checked_window_sum(F.col("_ss"), Window.partitionBy(series).orderBy("_sb")
+                  checked_window_sum(F.col("_ss"), Window.partitionBy(series).orderBy("_sb")
                                       .rowsBetween(Window.unboundedPreceding, -1)),
                   F.lit(0).cast("long")))
               .drop("_ss"))
     within = Window.partitionBy(series, "_sb").orderBy(block).rowsBetween(
         Window.unboundedPreceding, -1)
-    return (b.withColumn("_before_b", F.coalesce(_checked_window_sum(F.col(total), within),
+    return (b.withColumn("_before_b", F.coalesce(checked_window_sum(F.col(total), within),
                                                  F.lit(0).cast("long")))
             .where(F.col(k0).isNotNull())
             .join(supers, [series, "_sb"], "inner")
             .select(series, F.col(k0).alias(key),
-                    _checked_add(F.col("_before_sb") + F.col("_before_b"), F.col(v0))
+                    checked_add(F.col("_before_sb") + F.col("_before_b"), F.col(v0))
                     .alias("total")))
 
 
-def _checked_window_sum(col, window):
+def checked_window_sum(col, window):
+    """Window sum that raises on 64-bit overflow."""
     total = F.try_sum(col).over(window)
     return F.when(total.isNull() & (F.count(col).over(window) > 0),
                   F.raise_error(F.lit("running total overflows a 64-bit integer"))
                   ).otherwise(total)
 
 
-def _checked_add(a, b):
+def checked_add(a, b):
+    """``a + b`` that raises on 64-bit overflow."""
     total = F.try_add(a, b)
     return F.when(total.isNull() & a.isNotNull() & b.isNotNull(),
                   F.raise_error(F.lit("running total overflows a 64-bit integer"))
@@ -73,7 +75,7 @@ def running_total_at(df: DataFrame, series: str, key: str, value: str, every: in
         raise ValueError("every must be positive")
     is_report = F.pmod(F.col(key), F.lit(every)) == 0
     blocks = (df.groupBy(series, floor_div(key, every).alias("_b"))
-              .agg(_checked_sum(F.col(value)).alias("_s"),
+              .agg(checked_sum(F.col(value)).alias("_s"),
                    F.max(F.when(is_report, F.col(value))).alias("_v0"),
                    F.max(F.when(is_report, F.col(key))).alias("_k0")))
     # The block table (keys / every rows) feeds two branches of the prefix; saving it once to

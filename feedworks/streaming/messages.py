@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from feedworks.functions.numbers import floor_div
-from feedworks.operators.running import totals_from_blocks
+from feedworks.operators.running import checked_add, checked_sum, totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
 from feedworks.sources.stored import replace_partitions
 from feedworks.streaming import sinks
@@ -114,9 +114,18 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
                            f"{blocks_table}/changes", ["batch"])
         blocks = latest_rows(spark, blocks_table, block_keys, upto=batch_id)
         touched = batch.groupBy("topic").agg(F.min("block").alias("_from"))
-        totals = (totals_from_blocks(blocks, "topic", "block", "total", "v0", "k0", "key")
-                  .join(touched, "topic", "inner")
-                  .where(floor_div("key", every) >= F.col("_from")).drop("_from"))
+        marked = blocks.join(touched, "topic", "inner")
+        # Blocks before the earliest touched one only contribute their sum; the prefix is
+        # recomputed over the touched tail, which is small when keys arrive roughly in order.
+        offsets = (marked.where(F.col("block") < F.col("_from")).groupBy("topic")
+                   .agg(checked_sum(F.col("total")).alias("_offset")))
+        tail = marked.where(F.col("block") >= F.col("_from")).drop("_from")
+        totals = (totals_from_blocks(tail, "topic", "block", "total", "v0", "k0", "key")
+                  .join(offsets, "topic", "left")
+                  .select("topic", "key",
+                          checked_add(F.col("total"),
+                                      F.coalesce(F.col("_offset"), F.lit(0).cast("long")))
+                          .alias("total")))
         totals = totals.checkpoint()
         replace_partitions(totals.withColumn("batch", F.lit(batch_id)),
                            f"{totals_table}/changes", ["batch"])
