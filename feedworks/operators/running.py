@@ -41,7 +41,7 @@ def totals_from_blocks(blocks: DataFrame, series: str, block: str, total: str, v
             .where(F.col(k0).isNotNull())
             .join(supers, [series, "_sb"], "inner")
             .select(series, F.col(k0).alias(key),
-                    checked_add(F.col("_before_sb") + F.col("_before_b"), F.col(v0))
+                    checked_add(checked_add(F.col("_before_sb"), F.col("_before_b")), F.col(v0))
                     .alias("total")))
 
 
