@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import floor_div
-from feedworks.session import shared_root
+from feedworks.session import cut_lineage
 
 
 def checked_sum(col):
@@ -80,6 +80,5 @@ def running_total_at(df: DataFrame, series: str, key: str, value: str, every: in
                    F.max(F.when(is_report, F.col(key))).alias("_k0")))
     # The block table (keys / every rows) feeds two branches of the prefix; saving it once to
     # the shared checkpoint folder keeps the facts from being scanned and shuffled twice.
-    shared_root(df.sparkSession)
-    blocks = blocks.checkpoint()
+    blocks = cut_lineage(blocks)
     return totals_from_blocks(blocks, series, "_b", "_s", "_v0", "_k0", key, fanout)

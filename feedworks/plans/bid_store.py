@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from feedworks.operators.best import best_of_rows
 from feedworks.plans.bids import (MARKET_PREFERENCE, TARGET_CURRENCY, best_bids,
                                   motel_directory, parsed_bids)
+from feedworks.session import cut_lineage
 from feedworks.sources.stored import replace_partitions
 from feedworks.sources.tables import read_lines
 
@@ -99,7 +100,7 @@ def compact_store(spark: SparkSession, store: str) -> None:
     markers = (spark.read.parquet(_merges(store)).select("file").distinct()
                .select(*[F.lit(None).cast("string").alias(c) for c in COLUMNS[:4]],
                        F.lit(None).cast("double").alias("price"), "file"))
-    snapshot = table.unionByName(markers).checkpoint()
+    snapshot = cut_lineage(table.unionByName(markers))
     snapshot.write.mode("overwrite").parquet(f"{_snapshots(store)}/version={version}")
 
 

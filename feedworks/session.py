@@ -72,3 +72,10 @@ def cluster_conf(input_bytes: int, total_cores: int,
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
+
+
+def cut_lineage(df):
+    """Save ``df`` to the shared checkpoint folder and return a DataFrame reading it back, so
+    later steps do not recompute (or re-read) its inputs and survive lost executors."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()

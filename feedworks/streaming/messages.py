@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from feedworks.functions.numbers import floor_div
 from feedworks.operators.running import checked_add, checked_sum, totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
+from feedworks.session import cut_lineage
 from feedworks.sources.stored import replace_partitions
 from feedworks.streaming import sinks
 from feedworks.streaming.sinks import compact, latest_rows, run_until_done
@@ -127,7 +128,7 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
                           checked_add(F.col("total"),
                                       F.coalesce(F.col("_offset"), F.lit(0).cast("long")))
                           .alias("total")))
-        totals = totals.checkpoint()
+        totals = cut_lineage(totals)
         replace_partitions(totals.withColumn("batch", F.lit(batch_id)),
                            f"{totals_table}/changes", ["batch"])
         (totals.select(F.lit(batch_id).alias("batch"),

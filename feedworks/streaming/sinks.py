@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedworks.session import cut_lineage
 from feedworks.sources.stored import replace_partitions
 
 COMPACT_EVERY = 20
@@ -71,7 +72,7 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
 def compact(spark: SparkSession, folder: str, keys: Sequence[str], upto: int) -> None:
     """Write the latest row of every key as of batch ``upto`` as a snapshot. Rewriting the
     same snapshot gives the same content, so a retried compaction is harmless."""
-    snapshot = latest_rows(spark, folder, keys, upto=upto).checkpoint()
+    snapshot = cut_lineage(latest_rows(spark, folder, keys, upto=upto))
     snapshot.write.mode("overwrite").parquet(f"{folder}/snapshots/upto={upto}")
 
 
