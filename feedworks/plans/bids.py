@@ -27,8 +27,8 @@ from feedworks.sources.tables import read_table
 # Price fields of a bid line, in file order after motel_id and bid_date.
 PRICE_FIELDS = ["HU", "UK", "NL", "US", "MX", "AU", "CA", "CN", "KR", "BE", "I", "JP", "IN",
                 "HN", "GY", "DE"]
-# Markets reported, in output order, and their field positions (from 0) in a bid line.
-MARKETS = {"US": 5, "MX": 6, "CA": 8}
+# Markets reported, in output order (fields 5, 6 and 8 of a bid line, counting from 0).
+MARKETS = ["US", "MX", "CA"]
 # Preference among markets whose converted prices tie.
 MARKET_PREFERENCE = ["US", "CA", "MX"]
 ERROR_PREFIX = "ERROR_"
@@ -102,7 +102,7 @@ def bid_markets_long(parsed: DataFrame) -> DataFrame:
     return wide.unpivot(["motel_id", "bid_date"], list(MARKETS), "losa", "price_text")
 
 
-def good_bids(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def good_bids(parsed: DataFrame) -> DataFrame:
     """Good lines: ``motel_id``, raw ``bid_date``, ``hour`` and the US, MX and CA prices as
     finite doubles (null when missing or unreadable). One row per good line.
 
@@ -112,7 +112,7 @@ def good_bids(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     hour = parse_hour(F.col("bid_date"))
     return parsed.where(~is_error(parsed)).select(
-        *keep, "motel_id", "bid_date", hour.alias("hour"),
+        "motel_id", "bid_date", hour.alias("hour"),
         *[F.when(hour.isNotNull(), finite_double(F.col(m.lower()))).alias(m) for m in MARKETS])
 
 
@@ -121,21 +121,19 @@ def bid_quarantine(parsed: DataFrame) -> DataFrame:
 
     ``invalid_date`` (losa null) when the date is not a real hour; otherwise ``invalid_price``
     for each of US, MX and CA whose field holds text that is not a finite number. Empty and
-    missing prices are not quarantined.
+    missing prices are not quarantined. One pass: each line yields an array of its reasons.
     """
-    rows = (parsed.where(~is_error(parsed))
-            .select("file_name", "line_no", "motel_id", F.col("bid_date").alias("_date"),
-                    parse_hour(F.col("bid_date")).isNotNull().alias("_ok"),
-                    *[F.col(m.lower()).alias(m) for m in MARKETS]))
-    bad_date = rows.where(~F.col("_ok")).select(
-        "file_name", "line_no", "motel_id", F.lit("invalid_date").alias("reason"),
-        F.lit(None).cast("string").alias("losa"), F.col("_date").alias("value"))
-    prices = (rows.where(F.col("_ok"))
-              .unpivot(["file_name", "line_no", "motel_id"], list(MARKETS), "losa", "value"))
-    bad_price = prices.where(has_text(F.col("value")) & finite_double(F.col("value")).isNull()) \
-        .select("file_name", "line_no", "motel_id", F.lit("invalid_price").alias("reason"),
-                "losa", "value")
-    return bad_date.unionByName(bad_price)
+    date = F.col("bid_date")
+    bad_date = F.array(F.struct(F.lit("invalid_date").alias("reason"),
+                                F.lit(None).cast("string").alias("losa"), date.alias("value")))
+    prices = F.array(*[F.struct(F.lit("invalid_price").alias("reason"), F.lit(m).alias("losa"),
+                                F.col(m.lower()).alias("value")) for m in MARKETS])
+    bad_prices = F.filter(prices, lambda p: has_text(p["value"])
+                          & finite_double(p["value"]).isNull())
+    reasons = F.when(parse_hour(date).isNull(), bad_date).otherwise(bad_prices)
+    return (parsed.where(~is_error(parsed))
+            .select("file_name", "line_no", "motel_id", F.explode(reasons).alias("_q"))
+            .select("file_name", "line_no", "motel_id", "_q.reason", "_q.losa", "_q.value"))
 
 
 def split_clean_and_quarantine(parsed: DataFrame, rates: DataFrame, folder: str) -> None:

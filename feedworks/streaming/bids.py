@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.dates import hour_text
 from feedworks.operators.best import best_of_columns
-from feedworks.plans.bids import (MARKET_PREFERENCE, MARKETS, bid_error_counts, converted_wide,
-                                  motel_directory, parsed_bids)
+from feedworks.plans.bids import (MARKET_PREFERENCE, MARKETS, bid_error_counts,
+                                  converted_wide, motel_directory, parsed_bids)
 from feedworks.streaming.sinks import latest_rows, run_until_done, write_changes
 
 
