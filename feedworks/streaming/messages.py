@@ -4,10 +4,11 @@ State lives in Spark's checkpointed state store, one entry per (topic, block) wh
 holds the keys ``[b*every, (b+1)*every)``: a bitmap of the keys already counted, the block's
 sum and the value at the reported key ``b*every``. A redelivered key finds its bit set and is
 ignored (a redelivery repeats the value of the first delivery, and rows are applied in
-(shard, position) order), so the state grows with keys / every, not with keys. Each micro-batch then turns the
-updated block sums into per-topic prefix totals at the reported keys (see
-:func:`feedworks.operators.running.totals_from_blocks`), written under the batch id so that a
-re-run batch replaces its own output.
+(shard, position) order), so the state grows with keys / every, not with keys.
+
+Each micro-batch then turns the updated block sums into per-topic prefix totals at the
+reported keys (see :func:`feedworks.operators.running.totals_from_blocks`), written under the
+batch id so that a re-run batch replaces its own output.
 """
 
 from __future__ import annotations
