@@ -65,8 +65,9 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
         raise AnalysisException(f"no rows written below {folder}")
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in rows.columns if c not in (*keys, "batch")]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    # A key has one row per batch, so taking each column at the highest batch reads all values
+    # from the same row; per-column max_by keeps numeric values in a hash aggregate.
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "batch").alias(c) for c in values])
 
 
 def compact(spark: SparkSession, folder: str, keys: Sequence[str], upto: int) -> None:
