@@ -21,7 +21,7 @@ from feedworks.functions.user_agents import operating_system as os_of
 from feedworks.operators.best import rank_winners
 from feedworks.operators.frequent import approx_heavy_hitters
 from feedworks.operators.topk import ranked_line, top_frequent, top_k
-from feedworks.session import run_folder
+from feedworks.session import cut_lineage, run_folder
 from feedworks.sources.stored import drop_table, materialize
 from feedworks.sources.tables import read_table
 
@@ -61,9 +61,12 @@ def city_agent_counts_stored(spark: SparkSession, impressions: DataFrame, cities
     """:func:`city_agent_counts` by way of three stored count tables, one per dimension.
 
     The counts per (city, label) are saved as session tables, combined into the long result
-    (written under ``folder``), and the three tables are dropped after use.
+    (written under ``folder``), and the three tables are dropped after use. The impressions are
+    scanned once: their counts per (city, browser, os, device), a small table, are saved first
+    and the three tables are derived from it.
     """
-    named = _label_counts_by_id(impressions).join(_named_cities(cities), "city_id", "inner")
+    named = cut_lineage(
+        _label_counts_by_id(impressions).join(_named_cities(cities), "city_id", "inner"))
     run = uuid.uuid4().hex[:8]
     stored = {}
     try:
