@@ -257,7 +257,8 @@ def unknown_user_agents_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_visitor_ids_job(spark: SparkSession, tables: str) -> DataFrame:
-    top = top_visitor_ids(_i(spark, tables))
+    # The N rows are saved once, then both written as a line and returned.
+    top = cut_lineage(top_visitor_ids(_i(spark, tables)))
     write_ranked_ids(top, run_folder(spark, "top_visitor_ids"))
     return top
 
