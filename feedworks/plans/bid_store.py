@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.operators.best import best_of_rows
-from feedworks.plans.bids import (MARKET_PREFERENCE, TARGET_CURRENCY, best_bids,
-                                  motel_directory, parsed_bids)
+from feedworks.plans.bids import (MARKET_PREFERENCE, best_bids, best_bids_from_lookups,
+                                  exchange_rates_eur, motel_directory, parsed_bids)
 from feedworks.session import cut_lineage
 from feedworks.sources.stored import replace_partitions
 from feedworks.sources.tables import read_lines
@@ -55,8 +55,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_bid_file(spark: SparkSession, store: str, file_lines: DataFrame, file_name: str,
                    motels: DataFrame, rates: DataFrame) -> None:
-    """Merge the lines of one bid file into the store."""
+    """Merge the lines of one bid file into the store (raw motel lines and rate rows)."""
     candidates = best_bids(parsed_bids(file_lines), motels, rates).select(*COLUMNS)
+    _write_merge(spark, store, candidates, file_name)
+
+
+def _write_merge(spark: SparkSession, store: str, candidates: DataFrame, file_name: str) -> None:
     marker = spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in COLUMNS[:4]],
                                    F.lit(None).cast("double").alias("price"))
     rows = candidates.unionByName(marker).withColumn("file", F.lit(file_name))
@@ -114,13 +118,14 @@ def merge_bid_files(spark: SparkSession, store: str, files: dict[str, str], mote
     """
     done = merged_files(spark, store)
     todo = [name for name in sorted(files) if name not in done]
-    # The two lookups are small and used by every merge: read them once for the whole run.
+    # The two lookups are small and used by every merge: prepare them once for the whole run.
     names = motel_directory(motels).cache()
-    eur = rates.where(F.upper(F.col("currency_code")) == TARGET_CURRENCY).cache()
+    eur = exchange_rates_eur(rates).cache()
     try:
         for i, name in enumerate(todo, start=1):
             lines = read_lines(spark, files[name]).select(F.col("value").alias("line"))
-            merge_bid_file(spark, store, lines, name, names, eur)
+            candidates = best_bids_from_lookups(parsed_bids(lines), names, eur)
+            _write_merge(spark, store, candidates.select(*COLUMNS), name)
             if i % compact_every == 0 or i == len(todo):
                 compact_store(spark, store)
     finally:

@@ -163,13 +163,23 @@ def hourly_rate_series(rates: DataFrame) -> DataFrame:
         .where(F.col("hour").isNotNull()), "hour", "rate")
 
 
+def _rate_columns(joined: DataFrame) -> DataFrame:
+    return (joined.withColumn("rate_found", F.col("_rate").isNotNull())
+            .withColumn("rate", F.coalesce(F.col("_rate"), F.lit(DEFAULT_RATE))).drop("_rate"))
+
+
+def with_exact_rate(bids: DataFrame, eur: DataFrame) -> DataFrame:
+    """Attach ``rate`` and ``rate_found`` from a prepared lookup ``(valid_from, rate)`` holding
+    one row per ``valid_from`` (:func:`exchange_rates_eur`), matched on the raw date text."""
+    lookup = eur.select(F.col("valid_from").alias("bid_date"), F.col("rate").alias("_rate"))
+    return _rate_columns(bids.join(lookup, "bid_date", "left"))
+
+
 def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
     """Attach ``rate`` (and ``rate_found``) to good bid lines; one rate lookup per line."""
     if match == "exact":
-        lookup = exchange_rates_eur(rates).withColumnRenamed("valid_from", "bid_date") \
-            .withColumnRenamed("rate", "_rate")
-        joined = bids.join(lookup, "bid_date", "left")
-    elif match == "asof":
+        return with_exact_rate(bids, exchange_rates_eur(rates))
+    if match == "asof":
         # The rate in force: an hourly grid over the span of the rate series, plus the last
         # rate for hours after it. The bids are scanned once; only the small series is windowed.
         series = hourly_rate_series(rates)
@@ -177,21 +187,22 @@ def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
         grid = asof_grid(series, "hour", "rate").withColumnRenamed("rate", "_grid")
         tail = (F.when(F.col("hour") > F.lit(last_hour), F.lit(last_rate))
                 if last_hour is not None else F.lit(None).cast("double"))
-        joined = (bids.join(grid, "hour", "left")
-                  .withColumn("_rate", F.coalesce(F.col("_grid"), tail)).drop("_grid"))
-    else:
-        raise ValueError("match must be 'exact' or 'asof'")
-    return (joined.withColumn("rate_found", F.col("_rate").isNotNull())
-            .withColumn("rate", F.coalesce(F.col("_rate"), F.lit(DEFAULT_RATE))).drop("_rate"))
+        return _rate_columns(bids.join(grid, "hour", "left")
+                             .withColumn("_rate", F.coalesce(F.col("_grid"), tail))
+                             .drop("_grid"))
+    raise ValueError("match must be 'exact' or 'asof'")
 
 
-def converted_wide(parsed: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
-    """Good bid lines with US, MX and CA converted to EUR and rounded (still one row per line)."""
-    bids = _with_rate(good_bids(parsed), rates, match)
+def _converted(bids: DataFrame) -> DataFrame:
     return bids.select("motel_id", "bid_date", "hour", "rate_found",
                        *[round_half_up(F.col(m) * F.col("rate"), 3).alias(m) for m in MARKETS])
 
 
+def converted_wide(parsed: DataFrame, rates: DataFrame, match: str = "exact") -> DataFrame:
+    """Good bid lines with US, MX and CA converted to EUR and rounded (still one row per line)."""
+    return _converted(_with_rate(good_bids(parsed), rates, match))
+
+
 def _long(wide: DataFrame, ids: list[str]) -> DataFrame:
     return wide.unpivot(ids, list(MARKETS), "losa", "price").where(F.col("price").isNotNull())
 
@@ -225,10 +236,22 @@ def best_bids(parsed: DataFrame, motels: DataFrame, rates: DataFrame,
     motel join: one hash aggregate of three maxima per (motel, hour), then a join with the
     distinct (motel_id, motel_name) pairs, which a motel with two names doubles.
     """
-    wide = converted_wide(parsed, rates, match)
+    return best_of_converted(converted_wide(parsed, rates, match), motel_directory(motels), ties)
+
+
+def best_bids_from_lookups(parsed: DataFrame, names: DataFrame, eur: DataFrame,
+                           ties: str = "first") -> DataFrame:
+    """:func:`best_bids` (exact-hour rates) with prepared lookups: ``names`` holds distinct
+    ``(motel_id, motel_name)`` pairs (:func:`motel_directory`) and ``eur`` one rate per
+    ``valid_from`` (:func:`exchange_rates_eur`). For many small runs against the same lookups."""
+    return best_of_converted(_converted(with_exact_rate(good_bids(parsed), eur)), names, ties)
+
+
+def best_of_converted(wide: DataFrame, names: DataFrame, ties: str = "first") -> DataFrame:
+    """Best market per motel and hour of converted wide rows, joined to motel names."""
     best = best_of_columns(wide, ["motel_id", "hour"], MARKET_PREFERENCE,
                            label="losa", value="price", ties=ties)
-    return (best.join(motel_directory(motels), "motel_id", "inner")
+    return (best.join(names, "motel_id", "inner")
             .select("motel_id", "motel_name", hour_text(F.col("hour")).alias("bid_date"),
                     "losa", "price"))
 
