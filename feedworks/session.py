@@ -60,7 +60,8 @@ def cluster_conf(input_bytes: int, total_cores: int,
     Scan splits and shuffle partitions aim at ``partition_bytes`` each so that a task's data
     fits in executor memory; the shuffle partition count starts at the larger of that and
     three waves of tasks, and adaptive execution coalesces or splits from there. Lookups are
-    broadcast only below 64 MB, as measured by the planner.
+    broadcast only below 64 MB, as measured by the planner. Streaming state (for example counts
+    per visitor id) lives in the RocksDB state store with changelog checkpoints, off the heap.
     """
     shuffle = max(total_cores * 3, -(-input_bytes // partition_bytes))
     return {
@@ -71,6 +72,9 @@ def cluster_conf(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

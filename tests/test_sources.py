@@ -72,3 +72,13 @@ def test_credentials_from_file_or_environment(tmp_path, monkeypatch):
         "user": "loader", "password": "not-a-real-secret"}
     monkeypatch.setenv("FEEDWORKS_TEST_PASSWORD", "also-made-up")
     assert credentials("loader", password_env="FEEDWORKS_TEST_PASSWORD")["password"] == "also-made-up"
+
+
+def test_cluster_settings_scale_with_input():
+    from feedworks.session import cluster_conf
+
+    small = cluster_conf(10 * 2**30, total_cores=64)
+    large = cluster_conf(100 * 2**40, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 192
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert large["spark.sql.adaptive.enabled"] == "true"
