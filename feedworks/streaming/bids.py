@@ -26,9 +26,9 @@ def error_counts_stream(lines: DataFrame) -> DataFrame:
 def run_error_counts(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Process the files that have landed; return the current error counts."""
     keys = ["bid_date", "error"]
-    run_until_done(write_changes(error_counts_stream(bid_line_stream(spark, landing)),
-                                 f"{state}/table", f"{state}/checkpoint", keys))
-    return latest_rows(spark, f"{state}/table", keys)
+    stream = error_counts_stream(bid_line_stream(spark, landing))
+    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    return latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
 
 
 def best_bid_maxima_stream(lines: DataFrame, motels: DataFrame, rates: DataFrame) -> DataFrame:
@@ -57,5 +57,5 @@ def run_best_bids(spark: SparkSession, landing: str, state: str, motels: DataFra
     stream = best_bid_maxima_stream(bid_line_stream(spark, landing), motels, rates)
     keys = ["motel_id", "motel_name", "hour"]
     run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    maxima = latest_rows(spark, f"{state}/table", keys)
+    maxima = latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
     return best_bids_from_maxima(maxima)

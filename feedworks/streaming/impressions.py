@@ -28,7 +28,7 @@ def run_top_visitor_ids(spark: SparkSession, landing: str, state: str, schema: S
     stream = visitor_counts_stream(impression_stream(spark, landing, schema))
     keys = ["visitor_id"]
     run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    counts = latest_rows(spark, f"{state}/table", keys)
+    counts = latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
     return top_k(counts, n, [F.col("n").desc(), F.col("visitor_id").asc()])
 
 
@@ -50,4 +50,4 @@ def run_city_agent_counts(spark: SparkSession, landing: str, state: str, schema:
     stream = city_agent_counts_stream(impression_stream(spark, landing, schema), cities)
     keys = ["city", "dimension", "value"]
     run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    return latest_rows(spark, f"{state}/table", keys)
+    return latest_rows(spark, f"{state}/table", keys, schema=stream.schema)

@@ -50,5 +50,5 @@ def run_longest_word(spark: SparkSession, landing: str, state: str) -> DataFrame
     stream = shortest_word_by_length_stream(log_line_stream(spark, landing))
     keys = ["length"]
     run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    per_length = latest_rows(spark, f"{state}/table", keys)
+    per_length = latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
     return per_length.orderBy(F.col("length").desc()).limit(1).select("length", "word")

@@ -113,6 +113,8 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
     block_keys, total_keys = ["topic", "block"], ["topic", "key"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # nothing decodable arrived in this batch
         replace_partitions(batch.withColumn("batch", F.lit(batch_id)),
                            f"{blocks_table}/changes", ["batch"])
         blocks = latest_rows(spark, blocks_table, block_keys, upto=batch_id)
@@ -149,4 +151,5 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
              .trigger(availableNow=True).start())
     run_until_done(sums)
     run_until_done(aside)
-    return latest_rows(spark, totals_table, total_keys)
+    return latest_rows(spark, totals_table, total_keys,
+                       schema=StructType.fromDDL("topic string, key bigint, total bigint"))

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedworks.session import cut_lineage
 from feedworks.sources.stored import replace_partitions
@@ -41,10 +42,11 @@ def latest_snapshot(spark: SparkSession, folder: str) -> int | None:
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
-                upto: int | None = None) -> DataFrame:
+                upto: int | None = None, schema: StructType | None = None) -> DataFrame:
     """The last written version of every key: the row of its highest batch.
 
-    With ``upto``, only batches up to that id count.
+    With ``upto``, only batches up to that id count. When nothing has been written yet, the
+    result is empty with ``schema`` (the stream's columns).
     """
     snap_id = latest_snapshot(spark, folder)
     if upto is not None and snap_id is not None and snap_id > upto:
@@ -62,7 +64,9 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
             newer = newer.where(F.col("batch") <= upto)
         parts.append(newer)
     if not parts:
-        raise AnalysisException(f"no rows written below {folder}")
+        if schema is None:
+            raise AnalysisException(f"no rows written below {folder}")
+        return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in rows.columns if c not in (*keys, "batch")]
     # A key has one row per batch, so taking each column at the highest batch reads all values

@@ -109,3 +109,24 @@ def test_changes_log_compacts_into_snapshots(spark, tmp_path):
     assert got == [("a", 2), ("b", 3), ("c", 5)]
     as_of_1 = sorted(tuple(r) for r in latest_rows(spark, folder, ["k"], upto=1).collect())
     assert as_of_1 == [("a", 2), ("b", 1)]
+
+
+def test_running_total_stream_starting_with_undecodable_messages(spark, tmp_path):
+    landing, state = tmp_path / "landing", str(tmp_path / "state")
+    schema = StructType.fromDDL("topic string, shard int, position long, key string, "
+                                "value string, sent_at timestamp_ntz")
+
+    def land(rows):
+        spark.createDataFrame(rows, "topic string, shard int, position long, key string, "
+                                    "value string").withColumn(
+            "sent_at", F.lit(None).cast("timestamp_ntz")).write.mode("append").parquet(
+            str(landing))
+
+    # Made-up undecodable messages first, then decodable ones.
+    land([("t", 0, 0, "k0", "1"), ("t", 0, 1, "1", "x")])
+    first = SM.run_running_total(spark, str(landing), state, schema, every=2)
+    assert first.collect() == []
+    land([("t", 0, 2, "0", "5"), ("t", 0, 3, "2", "7")])
+    got = sorted(tuple(r) for r in SM.run_running_total(spark, str(landing), state, schema,
+                                                        every=2).collect())
+    assert got == [("t", 0, 5), ("t", 2, 12)]
