@@ -33,6 +33,8 @@ from feedworks.sources.tables import read_lines
 
 KEYS = ["motel_id", "bid_date", "motel_name"]
 COLUMNS = ["motel_id", "motel_name", "bid_date", "losa", "price"]
+STORED_SCHEMA = ("motel_id string, motel_name string, bid_date string, losa string, "
+                 "price double, file string")
 
 
 COMPACT_EVERY = 50
@@ -80,6 +82,8 @@ def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
     the only thing read on the driver; the rows stay distributed)."""
     merges = _read(spark, _merges(store))
     snapshots = _read(spark, _snapshots(store))
+    if merges is None:
+        return spark.createDataFrame([], STORED_SCHEMA)
     if snapshots is None:
         return merges.select(*COLUMNS, "file")
     version = snapshots.agg(F.max("version")).collect()[0][0]

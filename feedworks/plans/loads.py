@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ def load_flights(flights: DataFrame, path: str) -> None:
 
 def flight_table_load_job(spark: SparkSession, tables: str) -> DataFrame:
     path = run_folder(spark, "flights_by_month")
-    load_flights(read_table(spark, tables, "flights"), path)
-    stored = spark.read.parquet(path)
+    flights = read_table(spark, tables, "flights")
+    load_flights(flights, path)
+    stored = spark.read.schema(flights.schema).parquet(path)
     return rows_per_partition(stored.withColumn("month", F.col("month").cast("int")), "month")
 
 
@@ -58,9 +60,13 @@ def load_impression_files(spark: SparkSession, files: dict[str, str], path: str)
 
 
 def day_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``(day, n)``: rows stored per day in the impression table at ``path``."""
-    stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("string"))
-    return rows_per_partition(stored, "day")
+    """``(day, n)``: rows stored per day in the impression table at ``path`` (none if nothing
+    has been loaded)."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], "day string, n bigint")
+    return rows_per_partition(stored.withColumn("day", F.col("day").cast("string")), "day")
 
 
 # ---------------------------------------------------------------------------------- bids
@@ -90,8 +96,11 @@ def written_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``(name, n)``: rows stored in each written table."""
     result = None
     for name, path in paths.items():
-        one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n")) \
-            .select(F.lit(name).alias("name"), "n")
+        try:
+            stored = spark.read.parquet(path)
+        except AnalysisException:  # an empty input leaves no data files to read
+            stored = spark.createDataFrame([], "x int")
+        one = stored.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
         result = one if result is None else result.unionByName(one)
     return result
 

@@ -109,3 +109,16 @@ def test_bid_report_round_trip(spark, tmp_path):
         ("aggregated", "0000007,Sea View,2016-01-01 10:00,US,2.0"),
         ("aggregated", "0000007,Sea View,2016-01-01 11:00,US,1.49"),
         ("erroneous", "10-01-01-2016,ERROR_A,1")]
+
+
+def test_empty_inputs_give_empty_results(spark, tmp_path):
+    empty_lines = spark.createDataFrame([], "file_name string, line_no long, line string")
+    m, r = motels(spark, MOTEL), rates(spark, ("x", "Euro", "EUR", 1.0))
+    store = str(tmp_path / "store")
+    assert S.merge_bid_files(spark, store, {}, m, r) == []
+    assert S.current_table(spark, store).collect() == []
+    assert L.day_counts(spark, str(tmp_path / "nothing")).collect() == []
+    paths = L.bid_inputs_to_parquet(empty_lines, spark.createDataFrame([], "line string"),
+                                    r.limit(0), str(tmp_path / "p"))
+    assert {x.name: x.n for x in L.written_rows(spark, paths).collect()} == {
+        "bids": 0, "motels": 0, "rates": 0}
