@@ -280,11 +280,19 @@ def rate_coverage(parsed: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def market_price_stats(parsed: DataFrame, rates: DataFrame) -> DataFrame:
-    """Monthly EUR price statistics per market."""
+    """Monthly EUR price statistics per market.
+
+    Prices carry three decimals, so the mean is taken over whole thousandths (an exact 64-bit
+    sum) and divided once: the result does not depend on how rows are partitioned or summed.
+    """
     d = bids_in_eur_detail(parsed, rates)
-    return (d.groupBy("losa", month_text(F.col("hour")).alias("month"))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_price"),
-                 F.min("price").alias("min_price"), F.max("price").alias("max_price")))
+    thousandths = F.round(F.col("price") * 1000).cast("long")
+    stats = (d.groupBy("losa", month_text(F.col("hour")).alias("month"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(thousandths).alias("_milli"),
+                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
+    return stats.select("losa", "month", "n",
+                        (F.col("_milli") / F.col("n") / 1000.0).alias("avg_price"),
+                        "min_price", "max_price")
 
 
 def bid_rate_diff(parsed: DataFrame, rates: DataFrame) -> DataFrame:

@@ -108,3 +108,14 @@ def test_hot_motel_with_a_third_of_the_lines(spark):
     rows = got.where(F.col("motel_id") == "0000001").collect()
     assert len(rows) == 24 and max(r.price for r in rows) == round(1.6 * 0.87, 3)
     assert got.count() == 24 + 600
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_price_means_do_not_depend_on_partitioning(spark, sf001, parts):
+    lines = read_table(spark, sf001, "bid_lines")
+    rates = read_table(spark, sf001, "exchange_rates")
+    base = sorted(tuple(r) for r in bids.market_price_stats(bids.parsed_bids(lines), rates)
+                  .collect())
+    again = sorted(tuple(r) for r in bids.market_price_stats(
+        bids.parsed_bids(lines.repartition(parts, F.rand(seed=parts))), rates).collect())
+    assert again == base
