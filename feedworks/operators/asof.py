@@ -31,3 +31,15 @@ def last_entry(series: DataFrame, time: str, value: str):
     """The latest ``(time, value)`` of a small series as Python values, or ``(None, None)``."""
     row = series.orderBy(F.col(time).desc()).limit(1).collect()
     return (row[0][time], row[0][value]) if row else (None, None)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else marked for a
+    sort-merge join, whatever the planner estimates.
+
+    For derived lookups whose size the planner cannot estimate (an exploded grid is sized from
+    its input, not its output): the count stops at ``max_rows + 1`` rows, so the check costs
+    at most that much.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return df.hint("broadcast") if rows <= max_rows else df.hint("merge")

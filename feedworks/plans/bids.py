@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.dates import hour_text, month_text, parse_hour
 from feedworks.functions.fields import field, split_fields, starts_with
 from feedworks.functions.numbers import finite_double, has_text, round_half_up
-from feedworks.operators.asof import asof_grid, highest_per_key, last_entry
+from feedworks.operators.asof import asof_grid, bounded_broadcast, highest_per_key, last_entry
 from feedworks.operators.best import best_of_columns
 from feedworks.operators.diff import net_difference
 from feedworks.session import run_folder
@@ -184,7 +184,8 @@ def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
         # rate for hours after it. The bids are scanned once; only the small series is windowed.
         series = hourly_rate_series(rates)
         last_hour, last_rate = last_entry(series, "hour", "rate")
-        grid = asof_grid(series, "hour", "rate").withColumnRenamed("rate", "_grid")
+        grid = bounded_broadcast(
+            asof_grid(series, "hour", "rate").withColumnRenamed("rate", "_grid"))
         tail = (F.when(F.col("hour") > F.lit(last_hour), F.lit(last_rate))
                 if last_hour is not None else F.lit(None).cast("double"))
         return _rate_columns(bids.join(grid, "hour", "left")

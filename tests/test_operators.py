@@ -99,3 +99,22 @@ def test_running_total_with_negative_keys(spark):
     df = spark.createDataFrame(rows, "topic string, key long, value long")
     got = sorted(tuple(r) for r in running_total_at(df, "topic", "key", "value", 1000).collect())
     assert got == [("t", k, k + 2501) for k in (-2000, -1000, 0, 1000, 2000)]
+
+
+def test_bounded_broadcast_hints_by_counted_size(spark):
+    import contextlib
+    import io
+
+    from feedworks.operators.asof import bounded_broadcast
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+
+    def plan(df):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            df.explain()
+        return text.getvalue()
+
+    assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(small, 100), "k"))
+    assert "SortMergeJoin" in plan(facts.join(bounded_broadcast(small, 5), "k"))
