@@ -1,4 +1,6 @@
-"""Readers and writers: ragged, quoted and CRLF text survives, stored tables replace or append."""
+"""Readers and writers: ragged, quoted and CRLF text survives, stored tables replace or append.
+
+All file contents below are made up for the tests."""
 
 from pyspark.sql import functions as F
 
