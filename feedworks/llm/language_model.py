@@ -164,9 +164,10 @@ def train(vocabulary: DataFrame, mixer_words: int = MIXER_WORDS) -> Mixer:
     sent = vocabulary.sparkSession.sparkContext.broadcast
     known = vocabulary.where("n_train > 0").select("hash", "word")
     counts = known.mapInArrow(_count_contexts, "slot long, n double, ones double").groupBy("slot").agg(
-        F.sum("n").cast("float").alias("n"), F.sum("ones").cast("float").alias("ones")).toPandas()
+        F.sum("n").cast("float").alias("n"), F.sum("ones").cast("float").alias("ones")).toArrow()
     n, ones = np.zeros((2, ORDERS << TABLE_BITS), dtype=np.float32)
-    n[counts["slot"]], ones[counts["slot"]] = counts["n"], counts["ones"]
+    slot = counts["slot"].to_numpy()
+    n[slot], ones[slot] = counts["n"].to_numpy(), counts["ones"].to_numpy()
     tables = sent((n, ones))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +216,7 @@ def score_texts(docs: DataFrame, training: str, head_words: int = HEAD_WORDS) ->
                                              names=["hash", "n_train", "n_all", "score"])
 
     rated = stored(words.mapInArrow(rate, "hash long, n_train long, n_all long, score double"), "word-scores")
-    head = rated.orderBy(F.desc("n_all"), "hash").limit(head_words).select("hash", "n_train", "score").toPandas()
+    head = rated.orderBy(F.desc("n_all"), "hash").limit(head_words).select("hash", "n_train", "score").toArrow().to_pandas()
     head = head.sort_values("hash")
     frequent = spark.sparkContext.broadcast(tuple(head[c].to_numpy() for c in head))
     floor = float(np.log10(n_tokens + 0.5 * (n_distinct + 1)))

@@ -69,7 +69,7 @@ def pack(docs: DataFrame, tokens=None, max_tokens: int = MAX_TOKENS, n_buckets:
         "doc_id", "row", "piece", (F.col("piece") * max_tokens).alias("first_token"),
         F.least(F.lit(max_tokens), F.col("total") - F.col("piece") * max_tokens).cast("long").alias("n_tokens"))
 
-    histogram = pieces.groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
+    histogram = pieces.groupBy("n_tokens").count().orderBy("n_tokens").toArrow().to_pandas()
     lengths, counts = histogram["n_tokens"].to_numpy(), histogram["count"].to_numpy()
     bounds = best_bounds(lengths, counts, n_buckets)
     in_bucket = np.bincount(np.searchsorted(bounds, lengths), counts, minlength=len(bounds)) if bounds else []

@@ -171,7 +171,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
         if len(sizes) < 2:
             return grammar
         grammar.stems.update(learn_stems(labelled, sizes[1], sizes[0]))
-        measured = features(labelled, grammar, "toxic").toPandas()
+        measured = features(labelled, grammar, "toxic").toArrow().to_pandas()
     finally:
         labelled.unpersist()
     grammar.coefficients = fit_logistic(np.stack(measured["features"]), measured["toxic"].to_numpy())
