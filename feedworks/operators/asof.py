@@ -11,35 +11,37 @@ def highest_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).groupBy(key).agg(F.max(value).alias(value))
 
 
-def asof_grid(series: DataFrame, time: str, value: str, step: str = "1 hour") -> DataFrame:
-    """Spread a series with one row per ``time`` over every ``step`` between its first and last
-    stamp: ``(time, value)`` where each stamp carries the latest series value at or before it.
-
-    The series is a small lookup (at most one row per step of the calendar), so the window
-    that finds each row's successor runs over the lookup only, never over the facts; the grid
-    it spans is bounded by the calendar, not by the data volume. Facts join the grid with an
-    equi-join on ``time``; stamps after the last series row need :func:`last_entry`.
+def values_by_day(series: DataFrame, time: str, value: str) -> DataFrame:
+    """One row per day from the first to the last day of a series with at most one row per hour:
+    ``(day, by_hour, carried)``, where ``by_hour`` holds the latest value of that day at or before
+    each of its 24 hours (null before the day's first) and ``carried`` the last one before the day.
+
+    The calendar bounds the result (3.7 million days in all years that dates can hold), not the
+    facts; the window runs over the series alone. ``time`` is a time without zone, and so is
+    every step here: no session setting shifts it.
     """
-    nxt = F.lead(time).over(Window.orderBy(time))
-    stop = F.coalesce(nxt - F.expr(f"INTERVAL {step}"), F.col(time))
-    return (series.select(time, value, stop.alias("_stop"))
-            .select(F.explode(F.sequence(F.col(time), F.col("_stop"),
-                                         F.expr(f"INTERVAL {step}"))).alias(time), value))
-
-
-def last_entry(series: DataFrame, time: str, value: str):
-    """The latest ``(time, value)`` of a small series as Python values, or ``(None, None)``."""
-    row = series.orderBy(F.col(time).desc()).limit(1).collect()
-    return (row[0][time], row[0][value]) if row else (None, None)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else marked for a
-    sort-merge join, whatever the planner estimates.
-
-    For derived lookups whose size the planner cannot estimate (an exploded grid is sized from
-    its input, not its output): the count stops at ``max_rows + 1`` rows, so the check costs
-    at most that much.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return df.hint("broadcast") if rows <= max_rows else df.hint("merge")
+    entries = F.array_sort(F.collect_list(F.struct(F.hour(time).alias("hour"), F.col(value).alias("value"))))
+    days = series.groupBy(F.to_date(time).alias("first_day")).agg(entries.alias("entries"))
+    days = days.select("first_day", F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.try_element_at(
+        F.filter("entries", lambda e: e["hour"] <= h), F.lit(-1))["value"]).alias("own"),
+        F.element_at("entries", -1)["value"].alias("latest"))
+    in_order = Window.orderBy("first_day")
+    following = F.date_sub(F.lead("first_day").over(in_order), 1)
+    spans = days.select("*", F.lag("latest").over(in_order).alias("before"),
+                        F.greatest("first_day", following).alias("until"))
+    own_day = F.col("day") == F.col("first_day")
+    return (spans.withColumn("day", F.explode(F.sequence("first_day", "until")))
+            .select("day", F.when(own_day, F.col("own")).alias("by_hour"),
+                    F.when(own_day, F.col("before")).otherwise(F.col("latest")).alias("carried")))
+
+
+def with_value_in_force(facts: DataFrame, series: DataFrame, time: str, value: str, name: str) -> DataFrame:
+    """``facts`` with ``name``: the series value latest at or before each fact's ``time``, null
+    before the first. Facts join one row per day; later facts take the last value of all."""
+    days = values_by_day(series, time, value)
+    last_day = series.select(F.to_date(F.max(time))).scalar()
+    last = series.select(F.max_by(value, time)).scalar()
+    day = F.to_date(time)
+    joined = facts.withColumn("day", day).join(days, "day", "left")
+    own = F.coalesce(F.get("by_hour", F.hour(time)), F.col("carried"))
+    return joined.withColumn(name, F.when(F.col("day") > last_day, last).otherwise(own)).drop("day", "by_hour", "carried")

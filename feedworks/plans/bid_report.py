@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import decimal_text
 from feedworks.plans.bids import best_bids, bid_error_counts, parsed_bids
-from feedworks.sources.tables import read_delimited, read_lines_with_file
+from feedworks.sources.tables import read_positional, read_lines_with_file
 
-RATE_SCHEMA = "valid_from string, currency_name string, currency_code string, rate double"
+RATE_FIELDS = ["valid_from", "currency_name", "currency_code", "rate"]
 
 
 def _line(*cols: F.Column) -> F.Column:
@@ -37,7 +37,7 @@ def run_bid_report(spark: SparkSession, bids_path: str, motels_path: str, rates_
     rerun replaces both folders), and return every written line as ``(output, line)``."""
     parsed = parsed_bids(read_lines_with_file(spark, bids_path))
     motels = spark.read.text(motels_path).withColumnRenamed("value", "line")
-    rates = read_delimited(spark, rates_path, RATE_SCHEMA)
+    rates = read_positional(spark, rates_path, RATE_FIELDS).withColumn("rate", F.expr("try_cast(rate as double)"))
     error_lines(parsed).write.mode("overwrite").text(f"{output}/erroneous")
     best_bid_lines(parsed, motels, rates).write.mode("overwrite").text(f"{output}/aggregated")
     return written_lines(spark, output)

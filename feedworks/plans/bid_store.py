@@ -48,6 +48,17 @@ def _snapshots(store: str) -> str:
     return f"{store.rstrip('/')}/snapshots"
 
 
+def _complete(store: str) -> str:
+    """Holds a mark per snapshot whose data is written in full; others are ignored."""
+    return f"{store.rstrip('/')}/complete"
+
+
+def _version(spark: SparkSession, store: str) -> int:
+    """The newest complete snapshot, 0 if there is none."""
+    marks = _read(spark, _complete(store))
+    return 0 if marks is None else marks.agg(F.max("version")).collect()[0][0]
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -78,18 +89,15 @@ def merged_files(spark: SparkSession, store: str) -> set[str]:
 
 
 def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Candidate rows: the newest snapshot and the merges it does not cover (file names are
-    the only thing read on the driver; the rows stay distributed)."""
-    merges = _read(spark, _merges(store))
-    snapshots = _read(spark, _snapshots(store))
+    """Candidate rows: the newest complete snapshot and the merges it does not cover."""
+    merges, version = _read(spark, _merges(store)), _version(spark, store)
     if merges is None:
         return spark.createDataFrame([], STORED_SCHEMA)
-    if snapshots is None:
+    if not version:
         return merges.select(*COLUMNS, "file")
-    version = snapshots.agg(F.max("version")).collect()[0][0]
-    snap = snapshots.where(F.col("version") == version).select(*COLUMNS, "file")
-    covered = [r.file for r in snap.where(F.col("motel_id").isNull()).select("file").collect()]
-    newer = merges.where(~F.col("file").isin(covered)).select(*COLUMNS, "file")
+    snap = spark.read.parquet(_snapshots(store)).where(F.col("version") == version).select(*COLUMNS, "file")
+    covered = snap.where(F.col("motel_id").isNull()).select("file")
+    newer = merges.join(covered, "file", "left_anti").select(*COLUMNS, "file")
     return snap.unionByName(newer)
 
 
@@ -101,15 +109,16 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, store: str) -> None:
-    """Write a new snapshot: the current table plus a marker row per merged file."""
-    snapshots = _read(spark, _snapshots(store))
-    version = 1 if snapshots is None else snapshots.agg(F.max("version")).collect()[0][0] + 1
+    """Write a new snapshot, the current table plus a marker row per merged file, then mark it
+    complete. One that a stop cut short is overwritten by the next."""
+    version = _version(spark, store) + 1
     table = current_table(spark, store).withColumn("file", F.lit(None).cast("string"))
     markers = (spark.read.parquet(_merges(store)).select("file").distinct()
                .select(*[F.lit(None).cast("string").alias(c) for c in COLUMNS[:4]],
                        F.lit(None).cast("double").alias("price"), "file"))
     snapshot = cut_lineage(table.unionByName(markers))
     snapshot.write.mode("overwrite").parquet(f"{_snapshots(store)}/version={version}")
+    spark.range(1).write.mode("overwrite").parquet(f"{_complete(store)}/version={version}")
 
 
 def merge_bid_files(spark: SparkSession, store: str, files: dict[str, str], motels: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.dates import hour_text, month_text, parse_hour
 from feedworks.functions.fields import field, split_fields, starts_with
 from feedworks.functions.numbers import finite_double, has_text, round_half_up
-from feedworks.operators.asof import asof_grid, bounded_broadcast, highest_per_key, last_entry
+from feedworks.operators.asof import highest_per_key, with_value_in_force
 from feedworks.operators.best import best_of_columns
 from feedworks.operators.diff import net_difference
 from feedworks.session import run_folder
@@ -180,17 +180,7 @@ def _with_rate(bids: DataFrame, rates: DataFrame, match: str) -> DataFrame:
     if match == "exact":
         return with_exact_rate(bids, exchange_rates_eur(rates))
     if match == "asof":
-        # The rate in force: an hourly grid over the span of the rate series, plus the last
-        # rate for hours after it. The bids are scanned once; only the small series is windowed.
-        series = hourly_rate_series(rates)
-        last_hour, last_rate = last_entry(series, "hour", "rate")
-        grid = bounded_broadcast(
-            asof_grid(series, "hour", "rate").withColumnRenamed("rate", "_grid"))
-        tail = (F.when(F.col("hour") > F.lit(last_hour), F.lit(last_rate))
-                if last_hour is not None else F.lit(None).cast("double"))
-        return _rate_columns(bids.join(grid, "hour", "left")
-                             .withColumn("_rate", F.coalesce(F.col("_grid"), tail))
-                             .drop("_grid"))
+        return _rate_columns(with_value_in_force(bids, hourly_rate_series(rates), "hour", "rate", "_rate"))
     raise ValueError("match must be 'exact' or 'asof'")
 
 
@@ -268,8 +258,8 @@ def best_market_share(best: DataFrame) -> DataFrame:
 def bids_unknown_motel(parsed: DataFrame, rates: DataFrame, motels: DataFrame) -> DataFrame:
     """Motel ids of clean bids that no motel line carries, with their bid counts."""
     known = motel_directory(motels).select("motel_id")
-    return (bids_in_eur_detail(parsed, rates).join(known, "motel_id", "left_anti")
-            .groupBy("motel_id").agg(F.count(F.lit(1)).alias("n")))
+    counts = bids_in_eur_detail(parsed, rates).groupBy("motel_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(known, "motel_id", "left_anti")
 
 
 def rate_coverage(parsed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -327,7 +317,7 @@ def late_bid_lines(parsed: DataFrame) -> DataFrame:
     """Per bid file with late lines: all its lines, the lines whose hour falls on a day before
     the file's day (filed late), and the largest lateness in days. The file's day is the
     ``yyyyMMdd`` in its name; lines without a real hour are never late."""
-    file_day = F.to_date(F.regexp_extract(F.col("file_name"), r"([0-9]{8})", 1), "yyyyMMdd")
+    file_day = F.try_to_date(F.regexp_extract(F.col("file_name"), r"([0-9]{8})", 1), "yyyyMMdd")
     days_late = F.datediff(file_day, F.to_date(parse_hour(F.col("bid_date"))))
     return (parsed.select("file_name", days_late.alias("_late"))
             .groupBy("file_name")

@@ -36,6 +36,7 @@ def flight_table_load_job(spark: SparkSession, tables: str) -> DataFrame:
     flights = read_table(spark, tables, "flights")
     load_flights(flights, path)
     stored = spark.read.schema(flights.schema).parquet(path)
+    preview(stored).show(truncate=False)
     return rows_per_partition(stored.withColumn("month", F.col("month").cast("int")), "month")
 
 
@@ -61,11 +62,12 @@ def load_impression_files(spark: SparkSession, files: dict[str, str], path: str)
 
 def day_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(day, n)``: rows stored per day in the impression table at ``path`` (none if nothing
-    has been loaded)."""
+    has been loaded); shows any five of them."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], "day string, n bigint")
+    preview(stored).show(truncate=False)
     return rows_per_partition(stored.withColumn("day", F.col("day").cast("string")), "day")
 
 
@@ -125,4 +127,7 @@ def best_bids_from_parquet(spark: SparkSession, paths: dict[str, str],
 
 
 def best_bids_ranked_job(spark: SparkSession, tables: str) -> DataFrame:
-    return best_bids_from_parquet(spark, _bid_parquet_inputs(spark, tables), ties="all")
+    """Best bids with every tied market, straight from the Parquet inputs."""
+    return bid_plan.best_bids(bid_plan.parsed_bids(read_table(spark, tables, "bid_lines")),
+                              read_table(spark, tables, "motel_lines"),
+                              read_table(spark, tables, "exchange_rates"), ties="all")

@@ -23,20 +23,15 @@ def top_words(lines: DataFrame, k: int = 20, column: str = "line") -> DataFrame:
 
 
 # An access-log line: '<ip> - - [dd/Mon/yyyy:HH:mm:ss zone] "<request>" <status> <bytes>'.
-ACCESS_DAY = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):"
-ACCESS_STATUS = r"\" ([0-9]{3}) "
-ACCESS_BYTES = r"\" [0-9]{3} ([0-9]+)"
+ACCESS_LINE = r'^\S+ \S+ \S+ \[(\d{2}/[A-Za-z]{3}/\d{4}):[^\]]*\] "[^"]*" (\d{3}) (\d+|-)'
 
 
 def access_log_status_counts(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Requests and bytes sent per day and HTTP status over the access-log lines (lines with
-    a status after the quoted request); other lines are ignored. A '-' size counts as 0."""
-    line = F.col(column)
-    status = F.regexp_extract(line, ACCESS_STATUS, 1)
-    day = F.to_date(F.regexp_extract(line, ACCESS_DAY, 1), "dd/MMM/yyyy").cast("string")
-    size = F.regexp_extract(line, ACCESS_BYTES, 1)
-    rows = lines.select(day.alias("day"), status.alias("status"),
-                        F.when(size != "", size.cast("long")).otherwise(F.lit(0)).alias("bytes"))
+    """Requests and bytes sent per day and HTTP status over the access-log lines; other
+    lines are ignored. A '-' size counts as 0, and impossible dates share a null day."""
+    day, status, size = (F.regexp_extract(column, ACCESS_LINE, i) for i in (1, 2, 3))
+    rows = lines.select(F.try_to_date(day, "dd/MMM/yyyy").cast("string").alias("day"), status.alias("status"),
+                        F.coalesce(size.try_cast("long"), F.lit(0)).alias("bytes"))
     return (rows.where(F.col("status") != "")
             .groupBy("day", "status")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))

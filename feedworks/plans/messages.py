@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import plain_long
 from feedworks.operators.running import running_total_at
-from feedworks.session import run_folder
+from feedworks.session import cut_lineage, run_folder
+from feedworks.sources.stored import replace_table
 from feedworks.sources.tables import read_table
 
 REPORT_EVERY = 1000
@@ -42,17 +43,10 @@ def decode_with_quarantine(messages: DataFrame, quarantine_path: str) -> DataFra
     return decoded_messages(messages)
 
 
-# Delivery order packs (shard, position) into one long: shard in the high bits, position in
-# the low POSITION_BITS. A single long keeps ``min_by`` in a hash aggregate (a struct ordering
-# would force a sort-based one); positions or shards out of range raise instead of colliding.
-POSITION_BITS = 40
-MAX_SHARD = 1 << (63 - POSITION_BITS)
-
-
 def delivery_order(shard: F.Column, position: F.Column) -> F.Column:
-    ok = shard.between(0, MAX_SHARD - 1) & position.between(0, (1 << POSITION_BITS) - 1)
-    return F.when(ok, shard.cast("long") * (1 << POSITION_BITS) + position).otherwise(
-        F.raise_error(F.lit("shard or position out of range for delivery order")))
+    """(shard, position) as one number in the same order. A decimal keeps ``min_by`` in a hash
+    aggregate, where a struct would force a sort, and holds every pair of 32 and 64 bits."""
+    return (shard.cast("decimal(10,0)") * F.lit(str(2 * 10**19)).cast("decimal(20,0)") + position).cast("decimal(38,0)")
 
 
 def first_deliveries(decoded: DataFrame) -> DataFrame:
@@ -96,6 +90,13 @@ def publish_keyed(records: DataFrame, bootstrap_servers: str, topic_prefix: str
      .save())
 
 
+def publish_to_folder(records: DataFrame, folder: str) -> DataFrame:
+    """Publish records where there is no broker: one folder of Parquet files per topic, complete
+    once the write returns. Returns the records read back."""
+    replace_table(records, folder, ["topic"])
+    return records.sparkSession.read.schema(records.schema).parquet(folder).select(*records.columns)
+
+
 # ---------------------------------------------------------------------------------- jobs
 
 def decode_messages_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,4 +109,12 @@ def running_total_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_messages_job(spark: SparkSession, tables: str) -> DataFrame:
-    return keyed_records(read_table(spark, tables, "messages"))
+    """Publish the records: to the Kafka brokers that ``spark.feedworks.brokers`` names, else to
+    one folder per topic."""
+    records = keyed_records(read_table(spark, tables, "messages"))
+    brokers = spark.conf.get("spark.feedworks.brokers", None)
+    if brokers:
+        records = cut_lineage(records)
+        publish_keyed(records, brokers)
+        return records
+    return publish_to_folder(records, run_folder(spark, "published"))

@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedworks.session import run_folder
+
+
+def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of a partition brought together, so that each small partition is one
+    file; adaptive execution splits large ones again."""
+    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the whole content of the Parquet table at ``path`` (a rerun replaces
     everything, never appends)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -19,21 +28,24 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` into the partitioned table at ``path``, replacing only the partitions that
     ``df`` holds rows for; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to the Parquet table at ``path``."""
-    writer = df.write.mode("append")
+    writer = _gathered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as the session table ``name`` (replacing it) and return a reader of it."""
-    df.write.mode("overwrite").saveAsTable(name)
+    """Store ``df`` as the session table ``name`` (replacing it) and return a reader of it.
+
+    Its files lie in a new folder below the shared one, not in the warehouse, which may be a
+    local folder; they stay there when the table is dropped."""
+    df.write.mode("overwrite").option("path", run_folder(df.sparkSession, name)).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -46,7 +58,5 @@ def drop_table(df_or_session, name: str) -> None:
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write one unquoted line per row, fields joined by ``sep``, nulls as empty fields, no
     header. Rerunning replaces the folder."""
-    from pyspark.sql import functions as F
-
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     df.select(line.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)

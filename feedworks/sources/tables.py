@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -44,8 +45,8 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: str, sep:
     numeric column becomes null instead of failing the job. Text has no nulls: an empty field
     of a string column reads as ``''`` (Spark's CSV reader would return null).
     """
-    names = [part.split()[0] for part in schema.split(",")]
-    types = [part.split()[1] for part in schema.split(",")]
+    columns = StructType.fromDDL(schema)
+    names, types = columns.names, [c.dataType.simpleString() for c in columns]
     text_schema = ", ".join(f"`{n}` string" for n in names)
     raw = (spark.read.schema(text_schema)
            .option("sep", sep).option("header", header).option("quote", quote)

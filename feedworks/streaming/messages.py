@@ -14,7 +14,9 @@ batch id so that a re-run batch replaces its own output.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +24,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from feedworks.functions.numbers import floor_div
-from feedworks.operators.running import checked_add, checked_sum, totals_from_blocks
+from feedworks.operators.running import as_long, exact_sum, totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
 from feedworks.session import cut_lineage
 from feedworks.sources.stored import replace_partitions
 from feedworks.streaming import sinks
 from feedworks.streaming.sinks import compact, latest_rows, run_until_done
 
-BLOCK_SCHEMA = "topic string, block long, total long, v0 long, k0 long"
-STATE_SCHEMA = "seen binary, total long, v0 long, has_v0 boolean"
-_LIMIT = 2 ** 63
+BLOCK_SCHEMA = "topic string, block long, total decimal(38,0), v0 long, k0 long"
+STATE_SCHEMA = "seen binary, total string, v0 long, has_v0 boolean"
 
 
 def _fold_block(every: int):
@@ -41,23 +42,22 @@ def _fold_block(every: int):
         topic, block = key
         if state.exists:
             seen_bytes, total, v0, has_v0 = state.get
-            seen = bytearray(seen_bytes)
+            seen, total = bytearray(seen_bytes), int(total)
         else:
             seen, total, v0, has_v0 = bytearray((every + 7) // 8), 0, None, False
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["shard", "position"])
-        for k, v in zip(rows["key"].tolist(), rows["value"].tolist()):
-            offset = k - block * every
-            byte, bit = divmod(offset, 8)
-            if seen[byte] >> bit & 1:
-                continue  # a redelivery: the first delivery already counted
-            seen[byte] |= 1 << bit
-            total += v
-            if not -_LIMIT <= total < _LIMIT:
-                raise ArithmeticError(f"running total of {topic} overflows a 64-bit integer")
-            if offset == 0:
-                v0, has_v0 = v, True
-        state.update((bytes(seen), total, v0, has_v0))
-        yield pd.DataFrame({"topic": [topic], "block": [block], "total": [total],
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["shard", "position"]).drop_duplicates("key")
+        offsets = rows["key"].to_numpy() - block * every
+        counted = np.unpackbits(np.frombuffer(seen, dtype=np.uint8), bitorder="little")
+        new = counted[offsets] == 0
+        if not new.any():
+            return  # only redeliveries: the first delivery counted already
+        counted[offsets[new]] = 1
+        values = rows["value"].to_numpy()[new]
+        total += sum(values.tolist())
+        if (offsets[new] == 0).any():
+            v0, has_v0 = int(values[offsets[new] == 0][0]), True
+        state.update((np.packbits(counted, bitorder="little").tobytes(), str(total), v0, has_v0))
+        yield pd.DataFrame({"topic": [topic], "block": [block], "total": [Decimal(total)],
                             "v0": [v0 if has_v0 else None],
                             "k0": [block * every if has_v0 else None]})
 
@@ -123,13 +123,12 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
         # Blocks before the earliest touched one only contribute their sum; the prefix is
         # recomputed over the touched tail, which is small when keys arrive roughly in order.
         offsets = (marked.where(F.col("block") < F.col("_from")).groupBy("topic")
-                   .agg(checked_sum(F.col("total")).alias("_offset")))
+                   .agg(exact_sum("total").alias("_offset")))
         tail = marked.where(F.col("block") >= F.col("_from")).drop("_from")
         totals = (totals_from_blocks(tail, "topic", "block", "total", "v0", "k0", "key")
                   .join(offsets, "topic", "left")
                   .select("topic", "key",
-                          checked_add(F.col("total"),
-                                      F.coalesce(F.col("_offset"), F.lit(0).cast("long")))
+                          as_long((F.col("total") + F.coalesce("_offset", F.lit(0))).cast("decimal(38,0)"))
                           .alias("total")))
         totals = cut_lineage(totals)
         replace_partitions(totals.withColumn("batch", F.lit(batch_id)),

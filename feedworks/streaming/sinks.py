@@ -4,6 +4,7 @@ Layout below a table folder::
 
     changes/batch=<id>/     rows changed by micro-batch <id> (written by the stream)
     snapshots/upto=<id>/    the latest row of every key as of batch <id> (compaction)
+    complete/upto=<id>/     written after snapshot <id>: readers use no snapshot without it
 
 Readers take the newest snapshot and only the change batches after it (partition pruning),
 so reading costs the size of the table plus recent changes, however long the stream has run.
@@ -32,13 +33,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> int | None:
-    """Batch id of the newest snapshot, or None."""
-    snaps = _read(spark, f"{folder}/snapshots")
-    if snaps is None:
+def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """Batch id of the newest complete snapshot (older than batch ``before``), or None."""
+    marks = _read(spark, f"{folder}/complete")
+    if marks is None:
         return None
-    row = snaps.agg(F.max("upto").alias("upto")).collect()[0]
-    return row.upto
+    if before is not None:
+        marks = marks.where(F.col("upto") < before)
+    return marks.agg(F.max("upto").alias("upto")).collect()[0].upto
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
@@ -48,9 +50,7 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
     With ``upto``, only batches up to that id count. When nothing has been written yet, the
     result is empty with ``schema`` (the stream's columns).
     """
-    snap_id = latest_snapshot(spark, folder)
-    if upto is not None and snap_id is not None and snap_id > upto:
-        snap_id = None
+    snap_id = latest_snapshot(spark, folder, before=upto)
     changes = _read(spark, f"{folder}/changes")
     parts = []
     if snap_id is not None:
@@ -75,10 +75,11 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
 
 
 def compact(spark: SparkSession, folder: str, keys: Sequence[str], upto: int) -> None:
-    """Write the latest row of every key as of batch ``upto`` as a snapshot. Rewriting the
-    same snapshot gives the same content, so a retried compaction is harmless."""
+    """Write the latest row of every key as of batch ``upto`` as a snapshot, then mark it complete.
+    It builds on an older complete snapshot only, so one cut short is written anew by the retry."""
     snapshot = cut_lineage(latest_rows(spark, folder, keys, upto=upto))
     snapshot.write.mode("overwrite").parquet(f"{folder}/snapshots/upto={upto}")
+    spark.range(1).write.mode("overwrite").parquet(f"{folder}/complete/upto={upto}")
 
 
 def write_changes(stream: DataFrame, folder: str, checkpoint: str, keys: Sequence[str],

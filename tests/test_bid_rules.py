@@ -16,12 +16,13 @@ def _best(spark, lines, rate_rows=(), ties="first"):
                        rates(spark, ("00-01-01-2000", "Euro", "GBP", 1.0)), ties=ties)
 
 
-def test_ragged_lines_keep_inner_empty_fields(spark):
-    rows = B.parsed_bids(bid_lines(spark, "0000007,11-01-10-2015,1.2,,0.5,1.1,,0.7",
-                                   "0000007,11-01-10-2015,ERROR_NO_BIDS")).collect()
-    assert rows[0].n_fields == 8 and rows[0].uk == "" and rows[0].au == "0.7"
-    assert rows[0].ca is None
-    assert rows[1].n_fields == 3 and rows[1].hu == "ERROR_NO_BIDS" and rows[1].us is None
+def test_fields_go_by_position_however_many_a_line_has(spark):
+    full = ",".join(f"v{i}" for i in range(20))
+    rows = B.parsed_bids(bid_lines(spark, full, "only", "", "m,,,,,")).collect()
+    assert [r.n_fields for r in rows] == [20, 1, 1, 6]
+    assert (rows[0].hu, rows[0].us, rows[0].ca) == ("v2", "v5", "v8")
+    assert (rows[1].motel_id, rows[1].hu) == ("only", None)
+    assert (rows[3].bid_date, rows[3].us, rows[3].mx) == ("", "", None)
 
 
 def test_error_routing_is_case_sensitive_and_null_safe(spark):
@@ -31,11 +32,13 @@ def test_error_routing_is_case_sensitive_and_null_safe(spark):
     assert [(r.bid_date, r.error, r.n) for r in counts] == [("01-01-01-2016", "ERROR_X", 1)]
 
 
-def test_error_counts_per_hour_and_code(spark):
-    lines = ["1,A,ERROR_1", "2,A,ERROR_1", "3,A,ERROR_2", "4,B,ERROR_2", bid("5", "B", us="1.0")]
+def test_error_counts_cover_repeats_and_empty_dates(spark):
+    hot = ["0000001,07-04-05-2016,ERROR_TIMEOUT"] * 3
+    lines = [*hot, "0000002,07-04-05-2016,ERROR_TIMEOUT", "0000002,,ERROR_TIMEOUT", "0000003,,ERROR_TIMEOUT",
+             "0000003,7-4-5-2016,ERROR_TIMEOUT", bid("0000001", "07-04-05-2016", us="2.5")]
     counts = B.bid_error_counts(B.parsed_bids(bid_lines(spark, *lines))).collect()
-    assert sorted((r.bid_date, r.error, r.n) for r in counts) == [
-        ("A", "ERROR_1", 2), ("A", "ERROR_2", 1), ("B", "ERROR_2", 1)]
+    assert {(r.bid_date, r.error): r.n for r in counts} == {
+        ("07-04-05-2016", "ERROR_TIMEOUT"): 4, ("", "ERROR_TIMEOUT"): 2, ("7-4-5-2016", "ERROR_TIMEOUT"): 1}
 
 
 def test_only_finite_prices_count(spark):
@@ -160,3 +163,21 @@ def test_decimal_text_is_shortest_with_a_fraction_digit(spark):
     got = [r[0] for r in df.select(decimal_text(F.col("p"))).collect()]
     assert got == ["2.0", "1.49", "0.874", "12345678.5", "0.001", "-0.5", "0.0", "0.874"]
     assert all(float(t) == round(v, 3) for t, v in zip(got, values))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_rate_in_force_ignores_the_session_zone(spark, zone):
+    lines = [bid("1", date, us="1") for date in ("00-01-03-2016", "23-05-03-2016", "02-10-03-2016", "05-01-01-2300")]
+    series = rates(spark, ("00-01-01-0001", "Euro", "EUR", 0.1), ("01-01-03-2016", "Euro", "EUR", 0.2),
+                   ("02-10-03-2016", "Euro", "EUR", 0.5))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = B.bids_in_eur(B.parsed_bids(bid_lines(spark, *lines)), series, "asof").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.price for r in sorted(got, key=lambda r: r.bid_date)] == [0.1, 0.2, 0.5, 0.5]
+
+
+def test_late_lines_of_a_file_without_a_date(spark):
+    parsed = B.parsed_bids(bid_lines(spark, bid("1", "01-01-01-2016", us="1"), file_name="bids-99999999.txt"))
+    assert B.late_bid_lines(parsed).collect() == []

@@ -56,18 +56,18 @@ def test_running_total_matches_brute_force(spark):
     assert got == bag(expected)
 
 
-def test_running_total_of_fibonacci_messages(spark):
-    fib = [0, 1]
-    while len(fib) < 26:
-        fib.append(fib[-1] + fib[-2])
-    assert (fib[0], fib[1], fib[10], fib[25]) == (0, 1, 55, 75025)
-    rows = [("f", 0, p, str(k), str(v)) for p, (k, v) in enumerate(
-        [(6, 8), (0, 0), (3, 2), (1, 1), (5, 5), (2, 1), (4, 3), (3, 2)])]
-    msgs = spark.createDataFrame(rows, "topic string, shard int, position long, key string, "
-                                       "value string").withColumn("sent_at", F.lit(None)
-                                                                  .cast("timestamp_ntz"))
-    got = sorted(tuple(r) for r in M.running_total(msgs, every=3).collect())
-    assert got == [("f", 0, 0), ("f", 3, 4), ("f", 6, 20)]
+def test_running_total_takes_the_first_delivery_at_any_position(spark):
+    rows = [("t", 0, 2**50, "0", "4"), ("t", 1, 3, "0", "9"), ("t", 0, 2**63 - 1, "1", "-6"), ("t", 2, 0, "2", "5")]
+    msgs = spark.createDataFrame(rows, "topic string, shard int, position long, key string, value string")
+    got = sorted(tuple(r) for r in M.running_total(msgs.withColumn("sent_at", F.lit(None)), every=2).collect())
+    assert got == [("t", 0, 4), ("t", 2, 3)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (0, 2, 1), (2, 1, 0)])
+def test_running_total_may_pass_64_bits_between_reports(spark, order):
+    rows = [("t", 1, 2**63 - 1), ("t", 2, 3), ("t", 3, -5)]
+    df = spark.createDataFrame([rows[i] for i in order] + [("t", 10, 0)], "topic string, key long, value long")
+    assert [r.total for r in running_total_at(df, "topic", "key", "value", 10).collect()] == [2**63 - 3]
 
 
 def test_running_total_overflow_raises(spark):
@@ -99,22 +99,3 @@ def test_running_total_with_negative_keys(spark):
     df = spark.createDataFrame(rows, "topic string, key long, value long")
     got = sorted(tuple(r) for r in running_total_at(df, "topic", "key", "value", 1000).collect())
     assert got == [("t", k, k + 2501) for k in (-2000, -1000, 0, 1000, 2000)]
-
-
-def test_bounded_broadcast_hints_by_counted_size(spark):
-    import contextlib
-    import io
-
-    from feedworks.operators.asof import bounded_broadcast
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-
-    def plan(df):
-        text = io.StringIO()
-        with contextlib.redirect_stdout(text):
-            df.explain()
-        return text.getvalue()
-
-    assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(small, 100), "k"))
-    assert "SortMergeJoin" in plan(facts.join(bounded_broadcast(small, 5), "k"))
