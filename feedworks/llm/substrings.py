@@ -46,6 +46,10 @@ def _full_windows(batch: pa.RecordBatch, length: int):
     return words, starts, docs[starts], anchors[starts]
 
 
+def _identified(batch: pa.RecordBatch) -> np.ndarray:
+    return column(batch, "doc_id").is_valid().to_numpy(zero_copy_only=False)
+
+
 def _first_of_each(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Positions of the first occurrence of each (document, hash)."""
     return np.unique(_in_document(hashes, docs), return_index=True)[1]
@@ -72,7 +76,6 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     itself, and takes nothing from others. Rows that share a ``doc_id`` count as one document.
     """
     docs = docs.select("doc_id", "text")
-    identified = docs.where("doc_id is not null")
     hashed = fields(docs, "doc_id", hash="long")
 
     def anchors(batch: pa.RecordBatch) -> dict:
@@ -80,14 +83,14 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         return _rows(batch, anchor, doc)
 
     # Anchors found once in the corpus go back to their document: its other windows may repeat.
-    single = (map_texts(identified, hashed, anchors).groupBy("hash")
+    single = (map_texts(docs.where("doc_id is not null"), hashed, anchors).groupBy("hash")
               .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
               .groupBy("doc_id").agg(F.collect_list("hash").alias("single")))
-    grown = identified.join(single, "doc_id", "left")
+    grown = docs.join(single, "doc_id", "left")
 
     def candidates(batch: pa.RecordBatch) -> dict:
         words, starts, doc, anchor = _full_windows(batch, window)
-        repeated = ~_listed(anchor, doc, column(batch, "single"))
+        repeated = _identified(batch)[doc] & ~_listed(anchor, doc, column(batch, "single"))
         return _rows(batch, windows(words.hashes, window)[starts[repeated]], doc[repeated])
 
     owned = (map_texts(grown, hashed, candidates).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
@@ -99,7 +102,7 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         repeats = np.ones(len(full), dtype=bool)
         repeats[_first_of_each(full, doc)] = False
         maybe = np.flatnonzero(~repeats & ~_listed(anchor, doc, column(batch, "single"))
-                               & ~column(batch, "doc_id").is_null().to_numpy(zero_copy_only=False)[doc])
+                               & _identified(batch)[doc])
         repeats[maybe] = ~_listed(full[maybe], doc[maybe], column(batch, "owned"))
         covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
         covered[starts[repeats]] += 1
@@ -113,7 +116,7 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
                 "n_words": np.diff(words.first), "n_removed": removed.astype(np.int64)}
 
     result = fields(docs, "doc_id", "text", n_words="long", n_removed="long")
-    return map_texts(docs.join(single, "doc_id", "left").join(owned, "doc_id", "left"), result, cut)
+    return map_texts(grown.join(owned, "doc_id", "left"), result, cut)
 
 
 def repeated_window_report(spark: SparkSession, folder: str) -> DataFrame:
