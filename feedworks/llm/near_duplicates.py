@@ -120,24 +120,33 @@ def _link_leaders(loose: float, close: float):
     """Compare each class with the leaders of its leaf; one that is close to none becomes a leader.
 
     If two classes are within the threshold and one is close to a leader, the other lies within
-    twice the distance, so linking that far keeps every pair connected."""
+    twice the distance, so linking that far keeps every pair connected. Only links that join two
+    groups are returned, so there are fewer than classes and leaders together."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[int] = []
-        leaders = np.zeros((0, TOKENS), dtype=np.uint8)
+        leaders, joined = np.zeros((0, TOKENS), dtype=np.uint8), np.arange(0)
         for group, same in _groups(batches, "path"):
             if not same:
-                keys, leaders = [], np.zeros((8, TOKENS), dtype=np.uint8)
+                keys, leaders, joined = [], np.zeros((8, TOKENS), dtype=np.uint8), np.arange(8)
             members, roots = [], []
             sketches = np.frombuffer(b"".join(column(group, "sketch").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
             for key, sketch in zip(column(group, "key").to_pylist(), sketches):
                 alike = (leaders[:len(keys)] == sketch).mean(axis=1)
-                for near in np.flatnonzero(alike >= loose):
+                near = np.unique(joined[:len(keys)][alike >= loose])
+                for other in near[1:]:
+                    members.append(keys[other])
+                    roots.append(keys[near[0]])
+                    joined[joined == other] = near[0]
+                if len(near):
                     members.append(key)
-                    roots.append(keys[near])
+                    roots.append(keys[near[0]])
                 if not len(alike) or alike.max() < close:
                     if len(keys) == len(leaders):
                         leaders = np.concatenate([leaders, np.zeros_like(leaders)])
+                        joined = np.concatenate([joined, np.arange(len(joined), 2 * len(joined))])
                     leaders[len(keys)] = sketch
+                    if len(near):
+                        joined[len(keys)] = near[0]
                     keys.append(key)
             if members:
                 yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(roots)], names=["key", "leader"])
