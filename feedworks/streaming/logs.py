@@ -17,7 +17,7 @@ def log_line_stream(spark: SparkSession, landing: str, max_files: int = 4) -> Da
 
 
 def ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                max_lines_per_file: int = 1000, max_files: int = 4) -> None:
+                max_lines_per_file: int = 1_000_000, max_files: int = 4) -> None:
     """Copy every line of the completed files in ``landing`` to text files in ``output``,
     at most ``max_lines_per_file`` lines each. The file sink and the checkpoint together make
     the copy exactly-once across restarts."""
@@ -35,7 +35,7 @@ def ingested_lines(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_log_ingest(spark: SparkSession, landing: str, state: str,
-                   max_lines_per_file: int = 1000) -> DataFrame:
+                   max_lines_per_file: int = 1_000_000) -> DataFrame:
     ingest_logs(spark, landing, f"{state}/output", f"{state}/checkpoint", max_lines_per_file)
     return ingested_lines(spark, f"{state}/output")
 
