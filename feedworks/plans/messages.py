@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import plain_long
+from feedworks.operators.gaps import missing_runs
 from feedworks.operators.running import running_total_at
 from feedworks.session import cut_lineage, run_folder
 from feedworks.sources.stored import replace_table
@@ -65,6 +66,11 @@ def running_total(messages: DataFrame, every: int = REPORT_EVERY) -> DataFrame:
                             "value", every)
 
 
+def missing_message_keys(messages: DataFrame) -> DataFrame:
+    """Per topic, the runs of keys from 0 to the greatest that no decodable message holds."""
+    return missing_runs(decoded_messages(messages), "topic", "key")
+
+
 def report_lines(totals: DataFrame) -> DataFrame:
     """Console report lines 'num - <key>; sum - <total>'."""
     return totals.select(F.format_string("num - %d; sum - %d", "key", "total").alias("value"))
@@ -108,6 +114,10 @@ def running_total_job(spark: SparkSession, tables: str) -> DataFrame:
     return running_total(read_table(spark, tables, "messages"))
 
 
+def missing_message_keys_job(spark: SparkSession, tables: str) -> DataFrame:
+    return missing_message_keys(read_table(spark, tables, "messages"))
+
+
 def publish_messages_job(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the records: to the Kafka brokers that ``spark.feedworks.brokers`` names, else to
     one folder per topic."""
