@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import has_text
-from feedworks.session import run_folder
+from feedworks.session import cut_lineage, run_folder
 from feedworks.sources.stored import replace_table
 from feedworks.sources.tables import read_table
 
@@ -60,7 +60,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 def load_log_table(lines: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """Store parsed lines at ``path`` by day and all others, unchanged, at ``quarantine_path``;
     both replace what an earlier run left. Lines of white space only are dropped. Returns the table."""
-    parsed = parse_log_lines(lines)
+    # Saved once: a filter on the parsed columns would parse every line again, part by part.
+    parsed = cut_lineage(parse_log_lines(lines))
     table = parsed.where(F.col("kind").isNotNull()).select(*COLUMNS, F.to_date("logged_at").alias("day"))
     replace_table(table, path, ["day"])
     replace_table(parsed.where(F.col("kind").isNull() & has_text(F.col("line"))).select("file_name", "line_no", "line"),
