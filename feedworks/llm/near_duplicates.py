@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
 TOKENS = 128
-TILE_CLASSES = 1024
+BLOCK_CLASSES = 1024
 
 
 def _shingles(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -121,14 +121,16 @@ def _link_leaders(loose: float, close: float):
 
     If two classes are within the threshold and one is close to a leader, the other lies within
     twice the distance, so linking that far keeps every pair connected. Only links that join two
-    groups are returned, so there are fewer than classes and leaders together."""
+    groups are returned, so there are fewer than classes and leaders together. Where a leaf comes
+    in several parts (``split``), each leader is also returned, linked to itself."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[int] = []
         leaders, joined = np.zeros((0, TOKENS), dtype=np.uint8), np.arange(0)
-        for group, same in _groups(batches, "path"):
+        for group, same in _groups(batches, "part"):
             if not same:
                 keys, leaders, joined = [], np.zeros((8, TOKENS), dtype=np.uint8), np.arange(8)
             members, roots = [], []
+            path, split = column(group, "path")[0].as_py(), column(group, "split")[0].as_py()
             sketches = np.frombuffer(b"".join(column(group, "sketch").to_pylist()), dtype=np.uint8).reshape(-1, TOKENS)
             for key, sketch in zip(column(group, "key").to_pylist(), sketches):
                 alike = (leaders[:len(keys)] == sketch).mean(axis=1)
@@ -148,8 +150,12 @@ def _link_leaders(loose: float, close: float):
                     if len(near):
                         joined[len(keys)] = near[0]
                     keys.append(key)
+                    if split:
+                        members.append(key)
+                        roots.append(key)
             if members:
-                yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(roots)], names=["key", "leader"])
+                yield pa.RecordBatch.from_arrays([pa.array([path] * len(members)), pa.array(members), pa.array(roots)],
+                                                 names=["path", "key", "leader"])
 
     return link
 
@@ -192,8 +198,7 @@ def _verify(length: int, similarity: float):
             near = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
             np.fill_diagonal(near, False)
             side, copies = column(rows, "side").to_numpy()[good], column(rows, "copies").to_numpy()[good]
-            crossing = side[0] != side[-1] or len(np.unique(side)) > 1
-            counted = near & (side[:, None] != side) if crossing else near
+            counted = near & (side[:, None] != side) if column(rows, "crossing")[0].as_py() else near
             keys = keys[good]
             roots = keys.copy()
             while True:
@@ -216,7 +221,7 @@ def _verify(length: int, similarity: float):
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
-                    recall: float = RECALL) -> DataFrame:
+                    recall: float = RECALL, block_classes: int = BLOCK_CLASSES) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``similarity`` or more.
 
     Words stand between ASCII white space, A-Z in lower case; a text of fewer than
@@ -224,6 +229,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     ``class_id`` (the smallest doc_id that chains of links reach) and ``n_links`` (other rows
     linked to it directly, copies included). Texts without words link to nothing and are their
     own class. Rows without ``doc_id`` take part; a class of only such rows has no id.
+
+    Leaves and groups of more than ``block_classes`` different texts are split, so that no task
+    grows with them.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     depth = max(2, math.ceil(math.log(max(docs.count(), 1)) / math.log(64)))
@@ -233,21 +241,31 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("sketch", "paths")).alias("own")).select("key", "doc_id", "copies", "own.*"), "classes")
 
-    leaves = classes.select("key", F.explode(F.array_distinct("paths")).alias("path"))
-    met = leaves.groupBy("path").count().where("count > 1").select("path")
-    gathered = leaves.join(met, "path").join(classes.select("key", "sketch"), "key")
     distance = 1 - similarity
-    loose = (gathered.repartition("path").sortWithinPartitions("path", "key")
-             .mapInArrow(_link_leaders(1 - 2.5 * distance, 1 - distance), "key long, leader long"))
+
+    def linked(leaves: DataFrame, reach: float) -> DataFrame:
+        return (leaves.join(classes.select("key", "sketch"), "key").repartition("part").sortWithinPartitions("part", "key")
+                .mapInArrow(_link_leaders(1 - reach * distance, 1 - distance), "path long, key long, leader long"))
+
+    leaves = classes.select("key", F.explode(F.array_distinct("paths")).alias("path"))
+    met = leaves.groupBy("path").count().where("count > 1").select(
+        "path", F.ceil(F.col("count") / block_classes).alias("parts"))
+    links = stored(linked(leaves.join(met, "path").select(
+        "path", "key", F.xxhash64("path", F.pmod(F.xxhash64("key"), "parts")).alias("part"),
+        (F.col("parts") > 1).alias("split")), reach=2.5), "leaf-links")
+    # Two similar texts in different parts lie within three distances by way of their leaders.
+    leaders = links.where("key = leader").select("path", "key", F.col("path").alias("part"), F.lit(False).alias("split"))
+    loose = links.where("key != leader").union(linked(leaders, reach=3.5)).select("key", "leader")
     groups = components(loose).withColumnsRenamed({"node": "key", "root": "group"})
 
     # Groups are checked in tiles of bounded size; each pair of a large group's parts is a tile.
-    sizes = groups.groupBy("group").agg((F.count(F.lit(1)) / TILE_CLASSES + 1).cast("int").alias("parts"))
+    sizes = groups.groupBy("group").agg((F.count(F.lit(1)) / block_classes + 1).cast("int").alias("parts"))
     member = groups.join(sizes, "group").join(classes.drop("sketch", "paths"), "key").withColumn(
         "side", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     tiles = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn(
-        "tile", F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")))
-    checked = stored(tiles.select("doc_id", "key", "copies", "side", "tile").join(docs, "doc_id")
+        "tile", F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other"))).withColumn(
+        "crossing", F.col("side") != F.col("other"))
+    checked = stored(tiles.select("doc_id", "key", "copies", "side", "crossing", "tile").join(docs, "doc_id")
                      .repartition("tile").sortWithinPartitions("tile", "key")
                      .mapInArrow(_verify(shingle_words, similarity), "key long, near long, root long"), "checked")
     near = checked.groupBy("key").agg(F.sum("near").alias("near"))

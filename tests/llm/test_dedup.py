@@ -56,8 +56,9 @@ def test_near_duplicates_match_all_pairs(spark):
     roots = {i: i for i in links}
     for _ in rows:
         roots = {i: min([roots[i], *(roots[j] for j in links[i])]) for i in links}
-    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(frame(spark, rows)).collect()}
-    assert got == {i: (roots[i], len(links[i])) for i in links}
+    for block in (1024, 2):  # whole groups, then groups in many parts
+        got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(frame(spark, rows), block_classes=block).collect()}
+        assert got == {i: (roots[i], len(links[i])) for i in links}
     kept = keep_one_per_class(frame(spark, rows))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(roots.values()))
 
