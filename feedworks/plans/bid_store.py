@@ -14,8 +14,8 @@ CA, then MX), so the order of merges does not matter.
 * Merging a file replaces exactly that file's partition, so merging it again changes nothing.
 * The merge partitions present are the record of merged files; a resumed run skips them.
 * Late lines simply carry an older hour; the best-row rule lets them update that key.
-* Compaction every ``compact_every`` merges keeps reads proportional to the table, not to
-  the number of merges.
+* A compaction follows when the merges since the last one are as many as those before it, so
+  all compactions together write a small multiple of the table.
 """
 
 from __future__ import annotations
@@ -126,21 +126,23 @@ def merge_bid_files(spark: SparkSession, store: str, files: dict[str, str], mote
     """Merge, in file-name order, every bid file the store has not recorded yet.
 
     ``files`` maps each file name to the path of its text; each merge reads only that file.
-    Compacts every ``compact_every`` merges and after the last; returns the names merged in
-    this call.
+    Compacts after ``compact_every`` merges at first, then each time their number has doubled,
+    and after the last; returns the names merged in this call.
     """
     done = merged_files(spark, store)
     todo = [name for name in sorted(files) if name not in done]
+    compact_at = max(compact_every, 2 * len(done))
     # The two lookups are small and used by every merge: prepare them once for the whole run.
     names = motel_directory(motels).cache()
     eur = exchange_rates_eur(rates).cache()
     try:
-        for i, name in enumerate(todo, start=1):
+        for n_merged, name in enumerate(todo, start=len(done) + 1):
             lines = read_lines(spark, files[name]).select(F.col("value").alias("line"))
             candidates = best_bids_from_lookups(parsed_bids(lines), names, eur)
             _write_merge(spark, store, candidates.select(*COLUMNS), name)
-            if i % compact_every == 0 or i == len(todo):
+            if n_merged == compact_at or name == todo[-1]:
                 compact_store(spark, store)
+                compact_at = 2 * n_merged
     finally:
         names.unpersist()
         eur.unpersist()

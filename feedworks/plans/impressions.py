@@ -38,7 +38,7 @@ def _named_cities(cities: DataFrame) -> DataFrame:
     return cities.where(F.col("city").isNotNull()).select("city_id", "city")
 
 
-def _label_counts_by_id(impressions: DataFrame) -> DataFrame:
+def label_counts_by_id(impressions: DataFrame) -> DataFrame:
     """Impressions per (city_id, browser, os, device): the facts reduced before any join."""
     return (impression_user_agents(impressions)
             .groupBy("city_id", *DIMENSIONS).agg(F.count(F.lit(1)).alias("n")))
@@ -47,7 +47,12 @@ def _label_counts_by_id(impressions: DataFrame) -> DataFrame:
 def city_agent_counts(impressions: DataFrame, cities: DataFrame) -> DataFrame:
     """Impressions per city name for each browser, os and device label, in long form:
     ``(city, dimension, value, n)``. Ids without a city row or with a null name drop out."""
-    named = _label_counts_by_id(impressions).join(_named_cities(cities), "city_id", "inner")
+    return city_counts(label_counts_by_id(impressions), cities)
+
+
+def city_counts(by_id: DataFrame, cities: DataFrame) -> DataFrame:
+    """Counts per city name and label from those of :func:`label_counts_by_id`."""
+    named = by_id.join(_named_cities(cities), "city_id", "inner")
     long = named.select("city", "n", F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DIMENSIONS]))
         .alias("_d"))
@@ -66,7 +71,7 @@ def city_agent_counts_stored(spark: SparkSession, impressions: DataFrame, cities
     and the three tables are derived from it.
     """
     named = cut_lineage(
-        _label_counts_by_id(impressions).join(_named_cities(cities), "city_id", "inner"))
+        label_counts_by_id(impressions).join(_named_cities(cities), "city_id", "inner"))
     run = uuid.uuid4().hex[:8]
     stored = {}
     try:

@@ -31,22 +31,20 @@ def run_error_counts(spark: SparkSession, landing: str, state: str) -> DataFrame
     return latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
 
 
-def best_bid_maxima_stream(lines: DataFrame, motels: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per (motel_id, motel_name, hour): the highest converted US, MX and CA prices so far.
+def best_bid_maxima_stream(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per (motel_id, hour): the highest converted US, MX and CA prices so far.
 
-    The rate lookup and motel names are static joins on the stream; the state holds three
-    maxima per key, which only grow, so every update is final for what has arrived.
+    The state holds three maxima per key, which only grow, so every update is final for what
+    has arrived. Names are joined when the result is read, to one row per motel and hour.
     """
-    wide = converted_wide(parsed_bids(lines), rates)
-    named = wide.join(motel_directory(motels), "motel_id", "inner")
-    return named.groupBy("motel_id", "motel_name", "hour").agg(
+    return converted_wide(parsed_bids(lines), rates).groupBy("motel_id", "hour").agg(
         *[F.max(m).alias(m) for m in MARKETS])
 
 
-def best_bids_from_maxima(maxima: DataFrame) -> DataFrame:
-    """Best bids from per-market maxima (ties prefer US, then CA, then MX)."""
-    best = best_of_columns(maxima, ["motel_id", "motel_name", "hour"], MARKET_PREFERENCE,
-                           label="losa", value="price")
+def best_bids_from_maxima(maxima: DataFrame, motels: DataFrame) -> DataFrame:
+    """Best bids from per-market maxima (ties prefer US, then CA, then MX), with motel names."""
+    best = best_of_columns(maxima, ["motel_id", "hour"], MARKET_PREFERENCE,
+                           label="losa", value="price").join(motel_directory(motels), "motel_id")
     return best.select("motel_id", "motel_name", hour_text(F.col("hour")).alias("bid_date"),
                        "losa", "price")
 
@@ -54,8 +52,8 @@ def best_bids_from_maxima(maxima: DataFrame) -> DataFrame:
 def run_best_bids(spark: SparkSession, landing: str, state: str, motels: DataFrame,
                   rates: DataFrame) -> DataFrame:
     """Process the files that have landed; return the current best bids."""
-    stream = best_bid_maxima_stream(bid_line_stream(spark, landing), motels, rates)
-    keys = ["motel_id", "motel_name", "hour"]
+    stream = best_bid_maxima_stream(bid_line_stream(spark, landing), rates)
+    keys = ["motel_id", "hour"]
     run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
     maxima = latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
-    return best_bids_from_maxima(maxima)
+    return best_bids_from_maxima(maxima, motels)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.operators.topk import top_k
-from feedworks.plans.impressions import DIMENSIONS, impression_user_agents
+from feedworks.plans.impressions import DIMENSIONS, city_counts, label_counts_by_id
 from feedworks.streaming.sinks import latest_rows, run_until_done, write_changes
 
 
@@ -32,22 +32,12 @@ def run_top_visitor_ids(spark: SparkSession, landing: str, state: str, schema: S
     return top_k(counts, n, [F.col("n").desc(), F.col("visitor_id").asc()])
 
 
-def city_agent_counts_stream(impressions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Running impression counts per (city, dimension, value); cities is a static lookup."""
-    named = impression_user_agents(impressions).join(
-        cities.where(F.col("city").isNotNull()).select("city_id", "city"), "city_id", "inner")
-    long = named.select("city", F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DIMENSIONS]))
-        .alias("_d"))
-    return (long.groupBy("city", F.col("_d.dimension").alias("dimension"),
-                         F.col("_d.value").alias("value"))
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
 def run_city_agent_counts(spark: SparkSession, landing: str, state: str, schema: StructType,
                           cities: DataFrame) -> DataFrame:
-    """Process the files that have landed; return the current per-city label counts."""
-    stream = city_agent_counts_stream(impression_stream(spark, landing, schema), cities)
-    keys = ["city", "dimension", "value"]
+    """Process the files that have landed; return the current per-city label counts.
+
+    The stream counts per city id; names are joined to the counts when they are read."""
+    stream = label_counts_by_id(impression_stream(spark, landing, schema))
+    keys = ["city_id", *DIMENSIONS]
     run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    return latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
+    return city_counts(latest_rows(spark, f"{state}/table", keys, schema=stream.schema), cities)
