@@ -1,7 +1,7 @@
 """License notices found by an exact set-similarity join, in DataFrame expressions only.
 
-Every line is a block of text and every notice template a set of words. Words are ordered by how
-often lines hold them, rarest first. A block that holds enough of a template must share a word
+Every few neighbouring lines are a block of text, as notices are wrapped, and every notice template
+is a set of words. Words are ordered by how often blocks hold them, rarest first. A block that holds enough of a template must share a word
 with its rare prefix, be long enough, and have enough words left behind the shared one; what
 passes these filters is compared in full, so no block above the threshold is missed.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from feedworks.llm.common import stored, table
 
 CONTAINMENT = 0.9
+# A template's sentence, wrapped at 70 columns and begun anywhere in a line, ends within so many lines.
+BLOCK_LINES = 3
 
 # Phrases that name a license wherever their words stand together.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -56,8 +58,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """Licenses that each text names or quotes.
 
-    A text has a template's label if one of its lines holds at least ``containment`` of the
-    template's distinct words. Returns one row per input row: ``doc_id``, ``n_words``, ``n_base``
+    A text has a template's label if ``BLOCK_LINES`` neighbouring lines hold at least
+    ``containment`` of the template's distinct words. Returns one row per input row: ``doc_id``, ``n_words``, ``n_base``
     (places of ``phrases``), ``first_word`` and ``last_word`` (smallest and largest word number
     where a phrase starts, from 0), ``base_labels`` (array, from phrases), ``labels`` (array, from
     both) and ``score`` (largest containment found; 0.5 for a phrase alone). Null and empty texts
@@ -75,10 +77,13 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     label = F.create_map(*(F.lit(x) for phrase, name in phrases.items() for x in (phrase.replace(" ", ""), name)))
     names = F.transform("found", lambda m: F.get(F.map_values(F.map_filter(
         label, lambda k, _: k == F.lower(F.regexp_replace(m, f"[{_GAP}]+", "")))), F.lit(0)))
-    blocks = F.filter(F.transform(F.split("body", "\n"), lambda line: F.array_intersect(
-        F.split(F.lower(line), "[^a-z0-9]+"), _strings(vocabulary))), lambda own: F.size(own) >= min(needed, default=1))
+    own = F.transform(F.split("body", "\n"), lambda line: F.array_intersect(
+        F.split(F.lower(line), "[^a-z0-9]+"), _strings(vocabulary)))
+    blocks = F.filter(F.transform(F.sequence(F.lit(1), F.size("own")), lambda i: F.array_distinct(F.flatten(
+        F.slice("own", i, BLOCK_LINES)))), lambda words: F.size(words) >= min(needed, default=1))
     scanned = stored(
-        docs.select("doc_id", text.alias("body")).withColumn("found", F.regexp_extract_all("body", pattern, F.lit(0)))
+        docs.select("doc_id", text.alias("body")).withColumns(
+            {"found": F.regexp_extract_all("body", pattern, F.lit(0)), "own": own})
         .select("doc_id", total.alias("n_words"), F.size(found).cast("long").alias("n_base"),
                 F.when(F.size(found) > 0, _words(F.get(pieces, F.lit(0)))).alias("first_word"),
                 F.when(F.size(found) > 0, total - _words(F.element_at(pieces, -1)) - _words(F.element_at(found, -1))).alias("last_word"),

@@ -65,6 +65,17 @@ def test_license_phrases_and_notices(spark):
     assert got[4].labels == ["bsd"] and got[4].score == 1.0
 
 
+def test_wrapped_license_notices(spark):
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "mit": "Copyright 2020. Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software"
+               " and associated documentation\nfiles, to deal in it without restriction",
+    }
+    rows = [(i, f"Some code\n\n{text}\nand more", "") for i, text in enumerate(notices.values())]
+    got = {r.doc_id: r.labels for r in scan_licenses(frame(spark, rows)).collect()}
+    assert got == {i: [label] for i, label in enumerate(notices)}
+
+
 def test_quality_counts_and_boilerplate(spark):
     boiler = " ".join(["same"] + [f"b{i}" for i in range(30)])
     rows = [(i, f"{boiler}\n{' '.join(f'w{i}x{k}' for k in range(25 * (i % 2)))}", "h") for i in range(8)]
