@@ -82,6 +82,8 @@ def test_quality_counts_and_boilerplate(spark):
     rows += [(90, "# $ab\nab ab\nab ab", None), (91, None, None)]
     got = {r.doc_id: r for r in assess(frame(spark, rows), host_limit=5).collect()}
     assert [got[i].kept for i in range(8)] == [False, True] * 4 and got[0].n_left == 0
+    assert got[1].text == " ".join(f"w1x{k}" for k in range(25)) and got[1].n_left == 25
+    assert got[90].text == "# $ab\nab ab\nab ab" and got[91].text is None
     assert (got[90].n_words, got[90].word_chars, got[90].n_symbols, got[90].n_dup_lines) == (6, 12, 2, 1)
     assert got[91].base_failed and not got[91].kept
 
