@@ -19,10 +19,13 @@ from feedworks.llm.common import column, fields, map_texts, table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-HIDDEN = frozenset("script style title head template noscript iframe noembed noframes object audio video canvas svg math datalist".split())
+HIDDEN = frozenset("""script style title head template noscript iframe noembed noframes object audio video canvas datalist
+    desc metadata defs symbol annotation annotation-xml""".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tr ul
     caption option""".split())
+# Labels of a drawing stand on lines of their own too, but do not end a paragraph.
+LINES = BLOCKS | {"text"}
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 # A start tag of the key's kind closes these open elements, up to the nearest of the last set.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -40,9 +43,10 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 @dataclass
 class Table:
-    """Rows of cell texts, and where the table's lines go."""
+    """Rows of cell texts, and the caption and other text outside cells."""
 
     rows: list[list[str]] = field(default_factory=list)
+    loose: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -81,6 +85,12 @@ class Page:
         nested = name in ("ul", "ol") and any(e.name == "li" for e in self.open)
         return 2 if name in SPACED and not nested else 1
 
+    def _keep_loose(self) -> None:
+        """Move text that stands outside the cells to the table's own."""
+        if text := "".join(self.parts).strip():
+            self.tables[-1][1].loose.append(text)
+        self.parts = []
+
     def text(self, raw: str) -> None:
         top = self.open[-1] if self.open else None
         if top and top.hidden:
@@ -110,7 +120,9 @@ class Page:
                           outer.preformatted or name in ("pre", "textarea"))
         if not element.hidden:
             self._show_start(name, attributes)
-        if name not in VOID:
+        # Only drawings and formulas know tags that close themselves.
+        closed = attributes.endswith("/") and any(e.name in ("svg", "math") for e in self.open)
+        if name not in VOID and not closed:
             self.open.append(element)
 
     def _show_start(self, name: str, attributes: str) -> None:
@@ -121,11 +133,11 @@ class Page:
         elif name in ("td", "th"):
             self.tables or self.start("table", "")
             self.tables[-1][1].rows or self.tables[-1][1].rows.append([])
-            self.parts = []
+            self._keep_loose()
         elif name == "tr" and self.tables:
             self.tables[-1][1].rows.append([])
-            self.parts = []
-        elif name in BLOCKS:
+            self._keep_loose()
+        elif name in LINES:
             self._break(self._gap(name))
         if name == "table":
             self.tables.append((self.parts, Table()))
@@ -155,14 +167,15 @@ class Page:
                 self.parts = []
             elif element.name == "table" and self.tables:
                 self._close_table()
-            elif element.name in BLOCKS:
+            elif element.name in LINES:
                 self._break(self._gap(element.name))
 
     def _close_table(self) -> None:
-        loose, (self.parts, done) = "".join(self.parts).strip(), self.tables.pop()
+        self._keep_loose()
+        self.parts, done = self.tables.pop()
         widths = [max(len(row[i]) for row in done.rows if len(row) > i) for i in range(max(map(len, done.rows), default=0))]
         lines = [" | ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in done.rows if any(row)]
-        for line in [loose, *lines]:
+        for line in [*done.loose, *lines]:
             if line:
                 self.parts.extend([line, "\n"])
         self._break(2)
@@ -188,7 +201,7 @@ def visible_text(page: str | None) -> str:
             out.end(name)
             continue
         out.start(name, token[3])
-        if name in RAW:
+        if name in RAW and out.open and out.open[-1].name == name:
             close = re.compile(f"</{name}[\\s/>]", re.I).search(page, at)
             out.text(page[at:close.start() if close else len(page)])
             at = close.start() if close else len(page)
@@ -201,7 +214,8 @@ def extract_text(pages: DataFrame, source: str = "html", target: str = "text") -
 
     Scripts, styles, templates and elements hidden by attribute or inline style are left out;
     menus and footers, which a reader sees, stay. Blocks stand on lines of their own, list items
-    get a dash or number, and table cells are padded to columns. Null, empty and text-free pages
+    get a dash or number, and table cells are padded to columns, below the table's caption and any
+    text between its cells. Null, empty and text-free pages
     give an empty text; mark-up that breaks off is read as if closed at the end. A column named
     ``target`` is replaced.
     """

@@ -125,3 +125,10 @@ def test_page_text_keeps_layout():
             "</table><div hidden>no</div><div class='a hidden b'>yes<script>'<p>no</p>'</script>")
     assert visible_text(page) == "One\n\ntwo & three\n\n- a\n- b\n\nName      | N\nlong name | 5\n\nyes"
     assert [visible_text(x) for x in (None, "", "<", "a < b", "<td>x", "<a title=\"x>y</a>")][:5] == ["", "", "<", "a < b", "x"]
+
+
+def test_text_outside_cells_and_in_drawings_is_kept():
+    page = ("<table><caption>Prices</caption>new<tr>in euros<td>tea</td>each<td>2</table>"
+            "<p>Sum <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>"
+            "<svg><defs/><title/><desc>no</desc><text>Jan</text><text>Feb</text></svg>")
+    assert visible_text(page) == "Prices\nnew\nin euros\neach\ntea | 2\n\nSum x=2\nJan\nFeb"
