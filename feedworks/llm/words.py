@@ -84,12 +84,26 @@ def _block_words(data: np.ndarray, cuts: np.ndarray, table: np.ndarray, at: int)
     return hashes, starts + at, ends + at
 
 
+def _long_word(data: np.ndarray, at: int, end: int, table: np.ndarray):
+    """The word that starts at ``at`` and may be longer than a block, hashed a block at a time."""
+    total, scale, to = np.zeros(1, dtype=np.uint64), 1, at
+    while to < end:
+        values = table[data[to:min(to + _BLOCK, end)]]
+        gaps = np.flatnonzero(values == 0)
+        n = int(gaps[0]) if len(gaps) else len(values)
+        total += np.sum(values[:n] * _UP[:n], keepdims=True) * np.uint64(scale)
+        scale = scale * pow(_BASE, n, 1 << 64) % (1 << 64)
+        to += n
+        if len(gaps):
+            break
+    return mix(total), np.array([at]), np.array([to])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``.
 
     The bytes are handled a block at a time, each cut at a word's end, so the working memory of
-    a very long text stays a small multiple of its size. A word longer than a block is hashed
-    piece by piece.
+    a very long text stays a small multiple of its size.
     """
     parts, at, size = [], int(offsets[0]), int(offsets[-1])
     while at < size:
@@ -99,8 +113,12 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Word
             if offsets[i] > at:
                 to = int(offsets[i])
             else:
-                gaps = np.flatnonzero(table[data[to - 4096 if to - at > 4096 else at:to]] == 0)
-                to -= 0 if not len(gaps) else min(4096, to - at) - int(gaps[-1]) - 1
+                gaps = np.flatnonzero(table[data[at:to]] == 0)
+                if not len(gaps):
+                    parts.append(_long_word(data, at, int(offsets[i + 1]), table))
+                    at = int(parts[-1][2][0])
+                    continue
+                to = at + int(gaps[-1]) + 1
         lo, hi = np.searchsorted(offsets, [at, to])
         cuts = np.unique(offsets[lo:hi] - at)
         parts.append(_block_words(data[at:to], cuts, table, at))

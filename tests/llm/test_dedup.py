@@ -2,9 +2,12 @@
 
 import re
 
+import numpy as np
+
 from feedworks.llm.near_duplicates import keep_one_per_class, near_duplicates
 from feedworks.llm.repeated_lines import drop_repeated_lines
 from feedworks.llm.substrings import drop_repeated_windows
+from feedworks.llm.words import SPACED, hash_words
 
 from .documents import SCHEMA, corpus, frame, spaced
 
@@ -80,3 +83,21 @@ def test_empty_tables_and_clashing_columns(spark):
     assert [r.asDict() for r in drop_repeated_lines(clash).collect()] == [
         {"doc_id": 1, "text": "a b", "hash": 4, "dropped_lines": 5, "n_lines": 1, "n_dropped": 0}]
     assert keep_one_per_class(clash).columns == clash.columns
+
+
+def test_long_words_stay_whole_in_long_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    text = "ab " * ((1 << 20) // 3 - 1000) + "x" * 5000 + " " + passage + " between " + passage + " end"
+    for body in (text, "y" * (5 << 19) + " " + text, "z" * (1 << 20)):
+        data = np.frombuffer(body.encode(), dtype=np.uint8)
+        words = hash_words(data, np.array([0, len(data)]), SPACED)
+        assert [body[a:b] for a, b in zip(words.starts, words.ends)] == body.split()
+    long = hash_words(np.frombuffer(b"y" * (5 << 19) + b" " + b"y" * (5 << 19), dtype=np.uint8), np.array([0, (5 << 20) + 1]), SPACED)
+    assert long.hashes[0] == long.hashes[1]
+    seen, gone, words = set(), set(), text.split()
+    for i in range(len(words) - 19):
+        window = tuple(words[i:i + 20])
+        gone.update(range(i, i + 20) if window in seen else ())
+        seen.add(window)
+    assert drop_repeated_windows(frame(spark, [(1, text, "a")])).first().text == " ".join(
+        w for i, w in enumerate(words) if i not in gone)
