@@ -96,7 +96,7 @@ def _sketch(trees: int, depth: int, length: int, similarity: float):
                 keys[i], tokens[i] = _key(shingles), _min_hashes(shingles)
         filled = np.flatnonzero(np.diff(words.first) > 0)
         rows, paths = chosen_paths(tokens[filled], trees, depth, similarity)
-        return {"doc_id": column(batch, "doc_id"), "key": pa.array(keys, mask=np.diff(words.first) == 0),
+        return {"row": column(batch, "row"), "doc_id": column(batch, "doc_id"), "key": pa.array(keys, mask=np.diff(words.first) == 0),
                 "sketch": pa.array([t.tobytes() for t in (tokens >> np.uint64(7)).astype(np.uint8)], pa.binary()),
                 "paths": lists(paths.view(np.int64), filled[rows], n)}
 
@@ -220,26 +220,42 @@ def _verify(length: int, similarity: float):
     return check
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
-                    recall: float = RECALL, block_classes: int = BLOCK_CLASSES) -> DataFrame:
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a stored number per row, as ids may be missing or repeated."""
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
+def near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``similarity`` or more.
 
     Words stand between ASCII white space, A-Z in lower case; a text of fewer than
     ``shingle_words`` words is one shingle. Returns one row per input row: ``doc_id``,
     ``class_id`` (the smallest doc_id that chains of links reach) and ``n_links`` (other rows
     linked to it directly, copies included). Texts without words link to nothing and are their
-    own class. Rows without ``doc_id`` take part; a class of only such rows has no id.
+    own class. Rows without ``doc_id`` take part; a class of only such rows has no id. ``settings``
+    are those of ``classes_of_rows``.
+    """
+    docs = _numbered(docs.select(F.col("doc_id").cast("long"), "text"), "row")
+    return classes_of_rows(docs, **settings).select("doc_id", "class_id", "n_links")
+
+
+def classes_of_rows(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
+                    recall: float = RECALL, block_classes: int = BLOCK_CLASSES) -> DataFrame:
+    """Near-duplicate classes of stored rows ``row`` (a number of its own), ``doc_id`` and ``text``.
+
+    Returns ``row``, ``doc_id``, ``class_id``, ``class_row`` (the row with the class's smallest
+    doc_id, and of these the smallest number) and ``n_links``.
 
     Leaves and groups of more than ``block_classes`` different texts are split, so that no task
     grows with them.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
     depth = max(2, math.ceil(math.log(max(docs.count(), 1)) / math.log(64)))
-    schema = fields(docs, "doc_id", key="long", sketch="binary", paths="array<long>")
+    schema = fields(docs, "row", "doc_id", key="long", sketch="binary", paths="array<long>")
     measured = stored(map_texts(docs, schema, _sketch(trees_for(recall, depth), depth, shingle_words, similarity)), "sketches")
     classes = stored(measured.where("key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("sketch", "paths")).alias("own")).select("key", "doc_id", "copies", "own.*"), "classes")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("sketch", "paths")).alias("own")).select(
+        "key", "first", "copies", "own.*"), "classes")
 
     distance = 1 - similarity
 
@@ -265,25 +281,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle_wor
     tiles = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn(
         "tile", F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other"))).withColumn(
         "crossing", F.col("side") != F.col("other"))
-    checked = stored(tiles.select("doc_id", "key", "copies", "side", "crossing", "tile").join(docs, "doc_id")
+    checked = stored(tiles.select("first.row", "key", "copies", "side", "crossing", "tile").join(docs.select("row", "text"), "row")
                      .repartition("tile").sortWithinPartitions("tile", "key")
                      .mapInArrow(_verify(shingle_words, similarity), "key long, near long, root long"), "checked")
     near = checked.groupBy("key").agg(F.sum("near").alias("near"))
     roots = components(checked.select("key", "root")).withColumnsRenamed({"node": "key"})
-    joined = classes.select("key", "doc_id", "copies").join(near, "key", "left").join(roots, "key", "left").withColumn(
+    joined = classes.select("key", "first", "copies").join(near, "key", "left").join(roots, "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
-    named = joined.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    found = joined.join(named, "root").select("key", "class_id", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return measured.select("doc_id", "key").join(found, "key", "left").select(
-        "doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+    named = joined.groupBy("root").agg(F.min("first").alias("of_class"))
+    found = joined.join(named, "root").select("key", "of_class", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    alone = F.col("key").isNull()
+    return measured.select("row", "doc_id", "key").join(found, "key", "left").select(
+        "row", "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("of_class.doc_id")).alias("class_id"),
+        F.when(alone, F.col("row")).otherwise(F.col("of_class.row")).alias("class_row"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, the one with the smallest id."""
-    repeats = near_duplicates(docs, **settings).where("class_id != doc_id").select(
-        F.col("doc_id").alias(free_name(docs, "repeat_id"))).distinct()
-    return docs.join(repeats, docs["doc_id"] == repeats[repeats.columns[0]], "left_anti")
+    """``docs`` with exactly one row of each near-duplicate class, one with the smallest id."""
+    number = free_name(docs, "row")
+    docs = _numbered(docs, number)
+    rows = docs.select(F.col(number).alias("row"), F.col("doc_id").cast("long"), "text")
+    repeats = classes_of_rows(rows, **settings).where("row != class_row").select(F.col("row").alias(number))
+    return docs.join(repeats, number, "left_anti").drop(number)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

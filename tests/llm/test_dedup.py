@@ -85,6 +85,15 @@ def test_empty_tables_and_clashing_columns(spark):
     assert keep_one_per_class(clash).columns == clash.columns
 
 
+def test_one_row_per_class_whatever_the_ids(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "xyz")
+    near = second + " more"
+    rows = [(1, first, "a"), (1, first, "b"), (None, first, "c"), (None, third, "d"), (None, third + " more", "e"),
+            (2, second, "f"), (3, near, "g"), (3, "a text that only this row has", "h"), (None, None, "i")]
+    kept = sorted(r.text or "" for r in keep_one_per_class(frame(spark, rows)).collect())
+    assert len(kept) == 5 and {"", first, second, "a text that only this row has"} < set(kept)
+
+
 def test_long_words_stay_whole_in_long_texts(spark):
     passage = " ".join(f"p{i}" for i in range(30))
     text = "ab " * ((1 << 20) // 3 - 1000) + "x" * 5000 + " " + passage + " between " + passage + " end"
