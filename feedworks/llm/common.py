@@ -59,6 +59,25 @@ def map_texts(df: DataFrame, schema: T.StructType,
     return df.mapInArrow(run, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Join and cut batches sorted by ``key`` so that all rows of a key are in one batch."""
+    held, n, least = [], 0, rows
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n < least:
+            continue
+        joined = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        keys = column(joined, key).dictionary_encode("encode").indices.to_numpy()
+        cut = int(np.argmax(keys == keys[-1]))
+        if cut:
+            yield joined.slice(0, cut)
+        held, n = [joined.slice(cut)], n - cut
+        least = max(rows, 2 * n)
+    if n:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
