@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Plain decimal notation with optional sign, fraction and exponent, surrounded by optional
 # whitespace. Anything else (NaN, Infinity, '1.2.3', '-', 'n/a', '1.5d') is not a number.
 _DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def finite_double(text: Column) -> Column:
@@ -53,5 +53,6 @@ def decimal_text(value: Column, places: int = 3) -> Column:
 
 
 def floor_div(column: str, divisor: int) -> Column:
-    """Exact integer floor division of a whole-number column (also for negative values)."""
-    return F.expr(f"(`{column}` - pmod(`{column}`, {int(divisor)})) div {int(divisor)}")
+    """Exact integer floor division of a whole-number column, down to its smallest value."""
+    n, d = f"`{column}`", int(divisor)
+    return F.expr(f"CASE WHEN {n} >= 0 THEN {n} div {d} ELSE -(-({n} + 1) div {d}) - 1 END")

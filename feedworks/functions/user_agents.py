@@ -1,70 +1,49 @@
-"""Browser, operating system and device labels for user-agent strings.
+"""Browser, operating system and device labels for user-agent strings, for DataFrames and in SQL.
 
-The rules are ordered case-sensitive substring tests; the first match wins. They are plain
-column expressions, so classification stays inside generated code and needs no Python worker.
+The rules are ordered case-sensitive substring tests; the first match wins. They are written once,
+as SQL, so classification stays inside generated code and needs no Python worker either way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Browser rules, in match order (case-sensitive substrings): Edge/ EDGE; OPR/ or Opera OPERA;
-# 'MSIE <n>.' IE<n>; Trident/7.0 IE11; Firefox/ FIREFOX; Chrome/ CHROME;
-# Mobile and Safari/ MOBILE_SAFARI; Safari/ SAFARI; anything else UNKNOWN.
-MSIE_PATTERN = r"MSIE ([0-9]+)\."
-
-# Operating-system rules in match order: (substring, label).
-OS_RULES = [
-    ("Windows NT 5.1", "WINDOWS_XP"),
-    ("Windows NT 6.1", "WINDOWS_7"),
-    ("Windows NT 6.2", "WINDOWS_8"),
-    ("Windows NT 6.3", "WINDOWS_81"),
-    ("Windows NT 10", "WINDOWS_10"),
-    ("Android", "ANDROID"),
-    ("iPad", "IOS_TABLET"),
-    ("iPhone", "IOS"),
-    ("Mac OS X", "MAC_OS_X"),
-    ("Linux", "LINUX"),
-]
-
-# Device type by operating-system label; anything unlisted is UNKNOWN.
-DEVICE_BY_OS = {
-    "WINDOWS_XP": "COMPUTER", "WINDOWS_7": "COMPUTER", "WINDOWS_8": "COMPUTER",
-    "WINDOWS_81": "COMPUTER", "WINDOWS_10": "COMPUTER", "MAC_OS_X": "COMPUTER",
-    "LINUX": "COMPUTER", "ANDROID": "MOBILE", "IOS": "MOBILE", "IOS_TABLET": "TABLET",
-}
-
 UNKNOWN = "UNKNOWN"
+DIMENSIONS = ["browser", "os", "device"]
+
+BROWSER_SQL = """CASE
+    WHEN contains(agent, 'Edge/') THEN 'EDGE'
+    WHEN contains(agent, 'OPR/') OR contains(agent, 'Opera') THEN 'OPERA'
+    WHEN regexp_like(agent, 'MSIE [0-9]+[.]') THEN concat('IE', regexp_extract(agent, 'MSIE ([0-9]+)[.]', 1))
+    WHEN contains(agent, 'Trident/7.0') THEN 'IE11'
+    WHEN contains(agent, 'Firefox/') THEN 'FIREFOX'
+    WHEN contains(agent, 'Chrome/') THEN 'CHROME'
+    WHEN contains(agent, 'Mobile') AND contains(agent, 'Safari/') THEN 'MOBILE_SAFARI'
+    WHEN contains(agent, 'Safari/') THEN 'SAFARI'
+    ELSE 'UNKNOWN' END"""
+
+# Operating-system rules in match order: (substring, label, device type).
+SYSTEMS = [
+    ("Windows NT 5.1", "WINDOWS_XP", "COMPUTER"),
+    ("Windows NT 6.1", "WINDOWS_7", "COMPUTER"),
+    ("Windows NT 6.2", "WINDOWS_8", "COMPUTER"),
+    ("Windows NT 6.3", "WINDOWS_81", "COMPUTER"),
+    ("Windows NT 10", "WINDOWS_10", "COMPUTER"),
+    ("Android", "ANDROID", "MOBILE"),
+    ("iPad", "IOS_TABLET", "TABLET"),
+    ("iPhone", "IOS", "MOBILE"),
+    ("Mac OS X", "MAC_OS_X", "COMPUTER"),
+    ("Linux", "LINUX", "COMPUTER"),
+]
 
 
-def browser(agent: Column) -> Column:
-    """Browser label of a user agent."""
-    msie = F.regexp_extract(agent, MSIE_PATTERN, 1)
-    return (F.when(agent.contains("Edge/"), F.lit("EDGE"))
-            .when(agent.contains("OPR/") | agent.contains("Opera"), F.lit("OPERA"))
-            .when(msie != F.lit(""), F.concat(F.lit("IE"), msie))
-            .when(agent.contains("Trident/7.0"), F.lit("IE11"))
-            .when(agent.contains("Firefox/"), F.lit("FIREFOX"))
-            .when(agent.contains("Chrome/"), F.lit("CHROME"))
-            .when(agent.contains("Mobile") & agent.contains("Safari/"), F.lit("MOBILE_SAFARI"))
-            .when(agent.contains("Safari/"), F.lit("SAFARI"))
-            .otherwise(F.lit(UNKNOWN)))
-
-
-def operating_system(agent: Column) -> Column:
-    """Operating-system label of a user agent."""
-    expr = None
-    for part, label in OS_RULES:
-        cond = agent.contains(part)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(UNKNOWN))
+def _first_match(label: int) -> str:
+    rules = " ".join(f"WHEN contains(agent, '{rule[0]}') THEN '{rule[label]}'" for rule in SYSTEMS)
+    return f"CASE {rules} ELSE '{UNKNOWN}' END"
 
 
-def device(os_label: Column) -> Column:
-    """Device type implied by an operating-system label."""
-    mapping = F.create_map(*[F.lit(x) for kv in DEVICE_BY_OS.items() for x in kv])
-    return F.coalesce(mapping[os_label], F.lit(UNKNOWN))
+LABELS_SQL = dict(zip(DIMENSIONS, (BROWSER_SQL, _first_match(1), _first_match(2))))
 
 
 def has_agent(agent: Column) -> Column:
@@ -74,11 +53,21 @@ def has_agent(agent: Column) -> Column:
 
 def with_user_agent(df: DataFrame, column: str = "user_agent") -> DataFrame:
     """Keep rows with a classifiable agent and add ``browser``, ``os`` and ``device``."""
-    agent = F.col(column)
-    return (df.where(has_agent(agent))
-              .withColumn("browser", browser(agent))
-              .withColumn("os", operating_system(agent))
-              .withColumn("device", device(F.col("os"))))
+    labels = {name: F.expr(sql.replace("(agent,", f"(`{column}`,")) for name, sql in LABELS_SQL.items()}
+    return df.where(has_agent(F.col(column))).withColumns(labels)
+
+
+def register_user_agent_function(spark: SparkSession, name: str = "user_agent_labels") -> None:
+    """Offer the labels to SQL as a table function for any table's text column::
+
+        SELECT v.id, l.device FROM visits v, LATERAL user_agent_labels(v.agent) l
+
+    It gives one row with ``browser``, ``os`` and ``device``, or none where there is no agent.
+    """
+    labels = ", ".join(f"{sql} AS {label}" for label, sql in LABELS_SQL.items())
+    columns = ", ".join(f"{label} STRING" for label in LABELS_SQL)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(agent STRING) RETURNS TABLE ({columns})
+                  RETURN SELECT {labels} WHERE agent IS NOT NULL AND agent NOT IN ('', ' ')""")
 
 
 def register_user_agent_view(df: DataFrame, name: str, column: str = "user_agent") -> None:

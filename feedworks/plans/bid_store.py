@@ -1,149 +1,49 @@
-"""A stored best-bid table kept current by merging daily bid files one at a time.
+"""A stored best-bid table, partitioned by day, into which daily bid files are merged.
 
-Layout below the store folder:
-
-* ``merges/file=<bid file name>/`` -- for each merged file, its best row per (motel_id,
-  bid_date, motel_name) plus one marker row;
-* ``snapshots/version=<n>/`` -- compactions: the table as of some merges, plus one marker row
-  per file it covers.
-
-The table is the best row per key over the newest snapshot and the merges it does not cover:
-a candidate wins only with a higher price, or an equal price in a preferred market (US, then
-CA, then MX), so the order of merges does not matter.
-
-* Merging a file replaces exactly that file's partition, so merging it again changes nothing.
-* The merge partitions present are the record of merged files; a resumed run skips them.
-* Late lines simply carry an older hour; the best-row rule lets them update that key.
-* A compaction follows when the merges since the last one are as many as those before it, so
-  all compactions together write a small multiple of the table.
+A candidate wins only with a higher price, or an equal price in a preferred market (US, then CA,
+then MX). So neither the order of the files nor merging one again makes a difference, and late
+lines simply update an older day. The stream's checkpoint records the files that were merged.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.operators.best import best_of_rows
-from feedworks.plans.bids import (MARKET_PREFERENCE, best_bids, best_bids_from_lookups,
-                                  exchange_rates_eur, motel_directory, parsed_bids)
+from feedworks.plans.bids import (MARKET_PREFERENCE, best_bids_from_lookups, exchange_rates_eur, motel_directory,
+                                  parsed_bids)
 from feedworks.session import cut_lineage
-from feedworks.sources.stored import replace_partitions
-from feedworks.sources.tables import read_lines
+from feedworks.sources.stored import merge_partitions, read_stored
 
 KEYS = ["motel_id", "bid_date", "motel_name"]
-COLUMNS = ["motel_id", "motel_name", "bid_date", "losa", "price"]
-STORED_SCHEMA = ("motel_id string, motel_name string, bid_date string, losa string, "
-                 "price double, file string")
-
-
-COMPACT_EVERY = 50
-
-
-def _merges(store: str) -> str:
-    return f"{store.rstrip('/')}/merges"
-
-
-def _snapshots(store: str) -> str:
-    return f"{store.rstrip('/')}/snapshots"
-
-
-def _complete(store: str) -> str:
-    """Holds a mark per snapshot whose data is written in full; others are ignored."""
-    return f"{store.rstrip('/')}/complete"
-
+SCHEMA = "motel_id string, motel_name string, bid_date string, losa string, price double"
 
-def _version(spark: SparkSession, store: str) -> int:
-    """The newest complete snapshot, 0 if there is none."""
-    marks = _read(spark, _complete(store))
-    return 0 if marks is None else marks.agg(F.max("version")).collect()[0][0]
 
+def merge_bid_lines(lines: DataFrame, store: str, names: DataFrame, eur: DataFrame) -> None:
+    """Merge the best bids of raw ``lines`` into the table, replacing the days they belong to.
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    ``names`` and ``eur`` are the lookups of :func:`feedworks.plans.bids.best_bids_from_lookups`."""
+    rows = best_bids_from_lookups(parsed_bids(lines), names, eur).withColumn(
+        "day", F.to_date(F.substring("bid_date", 1, 10)))
+    merge_partitions(cut_lineage(rows), store, ["day"], lambda both: best_of_rows(
+        both, [*KEYS, "day"], "losa", "price", MARKET_PREFERENCE))
 
 
-def merge_bid_file(spark: SparkSession, store: str, file_lines: DataFrame, file_name: str,
-                   motels: DataFrame, rates: DataFrame) -> None:
-    """Merge the lines of one bid file into the store (raw motel lines and rate rows)."""
-    candidates = best_bids(parsed_bids(file_lines), motels, rates).select(*COLUMNS)
-    _write_merge(spark, store, candidates, file_name)
-
-
-def _write_merge(spark: SparkSession, store: str, candidates: DataFrame, file_name: str) -> None:
-    marker = spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in COLUMNS[:4]],
-                                   F.lit(None).cast("double").alias("price"))
-    rows = candidates.unionByName(marker).withColumn("file", F.lit(file_name))
-    replace_partitions(rows, _merges(store), ["file"])
-
-
-def merged_files(spark: SparkSession, store: str) -> set[str]:
-    """Names of the files already merged into the store."""
-    merges = _read(spark, _merges(store))
-    if merges is None:
-        return set()
-    return {r.file for r in merges.select("file").distinct().collect()}
-
-
-def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Candidate rows: the newest complete snapshot and the merges it does not cover."""
-    merges, version = _read(spark, _merges(store)), _version(spark, store)
-    if merges is None:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    if not version:
-        return merges.select(*COLUMNS, "file")
-    snap = spark.read.parquet(_snapshots(store)).where(F.col("version") == version).select(*COLUMNS, "file")
-    covered = snap.where(F.col("motel_id").isNull()).select("file")
-    newer = merges.join(covered, "file", "left_anti").select(*COLUMNS, "file")
-    return snap.unionByName(newer)
+def merge_landed_files(spark: SparkSession, landing: str, store: str, checkpoint: str, motels: DataFrame,
+                       rates: DataFrame, files_at_once: int = 100) -> None:
+    """Merge the completed bid files in ``landing`` that no earlier call with this ``checkpoint`` did,
+    ``files_at_once`` at a time. After a stop, the files of the unfinished merge come again."""
+    names, eur = cut_lineage(motel_directory(motels)), cut_lineage(exchange_rates_eur(rates))
+    lines = (spark.readStream.option("maxFilesPerTrigger", files_at_once).option("lineSep", "\n").text(landing)
+             .withColumnRenamed("value", "line"))
+    query = (lines.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .foreachBatch(lambda batch, _: merge_bid_lines(batch, store, names, eur)).start())
+    query.awaitTermination()
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored table: one row per (motel_id, bid_date, motel_name)."""
-    rows = _stored_rows(spark, store).where(F.col("motel_id").isNotNull())
-    best = best_of_rows(rows, KEYS, "losa", "price", MARKET_PREFERENCE)
-    return best.select(*COLUMNS)
-
-
-def compact_store(spark: SparkSession, store: str) -> None:
-    """Write a new snapshot, the current table plus a marker row per merged file, then mark it
-    complete. One that a stop cut short is overwritten by the next."""
-    version = _version(spark, store) + 1
-    table = current_table(spark, store).withColumn("file", F.lit(None).cast("string"))
-    markers = (spark.read.parquet(_merges(store)).select("file").distinct()
-               .select(*[F.lit(None).cast("string").alias(c) for c in COLUMNS[:4]],
-                       F.lit(None).cast("double").alias("price"), "file"))
-    snapshot = cut_lineage(table.unionByName(markers))
-    snapshot.write.mode("overwrite").parquet(f"{_snapshots(store)}/version={version}")
-    spark.range(1).write.mode("overwrite").parquet(f"{_complete(store)}/version={version}")
-
-
-def merge_bid_files(spark: SparkSession, store: str, files: dict[str, str], motels: DataFrame,
-                    rates: DataFrame, compact_every: int = COMPACT_EVERY) -> list[str]:
-    """Merge, in file-name order, every bid file the store has not recorded yet.
-
-    ``files`` maps each file name to the path of its text; each merge reads only that file.
-    Compacts after ``compact_every`` merges at first, then each time their number has doubled,
-    and after the last; returns the names merged in this call.
-    """
-    done = merged_files(spark, store)
-    todo = [name for name in sorted(files) if name not in done]
-    compact_at = max(compact_every, 2 * len(done))
-    # The two lookups are small and used by every merge: prepare them once for the whole run.
-    names = motel_directory(motels).cache()
-    eur = exchange_rates_eur(rates).cache()
-    try:
-        for n_merged, name in enumerate(todo, start=len(done) + 1):
-            lines = read_lines(spark, files[name]).select(F.col("value").alias("line"))
-            candidates = best_bids_from_lookups(parsed_bids(lines), names, eur)
-            _write_merge(spark, store, candidates.select(*COLUMNS), name)
-            if n_merged == compact_at or name == todo[-1]:
-                compact_store(spark, store)
-                compact_at = 2 * n_merged
-    finally:
-        names.unpersist()
-        eur.unpersist()
-    return todo
+    stored = read_stored(spark, store)
+    return spark.createDataFrame([], SCHEMA) if stored is None else stored.select(
+        "motel_id", "motel_name", "bid_date", "losa", "price")

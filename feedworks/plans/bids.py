@@ -273,16 +273,17 @@ def rate_coverage(parsed: DataFrame, rates: DataFrame) -> DataFrame:
 def market_price_stats(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     """Monthly EUR price statistics per market.
 
-    Prices carry three decimals, so the mean is taken over whole thousandths (an exact 64-bit
-    sum) and divided once: the result does not depend on how rows are partitioned or summed.
+    Prices carry three decimals, so they are summed as decimals and divided once: the result does
+    not depend on how rows are partitioned or summed. Prices beyond 25 digits are summed as doubles.
     """
-    d = bids_in_eur_detail(parsed, rates)
-    thousandths = F.round(F.col("price") * 1000).cast("long")
+    d = bids_in_eur_detail(parsed, rates).withColumn("exact", F.col("price").try_cast("decimal(28,3)"))
     stats = (d.groupBy("losa", month_text(F.col("hour")).alias("month"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(thousandths).alias("_milli"),
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("exact").alias("exact"),
+                  F.sum(F.when(F.col("exact").isNull(), F.col("price"))).alias("huge"),
                   F.min("price").alias("min_price"), F.max("price").alias("max_price")))
     return stats.select("losa", "month", "n",
-                        (F.col("_milli") / F.col("n") / 1000.0).alias("avg_price"),
+                        ((F.coalesce(F.col("exact").cast("double"), F.lit(0.0)) + F.coalesce("huge", F.lit(0.0)))
+                         / F.col("n")).alias("avg_price"),
                         "min_price", "max_price")
 
 

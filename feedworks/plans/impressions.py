@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.dates import compact_day_text
 from feedworks.functions.numbers import plain_long
-from feedworks.functions.user_agents import UNKNOWN, has_agent, with_user_agent
-from feedworks.functions.user_agents import browser as browser_of
-from feedworks.functions.user_agents import device as device_of
-from feedworks.functions.user_agents import operating_system as os_of
+from feedworks.functions.user_agents import (DIMENSIONS, UNKNOWN, has_agent, register_user_agent_function,
+                                             with_user_agent)
 from feedworks.operators.best import rank_winners
 from feedworks.operators.frequent import approx_heavy_hitters
 from feedworks.operators.topk import ranked_line, top_frequent, top_k
@@ -25,8 +23,6 @@ from feedworks.session import cut_lineage, run_folder
 from feedworks.sources.stored import drop_table, materialize
 from feedworks.sources.tables import read_table
 
-DIMENSIONS = ["browser", "os", "device"]
-
 
 def impression_user_agents(impressions: DataFrame) -> DataFrame:
     """Every impression with a classifiable agent: city_id and its three labels."""
@@ -113,9 +109,25 @@ def user_agent_catalog(impressions: DataFrame) -> DataFrame:
     aggregation, once per distinct agent)."""
     agents = (impressions.where(has_agent(F.col("user_agent")))
               .groupBy("user_agent").agg(F.count(F.lit(1)).alias("n")))
-    agent = F.col("user_agent")
-    return agents.select("user_agent", browser_of(agent).alias("browser"),
-                         os_of(agent).alias("os"), device_of(os_of(agent)).alias("device"), "n")
+    return with_user_agent(agents).select("user_agent", *DIMENSIONS, "n")
+
+
+def visitor_device_mix(impressions: DataFrame) -> DataFrame:
+    """Visitors per combination of device types, with their impressions and clicks.
+
+    ``devices`` joins the types of a visitor's rows, such as 'COMPUTER+MOBILE'. Copies of a row
+    (equal ``bid_id``) count once; unknown visitors and rows without an agent are left out.
+    """
+    spark = impressions.sparkSession
+    register_user_agent_function(spark)
+    rows = spark.sql("""SELECT i.bid_id, i.visitor_id, i.log_type, l.device
+                        FROM {impressions} i, LATERAL user_agent_labels(i.user_agent) l
+                        WHERE i.visitor_id <> 'null'""", impressions=impressions)
+    visitors = rows.dropDuplicates(["bid_id"]).groupBy("visitor_id").agg(
+        F.collect_set("device").alias("devices"), F.count(F.when(F.col("log_type") == 1, 1)).alias("impressions"),
+        F.count(F.when(F.col("log_type") == 2, 1)).alias("clicks"))
+    return visitors.groupBy(F.array_join(F.sort_array("devices"), "+").alias("devices")).agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
 
 
 def unknown_user_agents(impressions: DataFrame, k: int = 20) -> DataFrame:
@@ -257,6 +269,10 @@ def user_agent_catalog_job(spark: SparkSession, tables: str) -> DataFrame:
     return user_agent_catalog(_i(spark, tables))
 
 
+def visitor_device_mix_job(spark: SparkSession, tables: str) -> DataFrame:
+    return visitor_device_mix(_i(spark, tables))
+
+
 def unknown_user_agents_job(spark: SparkSession, tables: str) -> DataFrame:
     return unknown_user_agents(_i(spark, tables))
 

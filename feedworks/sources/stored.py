@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.session import run_folder
+from feedworks.session import cut_lineage, run_folder
 
 
 def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -32,6 +33,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
+                     combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Put ``rows`` together with what the table at ``path`` holds in their partitions, and replace
+    these partitions by what ``combine`` makes of both. Other partitions are not read."""
+    stored = read_stored(rows.sparkSession, path)
+    if stored is not None:
+        touched = rows.select(*partition_by).distinct()
+        rows = stored.join(touched, list(partition_by), "left_semi").unionByName(rows)
+    # Saved before the partitions that it comes from are replaced.
+    replace_partitions(cut_lineage(combine(rows)), path, partition_by)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to the Parquet table at ``path``."""
     writer = _gathered(df, partition_by).write.mode("append")

@@ -9,7 +9,7 @@ from feedworks.functions.dates import hour_text
 from feedworks.operators.best import best_of_columns
 from feedworks.plans.bids import (MARKET_PREFERENCE, MARKETS, bid_error_counts,
                                   converted_wide, motel_directory, parsed_bids)
-from feedworks.streaming.sinks import latest_rows, run_until_done, write_changes
+from feedworks.streaming.sinks import current_rows, keep_current, run_until_done
 
 
 def bid_line_stream(spark: SparkSession, landing: str, max_files: int = 50) -> DataFrame:
@@ -27,8 +27,8 @@ def run_error_counts(spark: SparkSession, landing: str, state: str) -> DataFrame
     """Process the files that have landed; return the current error counts."""
     keys = ["bid_date", "error"]
     stream = error_counts_stream(bid_line_stream(spark, landing))
-    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    return latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
+    run_until_done(keep_current(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    return current_rows(spark, f"{state}/table", stream.schema)
 
 
 def best_bid_maxima_stream(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -54,6 +54,7 @@ def run_best_bids(spark: SparkSession, landing: str, state: str, motels: DataFra
     """Process the files that have landed; return the current best bids."""
     stream = best_bid_maxima_stream(bid_line_stream(spark, landing), rates)
     keys = ["motel_id", "hour"]
-    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    maxima = latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
+    day = F.datediff("hour", F.lit("1970-01-01").cast("date"))
+    run_until_done(keep_current(stream, f"{state}/table", f"{state}/checkpoint", keys, part=day))
+    maxima = current_rows(spark, f"{state}/table", stream.schema)
     return best_bids_from_maxima(maxima, motels)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from feedworks.operators.topk import top_k
 from feedworks.plans.impressions import DIMENSIONS, city_counts, label_counts_by_id
-from feedworks.streaming.sinks import latest_rows, run_until_done, write_changes
+from feedworks.streaming.sinks import current_rows, keep_current, run_until_done
 
 
 def impression_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -27,8 +27,8 @@ def run_top_visitor_ids(spark: SparkSession, landing: str, state: str, schema: S
     """Process the files that have landed; return the current top ``n`` visitor ids."""
     stream = visitor_counts_stream(impression_stream(spark, landing, schema))
     keys = ["visitor_id"]
-    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    counts = latest_rows(spark, f"{state}/table", keys, schema=stream.schema)
+    run_until_done(keep_current(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    counts = current_rows(spark, f"{state}/table", stream.schema)
     return top_k(counts, n, [F.col("n").desc(), F.col("visitor_id").asc()])
 
 
@@ -39,5 +39,5 @@ def run_city_agent_counts(spark: SparkSession, landing: str, state: str, schema:
     The stream counts per city id; names are joined to the counts when they are read."""
     stream = label_counts_by_id(impression_stream(spark, landing, schema))
     keys = ["city_id", *DIMENSIONS]
-    run_until_done(write_changes(stream, f"{state}/table", f"{state}/checkpoint", keys))
-    return city_counts(latest_rows(spark, f"{state}/table", keys, schema=stream.schema), cities)
+    run_until_done(keep_current(stream, f"{state}/table", f"{state}/checkpoint", keys))
+    return city_counts(current_rows(spark, f"{state}/table", stream.schema), cities)

@@ -1,14 +1,11 @@
 """Running totals over a keyed message stream, kept across restarts.
 
 State lives in Spark's checkpointed state store, one entry per (topic, block) where a block
-holds the keys ``[b*every, (b+1)*every)``: a bitmap of the keys already counted, the block's
-sum and the value at the reported key ``b*every``. A redelivered key finds its bit set and is
-ignored (a redelivery repeats the value of the first delivery, and rows are applied in
-(shard, position) order), so the state grows with keys / every, not with keys.
-
-Each micro-batch then turns the updated block sums into per-topic prefix totals at the
-reported keys (see :func:`feedworks.operators.running.totals_from_blocks`), written under the
-batch id so that a re-run batch replaces its own output.
+holds the keys ``[b*every, (b+1)*every)``. It keeps, for each key, the shard, position and value of
+the delivery that counts: the one with the smallest (shard, position), however late it arrives.
+
+Each micro-batch stores the new sums of its blocks in a table. Totals are prefix sums over that
+table, which has one row per ``every`` keys.
 """
 
 from __future__ import annotations
@@ -24,42 +21,41 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from feedworks.functions.numbers import floor_div
-from feedworks.operators.running import as_long, exact_sum, totals_from_blocks
+from feedworks.operators.running import as_long, totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
 from feedworks.session import cut_lineage
-from feedworks.sources.stored import replace_partitions
-from feedworks.streaming import sinks
-from feedworks.streaming.sinks import compact, latest_rows, run_until_done
+from feedworks.streaming.sinks import current_rows, merge_batch, run_until_done
 
 BLOCK_SCHEMA = "topic string, block long, total decimal(38,0), v0 long, k0 long"
-STATE_SCHEMA = "seen binary, total string, v0 long, has_v0 boolean"
+STATE_SCHEMA = "counted binary"
+DELIVERY = np.dtype([("held", "?"), ("shard", "<i4"), ("position", "<i8"), ("value", "<i8")])
 
 
 def _fold_block(every: int):
-    """The per-(topic, block) state function: add unseen keys to the block's sum."""
+    """The per-(topic, block) state function: keep each key's first delivery and sum their values."""
 
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
         topic, block = key
-        if state.exists:
-            seen_bytes, total, v0, has_v0 = state.get
-            seen, total = bytearray(seen_bytes), int(total)
-        else:
-            seen, total, v0, has_v0 = bytearray((every + 7) // 8), 0, None, False
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["shard", "position"]).drop_duplicates("key")
-        offsets = rows["key"].to_numpy() - block * every
-        counted = np.unpackbits(np.frombuffer(seen, dtype=np.uint8), bitorder="little")
-        new = counted[offsets] == 0
-        if not new.any():
-            return  # only redeliveries: the first delivery counted already
-        counted[offsets[new]] = 1
-        values = rows["value"].to_numpy()[new]
-        total += sum(values.tolist())
-        if (offsets[new] == 0).any():
-            v0, has_v0 = int(values[offsets[new] == 0][0]), True
-        state.update((np.packbits(counted, bitorder="little").tobytes(), str(total), v0, has_v0))
-        yield pd.DataFrame({"topic": [topic], "block": [block], "total": [Decimal(total)],
-                            "v0": [v0 if has_v0 else None],
-                            "k0": [block * every if has_v0 else None]})
+        counted = np.frombuffer(state.get[0], DELIVERY).copy() if state.exists else np.zeros(every, DELIVERY)
+        changed = False
+        for rows in chunks:
+            rows = rows.sort_values(["shard", "position"]).drop_duplicates("key")
+            place = rows["key"].to_numpy() % every
+            old, new = counted[place], np.zeros(len(rows), DELIVERY)
+            new["held"] = True
+            for column in ("shard", "position", "value"):
+                new[column] = rows[column].to_numpy()
+            first = ~old["held"] | (new["shard"] < old["shard"]) | (
+                (new["shard"] == old["shard"]) & (new["position"] < old["position"]))
+            counted[place[first]] = new[first]
+            changed |= bool(first.any())
+        if not changed:
+            return
+        state.update((counted.tobytes(),))
+        reported = bool(counted["held"][0])
+        yield pd.DataFrame({"topic": [topic], "block": [block], "total": [Decimal(sum(counted["value"].tolist()))],
+                            "v0": [int(counted["value"][0]) if reported else None],
+                            "k0": [int(block) * every if reported else None]})
 
     return fold
 
@@ -106,39 +102,23 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
                       every: int = REPORT_EVERY) -> DataFrame:
     """Process the landed message files; return the current ``(topic, key, total)`` rows.
 
-    Undecodable messages are copied to ``state/quarantine`` by a second, exactly-once query;
-    report lines 'num - <key>; sum - <total>' are written to ``state/report`` per batch.
+    Undecodable messages are copied to ``state/quarantine`` by a second, exactly-once query. Each
+    batch writes the totals that it may have changed to ``state/report/batch=<id>``, as lines
+    'num - <key>; sum - <total>'.
     """
-    blocks_table, totals_table = f"{state}/blocks", f"{state}/totals"
-    block_keys, total_keys = ["topic", "block"], ["topic", "key"]
+    blocks, keys = f"{state}/blocks", ["topic", "block"]
+
+    def totals() -> DataFrame:
+        rows = current_rows(spark, blocks, StructType.fromDDL(BLOCK_SCHEMA))
+        return totals_from_blocks(rows, "topic", "block", "total", "v0", "k0", "key")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return  # nothing decodable arrived in this batch
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)),
-                           f"{blocks_table}/changes", ["batch"])
-        blocks = latest_rows(spark, blocks_table, block_keys, upto=batch_id)
-        touched = batch.groupBy("topic").agg(F.min("block").alias("_from"))
-        marked = blocks.join(touched, "topic", "inner")
-        # Blocks before the earliest touched one only contribute their sum; the prefix is
-        # recomputed over the touched tail, which is small when keys arrive roughly in order.
-        offsets = (marked.where(F.col("block") < F.col("_from")).groupBy("topic")
-                   .agg(exact_sum("total").alias("_offset")))
-        tail = marked.where(F.col("block") >= F.col("_from")).drop("_from")
-        totals = (totals_from_blocks(tail, "topic", "block", "total", "v0", "k0", "key")
-                  .join(offsets, "topic", "left")
-                  .select("topic", "key",
-                          as_long((F.col("total") + F.coalesce("_offset", F.lit(0))).cast("decimal(38,0)"))
-                          .alias("total")))
-        totals = cut_lineage(totals)
-        replace_partitions(totals.withColumn("batch", F.lit(batch_id)),
-                           f"{totals_table}/changes", ["batch"])
-        (totals.select(F.lit(batch_id).alias("batch"),
-                       F.format_string("num - %d; sum - %d", "key", "total").alias("line"))
-         .write.mode("overwrite").parquet(f"{state}/report/batch={batch_id}"))
-        if batch_id > 0 and batch_id % sinks.COMPACT_EVERY == 0:
-            compact(spark, blocks_table, block_keys, batch_id)
-            compact(spark, totals_table, total_keys, batch_id)
+        batch = cut_lineage(batch)
+        merge_batch(batch, batch_id, blocks, keys)
+        touched = batch.groupBy("topic").agg(F.min("block").alias("from"))
+        lines = totals().join(touched, "topic").where(floor_div("key", every) >= F.col("from")).select(
+            F.concat(F.lit("num - "), "key", F.lit("; sum - "), "total").alias("line"))
+        lines.write.mode("overwrite").parquet(f"{state}/report/batch={batch_id}")
 
     stream = message_stream(spark, landing, schema)
     sums = (block_sums_stream(stream, every).writeStream.outputMode("update")
@@ -150,5 +130,4 @@ def run_running_total(spark: SparkSession, landing: str, state: str, schema: Str
              .trigger(availableNow=True).start())
     run_until_done(sums)
     run_until_done(aside)
-    return latest_rows(spark, totals_table, total_keys,
-                       schema=StructType.fromDDL("topic string, key bigint, total bigint"))
+    return totals().select("topic", "key", as_long(F.col("total")).alias("total"))

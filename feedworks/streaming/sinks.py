@@ -1,112 +1,52 @@
-"""Sinks for streaming aggregates: a per-batch changes log with periodic snapshots.
-
-Layout below a table folder::
-
-    changes/batch=<id>/     rows changed by micro-batch <id> (written by the stream)
-    snapshots/upto=<id>/    the latest row of every key as of batch <id> (compaction)
-    complete/upto=<id>/     written after snapshot <id>: readers use no snapshot without it
-
-Readers take the newest snapshot and only the change batches after it (partition pruning),
-so reading costs the size of the table plus recent changes, however long the stream has run.
-"""
+"""Tables that streams keep current: every batch replaces the partitions that its rows belong to."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedworks.session import cut_lineage
-from feedworks.sources.stored import replace_partitions
+from feedworks.sources.stored import merge_partitions, read_stored
 
-COMPACT_EVERY = 20
+PARTS = 32
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def merge_batch(batch: DataFrame, batch_id: int, folder: str, keys: Sequence[str], part: Column | None = None) -> None:
+    """Store the rows of a batch in place of those with the same ``keys``.
 
+    ``part`` is a whole number that follows from the keys; only partitions that the batch touches
+    are written again. A batch that runs twice leaves the same table.
+    """
+    part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)) if part is None else part
+    rows = cut_lineage(batch.withColumns({"part": part.cast("int"), "batch": F.lit(batch_id).cast("long")}))
+    values = [c for c in batch.columns if c not in keys]
 
-def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """Batch id of the newest complete snapshot (older than batch ``before``), or None."""
-    marks = _read(spark, f"{folder}/complete")
-    if marks is None:
-        return None
-    if before is not None:
-        marks = marks.where(F.col("upto") < before)
-    return marks.agg(F.max("upto").alias("upto")).collect()[0].upto
+    def latest(both: DataFrame) -> DataFrame:
+        # A key has one row per batch, so each column's last value comes from the same row.
+        return both.groupBy(*keys, "part").agg(*[F.max_by(c, "batch").alias(c) for c in values],
+                                               F.max("batch").alias("batch"))
 
+    merge_partitions(rows, folder, ["part"], latest)
 
-def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str],
-                upto: int | None = None, schema: StructType | None = None) -> DataFrame:
-    """The last written version of every key: the row of its highest batch.
 
-    With ``upto``, only batches up to that id count. When nothing has been written yet, the
-    result is empty with ``schema`` (the stream's columns).
-    """
-    snap_id = latest_snapshot(spark, folder, before=upto)
-    changes = _read(spark, f"{folder}/changes")
-    parts = []
-    if snap_id is not None:
-        snap = spark.read.parquet(f"{folder}/snapshots").where(F.col("upto") == snap_id)
-        parts.append(snap.withColumnRenamed("upto", "batch"))
-    if changes is not None:
-        newer = changes
-        if snap_id is not None:
-            newer = newer.where(F.col("batch") > snap_id)
-        if upto is not None:
-            newer = newer.where(F.col("batch") <= upto)
-        parts.append(newer)
-    if not parts:
-        if schema is None:
-            raise AnalysisException(f"no rows written below {folder}")
-        return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in rows.columns if c not in (*keys, "batch")]
-    # A key has one row per batch, so taking each column at the highest batch reads all values
-    # from the same row; per-column max_by keeps numeric values in a hash aggregate.
-    return rows.groupBy(*keys).agg(*[F.max_by(c, "batch").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, folder: str, keys: Sequence[str], upto: int) -> None:
-    """Write the latest row of every key as of batch ``upto`` as a snapshot, then mark it complete.
-    It builds on an older complete snapshot only, so one cut short is written anew by the retry."""
-    snapshot = cut_lineage(latest_rows(spark, folder, keys, upto=upto))
-    snapshot.write.mode("overwrite").parquet(f"{folder}/snapshots/upto={upto}")
-    spark.range(1).write.mode("overwrite").parquet(f"{folder}/complete/upto={upto}")
-
-
-def write_changes(stream: DataFrame, folder: str, checkpoint: str, keys: Sequence[str],
-                  max_batches_now: bool = True, compact_every: int | None = None,
-                  name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` (an aggregate keyed by ``keys``) in update mode, writing each batch's
-    changed rows to ``folder/changes/batch=<id>`` and a snapshot every ``compact_every``
-    batches (default :data:`COMPACT_EVERY`).
-
-    A batch re-run after a failure replaces its own partition, so the log is exactly-once.
-    With ``max_batches_now`` the query processes what is available now and stops.
-    """
-    every = compact_every or COMPACT_EVERY
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/changes",
-                           ["batch"])
-        if batch_id > 0 and batch_id % every == 0:
-            compact(spark, folder, keys, batch_id)
-
-    spark = stream.sparkSession
-    writer = (stream.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if max_batches_now else writer
-    return writer.start()
+def current_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows stored by :func:`merge_batch`, one per key; none if nothing has been written yet."""
+    stored = read_stored(spark, folder)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
+
+
+def keep_current(stream: DataFrame, folder: str, checkpoint: str, keys: Sequence[str],
+                 part: Column | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start ``stream``, an aggregate by ``keys``, and keep its latest rows as a table in ``folder``.
+
+    With ``available_now`` the query takes in what has landed and stops."""
+    writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, folder, keys, part)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def run_until_done(query: StreamingQuery) -> None:

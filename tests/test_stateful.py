@@ -62,36 +62,33 @@ def _store_inputs(spark):
     return df, motels(spark, MOTEL), rates(spark, ("x", "Euro", "EUR", 1.0))
 
 
-def _land_files(lines, folder):
-    files = {}
-    for row in lines.select("file_name").distinct().collect():
-        files[row.file_name] = str(folder / row.file_name)
-        lines.where(F.col("file_name") == row.file_name).select("line").write.text(
-            files[row.file_name])
-    return files
+def _land(lines, folder, *names):
+    for name in names:
+        lines.where(F.col("file_name") == name).select("line").write.mode("append").text(str(folder))
 
 
 def test_store_merges_once_resumes_and_equals_batch(spark, tmp_path):
     lines, m, r = _store_inputs(spark)
-    store = str(tmp_path / "store")
-    files = _land_files(lines, tmp_path / "landing")
-    first = {k: v for k, v in files.items() if k < "bids-20160102"}
-    assert S.merge_bid_files(spark, store, first, m, r, compact_every=1) == [
-        "bids-20160101-p000.txt"]
-    # a stop after the first file; resuming merges the rest only
-    assert S.merge_bid_files(spark, store, files, m, r) == [
-        "bids-20160102-p000.txt", "bids-20160103-p000.txt"]
-    before = bag(tuple(x) for x in S.current_table(spark, store).collect())
-    S.merge_bid_file(spark, store, lines.where(F.col("file_name") == "bids-20160102-p000.txt"),
-                     "bids-20160102-p000.txt", m, r)
-    after = bag(tuple(x) for x in S.current_table(spark, store).collect())
+    store, landing, done = (str(tmp_path / x) for x in ("store", "landing", "done"))
+
+    def rows():
+        return bag(tuple(x) for x in S.current_table(spark, store).collect())
+
+    _land(lines, landing, "bids-20160101-p000.txt")
+    S.merge_landed_files(spark, landing, store, done, m, r)
+    first = rows()
+    # A stop after the first file; resuming merges the rest, one at a time.
+    _land(lines, landing, "bids-20160102-p000.txt", "bids-20160103-p000.txt")
+    S.merge_landed_files(spark, landing, store, done, m, r, files_at_once=1)
+    before = rows()
+    again = lines.where(F.col("file_name") == "bids-20160102-p000.txt")
+    S.merge_bid_lines(again, store, B.motel_directory(m), B.exchange_rates_eur(r))
+    S.merge_landed_files(spark, landing, store, done, m, r)
     expected = bag(tuple(x) for x in B.best_bids(B.parsed_bids(lines), m, r).collect())
-    assert before == after == expected
+    assert first != before == rows() == expected
     assert sorted((x.bid_date, x.losa, x.price) for x in S.current_table(spark, store).collect()) == [
         ("2016-01-01 10:00", "CA", 1.305), ("2016-01-01 11:00", "US", 0.87),
         ("2016-01-02 11:00", "US", 1.74)]
-    assert S.merged_files(spark, store) == {"bids-20160101-p000.txt", "bids-20160102-p000.txt",
-                                            "bids-20160103-p000.txt"}
 
 
 def test_bid_report_round_trip(spark, tmp_path):
@@ -115,7 +112,7 @@ def test_empty_inputs_give_empty_results(spark, tmp_path):
     empty_lines = spark.createDataFrame([], "file_name string, line_no long, line string")
     m, r = motels(spark, MOTEL), rates(spark, ("x", "Euro", "EUR", 1.0))
     store = str(tmp_path / "store")
-    assert S.merge_bid_files(spark, store, {}, m, r) == []
+    S.merge_bid_lines(empty_lines, store, B.motel_directory(m), B.exchange_rates_eur(r))
     assert S.current_table(spark, store).collect() == []
     assert L.day_counts(spark, str(tmp_path / "nothing")).collect() == []
     paths = L.bid_inputs_to_parquet(empty_lines, spark.createDataFrame([], "line string"),

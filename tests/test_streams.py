@@ -1,9 +1,13 @@
 """Streams equal their batch results across a stop and a restart."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.plans import bids as B
+from feedworks.plans.messages import running_total
 from feedworks.streaming import bids as SB
 from feedworks.streaming import logs as SL
 from feedworks.streaming import messages as SM
@@ -19,10 +23,7 @@ def _land(folder, name, lines):
     (folder / name).write_text("".join(line + "\n" for line in lines))
 
 
-def test_bid_streams_resume_and_equal_batch(spark, tmp_path, monkeypatch):
-    from feedworks.streaming import sinks
-
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 1)
+def test_bid_streams_resume_and_equal_batch(spark, tmp_path):
     landing, state = tmp_path / "landing", str(tmp_path / "state")
     files = {
         "b1.txt": [bid("0000007", "10-01-01-2016", us="1.0"), "0000007,10-01-01-2016,ERROR_A"],
@@ -45,7 +46,6 @@ def test_bid_streams_resume_and_equal_batch(spark, tmp_path, monkeypatch):
         tuple(x) for x in B.bid_error_counts(parsed).collect())
     assert bag(tuple(x) for x in best.collect()) == bag(
         tuple(x) for x in B.best_bids(parsed, m, r).collect())
-    assert (tmp_path / "state" / "best" / "table" / "snapshots").is_dir()
 
 
 def test_log_ingest_rolls_files_exactly_once(spark, tmp_path):
@@ -69,10 +69,7 @@ def test_longest_word_stream(spark, tmp_path):
     assert [tuple(r) for r in got] == [(6, "aaaaaa")]
 
 
-def test_running_total_stream_ignores_redeliveries_across_restarts(spark, tmp_path, monkeypatch):
-    from feedworks.streaming import sinks
-
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 1)
+def test_running_total_stream_ignores_redeliveries_across_restarts(spark, tmp_path):
     landing, state = tmp_path / "landing", str(tmp_path / "state")
     schema = StructType.fromDDL("topic string, shard int, position long, key string, "
                                 "value string, sent_at timestamp_ntz")
@@ -95,20 +92,43 @@ def test_running_total_stream_ignores_redeliveries_across_restarts(spark, tmp_pa
     assert "num - 6; sum - 20" in lines
 
 
-def test_changes_log_compacts_into_snapshots(spark, tmp_path):
-    from feedworks.streaming.sinks import compact, latest_rows
-    from feedworks.sources.stored import replace_partitions
-
-    folder = str(tmp_path / "table")
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 3)]]):
-        df = spark.createDataFrame(rows, "k string, n long").withColumn("batch", F.lit(batch))
-        replace_partitions(df, f"{folder}/changes", ["batch"])
-        if batch == 2:
-            compact(spark, folder, ["k"], 2)
-    got = sorted(tuple(r) for r in latest_rows(spark, folder, ["k"]).collect())
-    assert got == [("a", 2), ("b", 3), ("c", 5)]
-    as_of_1 = sorted(tuple(r) for r in latest_rows(spark, folder, ["k"], upto=1).collect())
-    assert as_of_1 == [("a", 2), ("b", 1)]
+def test_batches_replace_rows_and_may_run_twice(spark, tmp_path):
+    from feedworks.streaming.sinks import current_rows, merge_batch
+
+    folder, schema = str(tmp_path / "table"), StructType.fromDDL("k string, n long")
+    assert current_rows(spark, folder, schema).collect() == []
+    batches = [[("a", 1), ("b", 1), (None, 7)], [("a", 2)], [], [("c", 5), (None, 8)], [("b", 3)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            merge_batch(spark.createDataFrame(rows, schema), number, folder, ["k"])
+    got = {r.k: r.n for r in current_rows(spark, folder, schema).collect()}
+    assert got == {"a": 2, "b": 3, "c": 5, None: 8}
+
+
+@pytest.mark.parametrize("order", [(2, 10), (10, 2)])
+def test_running_total_stream_keeps_the_first_delivery_in_any_order(spark, tmp_path, order):
+    landing, state = tmp_path / "landing", str(tmp_path / "state")
+    schema = StructType.fromDDL("topic string, shard int, position long, key string, value string, sent_at timestamp_ntz")
+    values = {2: "5", 10: "99"}
+    for shard in order:
+        rows = [("t", shard, 0, "0", values[shard], None), ("t", shard, 1, "3", "1", None), ("t", shard, 2, str(-2**63), "4", None)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(landing))
+        got = SM.run_running_total(spark, str(landing), state, schema, every=3)
+    expected = running_total(spark.read.schema(schema).parquet(str(landing)), every=3)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) == [("t", 0, 9), ("t", 3, 10)]
+
+
+def test_log_batches_are_bounded_by_bytes(spark, tmp_path):
+    landing, state = tmp_path / "landing", str(tmp_path / "state")
+    for name, n in (("a.log", 10), ("b.log", 10), ("c.log", 10), ("d.log", 500)):
+        _land(landing, name, ["0123456789"] * n)
+    SL.ingest_logs(spark, str(landing), state + "/out", state + "/cp", max_bytes=250)
+    assert SL.ingested_lines(spark, state + "/out").count() == 530
+    sizes = []
+    for batch in sorted((tmp_path / "state" / "cp" / "sources" / "0").glob("[0-9]*")):
+        sizes.append(sum((landing / json.loads(line)["path"].rsplit("/", 1)[1]).stat().st_size
+                         for line in batch.read_text().splitlines()[1:]))
+    assert len(sizes) > 1 and all(size <= 250 or size == 5500 for size in sizes)
 
 
 def test_running_total_stream_starting_with_undecodable_messages(spark, tmp_path):
