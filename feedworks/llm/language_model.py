@@ -1,13 +1,17 @@
 """Language-model scores by logistic context mixing.
 
-A word is spelled as bits: its bytes and a closing space; the end of a text is a bare space. Five
-predictors look up how often a 1 followed the same hashed context (the last one to four bytes, or
-the whole word so far) among the distinct training words. A gate, chosen by the longest context
-seen before and the bit's place, picks the weights that mix them in the logistic domain, and a
-table refines the mixed probability by what came true. A token's probability adds its discounted
-training count to what the spelling model makes of the mass set free, so new words cost what their
-spelling costs. As contexts stay inside a word, each distinct word is scored once, and a text's log
-probability is the sum over its tokens.
+A text is a sequence of words and an end. A word's probability is that of its class, six bits that
+follow from its first letters, times that of the word within its class.
+
+* The class is predicted bit by bit from the words before it (see ``word_contexts``), so a text that
+  runs on as the training texts do costs less than its words in another order.
+* Within the class, a word's probability adds its discounted training count to what a spelling
+  model makes of the mass set free. That model mixes hashed contexts too: bytes and the closing space
+  are bits, predicted from the last one to four bytes and from the whole word so far. A new word thus
+  costs what its spelling costs.
+
+Contexts are counted, and both sets of mixing weights fitted online, over all training texts or
+words. Each task learns from its share; weights are averaged and tallies summed.
 """
 
 from __future__ import annotations
@@ -20,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.llm import word_contexts as wc
 from feedworks.llm.common import column, fields, lists, map_texts, stored, table
-from feedworks.llm.words import SPACED_LOWER, hash_words, text_buffer
+from feedworks.llm.words import SPACED_LOWER, hash_words, slices, text_buffer
 
 ORDERS = 5
 TABLE_BITS = 20
 HEAD_WORDS = 1 << 18
-MIXER_WORDS = 1 << 17
 _GATES, _BINS = 8 * (ORDERS + 1), 33
 _SPACE = 0x20
 _END = 0  # hash of the end token
@@ -88,18 +92,15 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, 8192)
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Bits and ones per context slot, over a partition of the vocabulary."""
-    counts = np.zeros((2, ORDERS << TABLE_BITS))
+    counts = np.zeros((2, ORDERS << TABLE_BITS), dtype=np.float32)
     for batch in _pieces(batches):
         data, _, contexts = _spelled(column(batch, "word"))
         for _, bit, slots in _bits(data, contexts):
-            np.add.at(counts[0], slots.ravel(), 1.0)
-            np.add.at(counts[1], slots[:, bit == 1].ravel(), 1.0)
-    used = np.flatnonzero(counts[0])
-    for at in range(0, len(used), 1 << 18):
-        some = used[at:at + (1 << 18)]
-        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c[some]) for c in counts)], names=["slot", "n", "ones"])
+            np.add.at(counts[0], slots.ravel(), np.float32(1))
+            np.add.at(counts[1], slots[:, bit == 1].ravel(), np.float32(1))
+    return counts.ravel()
 
 
 def _mix(logits: np.ndarray, seen: np.ndarray, place: int, weights: np.ndarray):
@@ -122,8 +123,8 @@ def _start() -> tuple[np.ndarray, np.ndarray]:
     return np.full((_GATES, ORDERS), 0.4), np.tile(centres, (_GATES, 1))
 
 
-def train_mixer(batches: Iterator[pa.RecordBatch], n: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Learn weights and refinement online over vocabulary rows.
+def train_mixer(batches: Iterator[pa.RecordBatch], n: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Learn weights, and hits and trials for the refinement, online over vocabulary rows.
 
     Each word is predicted from the counts without its own, as a new one would be."""
     weights, refined = _start()
@@ -144,45 +145,108 @@ def train_mixer(batches: Iterator[pa.RecordBatch], n: np.ndarray, ones: np.ndarr
             slope = np.stack([np.bincount(gate, error * x, minlength=_GATES) for x in logits], axis=1) / total
             speed = 0.95 * speed + 0.05 * slope ** 2
             weights += 0.01 * slope / np.sqrt(speed + 1e-8)
-    return weights, np.stack([hits, trials])
+    return weights, hits, trials
 
 
-def spelling_scores(words: pa.Array, model: Mixer) -> np.ndarray:
-    """Natural-log probability of every word with its closing space."""
+def byte_scores(words: pa.Array, model: Mixer) -> tuple[np.ndarray, np.ndarray]:
+    """Natural-log probability of every byte of the words and their closing spaces, and its word."""
     data, word, contexts = _spelled(words)
     total = np.zeros(len(data))
     for place, bit, slots in _bits(data, contexts):
         gate, logit = _mix(model.logits[slots].astype(np.float32), model.seen[slots], place, model.weights)
         p = 0.5 / (1 + np.exp(-logit)) + 0.5 * _refine(model.refined, gate, logit)[2]
         total += np.log(np.where(bit == 1, p, 1 - p).clip(1e-9))
+    return total, word
+
+
+def spelling_scores(words: pa.Array, model: Mixer) -> np.ndarray:
+    """Natural-log probability of every word with its closing space."""
+    total, word = byte_scores(words, model)
     return np.bincount(word, total, minlength=len(words))
 
 
-def train(vocabulary: DataFrame, mixer_words: int = MIXER_WORDS) -> Mixer:
-    """Count contexts over the whole training vocabulary, then fit the few mixing weights in one
-    online pass over ``mixer_words`` of its words, taken by hash."""
-    sent = vocabulary.sparkSession.sparkContext.broadcast
+def _counted(rows: DataFrame, count, size: int) -> np.ndarray:
+    """Sum of the arrays of ``size`` counts that ``count`` makes of each partition; only cells in use travel."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = count(batches)
+        used = np.flatnonzero(counts)
+        for at in range(0, len(used), 1 << 18):
+            some = used[at:at + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some].astype(np.float64))], names=["cell", "n"])
+
+    found = rows.mapInArrow(run, "cell long, n double").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    out = np.zeros(size, dtype=np.float32)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _fitted(rows: DataFrame, learn, weights: np.ndarray, refined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and refinement that ``learn`` fits online in each partition, averaged by their numbers of
+    trials; those given if there is nothing to learn from."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, hits, trials = learn(batches)
+        share = np.concatenate([np.full(own.size, trials.sum()), trials.ravel()])
+        total = np.concatenate([own.ravel() * trials.sum(), hits.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(np.float64)),
+                                          pa.array(share.astype(np.float64))], names=["cell", "total", "share"])
+
+    found = rows.mapInArrow(run, "cell long, total double, share double").groupBy("cell").agg(
+        (F.sum("total") / F.sum("share")).alias("mean")).toArrow()
+    out = np.concatenate([weights.ravel(), refined.ravel()])
+    out[found["cell"].to_numpy()] = found["mean"].to_numpy()
+    return out[:weights.size].reshape(weights.shape), out[weights.size:].reshape(refined.shape)
+
+
+def train_spelling(vocabulary: DataFrame) -> Mixer:
+    """The spelling model of the distinct training words."""
     known = vocabulary.where("n_train > 0").select("hash", "word")
-    counts = known.mapInArrow(_count_contexts, "slot long, n double, ones double").groupBy("slot").agg(
-        F.sum("n").cast("float").alias("n"), F.sum("ones").cast("float").alias("ones")).toArrow()
-    n, ones = np.zeros((2, ORDERS << TABLE_BITS), dtype=np.float32)
-    slot = counts["slot"].to_numpy()
-    n[slot], ones[slot] = counts["n"].to_numpy(), counts["ones"].to_numpy()
-    tables = sent((n, ones))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, tallies = train_mixer(batches, *tables.value)
-        yield pa.RecordBatch.from_arrays([pa.array([weights.ravel()]), pa.array([tallies.ravel()])], names=["weights", "tallies"])
-
-    sample = known.orderBy(F.xxhash64("hash")).limit(mixer_words)
-    weights, refined = _start()
-    for fitted in sample.mapInArrow(learn, "weights array<double>, tallies array<double>").collect():
-        hits, trials = np.reshape(fitted["tallies"], (2, *refined.shape))
-        weights, refined = np.reshape(fitted["weights"], weights.shape), hits / trials
+    size = ORDERS << TABLE_BITS
+    n, ones = _counted(known, _count_contexts, 2 * size).reshape(2, size)
+    tables = vocabulary.sparkSession.sparkContext.broadcast((n, ones))
+    weights, refined = _fitted(known, lambda batches: train_mixer(batches, *tables.value), *_start())
     return Mixer(np.log((ones + 0.2) / ((n - ones).clip(0) + 0.2)).astype(np.float16),
                  np.minimum(n, 100).astype(np.float16), weights, refined)
 
 
+def _token_batches(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[wc.Tokens]:
+    for batch in batches:
+        for part in slices(batch, "text", 1 << 20):
+            data, at = text_buffer(column(part, "text"))
+            yield wc.tokens(data, hash_words(data, at, SPACED_LOWER), classes)
+
+
+def train_contexts(texts: DataFrame, classes: np.ndarray) -> wc.Mixed:
+    """The model of word classes, learned from all of ``texts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(map(wc.count, _token_batches(batches, classes)), np.zeros(wc.ROWS * wc.CLASSES, dtype=np.int64))
+
+    nodes = wc.tree(_counted(texts, count, wc.ROWS * wc.CLASSES))
+    tables = texts.sparkSession.sparkContext.broadcast(nodes)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        fit = wc.Fit(tables.value)
+        for seen in _token_batches(batches, classes):
+            fit.learn(seen)
+        return fit.weights, fit.hits, fit.trials
+
+    return wc.Mixed.of(nodes, *_fitted(texts, learn, *wc.start()))
+
+
+def _starts(model: Mixer) -> np.ndarray:
+    """Probability of each pair of first bytes under the spelling model."""
+    letters = [bytes([b]) for b in range(256) if b != _SPACE]
+    words = [b"", *letters, *(a + b for a in letters for b in letters)]
+    total, word = byte_scores(pa.array(words, pa.binary()), model)
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    total[begins[1:]] += total[begins[1:] + 1]
+    out = np.zeros(1 << 16)
+    out[[int.from_bytes((w + b" ")[:2].ljust(2, b"\0"), "big") for w in words]] = np.exp(total[begins])
+    return out
+
+
 def score_texts(docs: DataFrame, training: str, head_words: int = HEAD_WORDS) -> DataFrame:
     """Score every text by a model learned from the rows for which the condition ``training`` holds.
 
@@ -203,7 +267,21 @@ def score_texts(docs: DataFrame, training: str, head_words: int = HEAD_WORDS) ->
         F.coalesce(F.sum("n_train"), F.lit(0)), *(F.count_if(F.expr(f"n_train {which}")) for which in ("> 0", "= 1", "= 2"))).first()
     # Absolute discounting: each distinct word gives up this part of its count to the spelling model.
     discount = (once + 0.5) / (once + 2 * twice + 1)
-    model = spark.sparkContext.broadcast(train(words))
+    spelling = train_spelling(words)
+    model = spark.sparkContext.broadcast(spelling)
+
+    # Training tokens by their first two bytes: a class holds neighbours with a fair share of all.
+    begins = words.where("n_train > 0").groupBy(F.hex(F.expr("substring(concat(word, X'20'), 1, 2)")).alias("begin")).agg(
+        F.sum("n_train").alias("n"), F.sum(F.col("n_train") - discount).alias("kept")).toArrow().to_pandas()
+    mass = np.zeros((2, 1 << 16))
+    mass[:, [int(b.ljust(4, "0"), 16) for b in begins["begin"]]] = begins["n"], begins["kept"]
+    half = np.cumsum(mass[0]) - mass[0] / 2
+    classes = np.minimum(half * wc.CLASSES / max(n_tokens, 1), wc.CLASSES - 1).astype(np.int64)
+    alone = _starts(spelling)
+    if n_tokens:
+        alone = (mass[1].clip(0) + discount * n_distinct * alone) / n_tokens
+    alone = np.log(np.bincount(classes, alone, minlength=wc.CLASSES).clip(1e-300))
+    contexts = spark.sparkContext.broadcast(train_contexts(docs.where("training").select("text"), classes))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
@@ -232,10 +310,13 @@ def score_texts(docs: DataFrame, training: str, head_words: int = HEAD_WORDS) ->
         found = hashes[place] == own
         count, doc_found = counts[place[found]], doc[found]
         rare = np.sort(doc[~found], kind="stable")
+        # What the words before a token tell about its class replaces what the token alone does.
+        seen = wc.tokens(data, words, classes)
+        gained = (contexts.value.score(seen) - alone[seen.classes]) / np.log(10)
         return {"doc_id": column(batch, "doc_id"), "n_bytes": np.diff(at), "n_tokens": np.bincount(doc, minlength=n),
                 "n_known": np.bincount(doc_found[count > 0], minlength=n),
                 "base": np.bincount(doc_found, np.log10(count + 0.5), minlength=n),
-                "score": np.bincount(doc_found, scores[place[found]], minlength=n),
+                "score": np.bincount(doc_found, scores[place[found]], minlength=n) + np.bincount(seen.text, gained, minlength=n),
                 "rare": lists(own[~found][np.argsort(doc[~found], kind="stable")], rare, n)}
 
     schema = fields(docs, "doc_id", n_bytes="long", n_tokens="long", n_known="long", base="double", score="double",

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from feedworks.llm import word_contexts as wc
 from feedworks.llm.contamination import benchmark_matches, remove_contaminated
 from feedworks.llm.html_text import visible_text
 from feedworks.llm.language_model import score_texts
@@ -54,6 +56,41 @@ def test_token_counts_and_scores(spark):
         assert r.score < 0 and math.isfinite(r.score)
 
 
+def test_word_order_and_held_out_texts(spark):
+    """Sentences of a made-up grammar: an adjective, a noun, a verb, by turns in two vocabularies."""
+    rng = np.random.default_rng(3)
+    words = [[["".join(rng.choice(list(letters), 5)) for _ in range(40)] for letters in kinds]
+             for kinds in (("abcde", "fghij", "klmno"), ("pqrst", "uvwxy", "zéèàç"))]
+
+    def sentences(i):
+        return [words[i % 2][k % 3][int(rng.integers(40))] for k in range(120)]
+
+    texts = [sentences(i) for i in range(400)]
+    shuffled = [list(rng.permutation(t)) for t in texts[:40]]
+    rows = [(i, " ".join(t), "host") for i, t in enumerate(texts)] + [(1000 + i, " ".join(t), "host") for i, t in enumerate(shuffled)]
+    scores = {r.doc_id: r for r in score_texts(frame(spark, rows), "doc_id BETWEEN 40 AND 399").collect()}
+    for i in range(40):
+        assert scores[i].base_score == pytest.approx(scores[1000 + i].base_score)
+        assert scores[i].score > 0.9 * scores[1000 + i].score and scores[i].score > 0.8 * scores[i].base_score
+
+
+def test_class_probabilities_sum_to_one():
+    rng = np.random.default_rng(1)
+    classes = rng.integers(0, wc.CLASSES, 5000)
+    seen = wc.Tokens(classes, rng.integers(0, 99, 5000).astype(np.uint64), np.zeros(5000, int), np.arange(5000))
+    nodes = wc.tree(wc.count(seen))
+    fit = wc.Fit(nodes)
+    fit.learn(seen)
+    model, total = wc.Mixed.of(nodes, fit.weights, fit.hits / fit.trials), 0
+    for last in range(wc.CLASSES):
+        total += np.exp(model.score(wc.Tokens(np.append(classes[:20], last), seen.hashes[:21], seen.text[:21], seen.place[:21]))[-1])
+    assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_an_empty_table_has_no_scores(spark):
+    assert score_texts(frame(spark, []), "true").collect() == []
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["x Apache\n-License, y MIT license", "smit license", "Licensed under CC BY-NC 4.0.", None,
              "redistribution and use in source and binary forms, with or without modification, are permitted!"]
