@@ -17,7 +17,8 @@ from feedworks.llm.common import column, fields, map_texts, stored, table
 from feedworks.llm.words import SPACED, hash_words, mix, text_buffer, windows
 
 REPEAT_WORDS = 8
-HOST_LIMIT = 100
+HOST_LIMIT = 10
+HOST_SHARE = 0.02
 LEAST_WORDS = 20
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -79,12 +80,13 @@ def _measure(batch: pa.RecordBatch) -> dict:
             "text": pa.array(texts, pa.string())}
 
 
-def assess(docs: DataFrame, host: str = "source", host_limit: int = HOST_LIMIT,
+def assess(docs: DataFrame, host: str = "source", host_limit: int = HOST_LIMIT, host_share: float = HOST_SHARE,
            least_words: int = LEAST_WORDS) -> DataFrame:
     """Texts without boilerplate lines, quality counts and whether to keep each document.
 
-    Lines, compared with single spaces and A-Z in lower case, that more than ``host_limit``
-    documents of one host hold are boilerplate. A document fails if it has under ``least_words``
+    Lines, compared with single spaces and A-Z in lower case, are boilerplate if more than
+    ``host_limit`` documents of one host hold them, and more than ``host_share`` of all its
+    documents. A document fails if it has under ``least_words``
     words, if over 30 % of its words lie in 8-word runs that it repeats, or if fewer than
     ``least_words`` words are left without boilerplate (``n_left``). Returns one row per input
     row: ``doc_id``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
@@ -96,8 +98,10 @@ def assess(docs: DataFrame, host: str = "source", host_limit: int = HOST_LIMIT,
         "own", F.xxhash64("doc_id", "host", "text"))
     lines = stored(map_texts(docs, fields(docs, "own", "host", lines="array<long>"), _line_keys), "line-keys").select(
         "own", F.coalesce("host", F.lit("")).alias("host"), F.explode("lines").alias("line"))
-    common = stored(lines.groupBy("host", "line").count().where(F.col("count") > host_limit)
-                    .select("host", "line"), "boilerplate")
+    limits = docs.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(
+        F.greatest(F.lit(host_limit), F.count(F.lit(1)) * host_share).alias("limit"))
+    common = stored(lines.groupBy("host", "line").count().where(F.col("count") > host_limit).join(limits, "host")
+                    .where(F.col("count") > F.col("limit")).select("host", "line"), "boilerplate")
     # Equal rows have the same key and the same lines, so the key need not tell them apart.
     gone = lines.join(common, ["host", "line"]).groupBy("own").agg(F.collect_set("line").alias("gone"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_left")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -77,25 +78,22 @@ def transduce(classes: list[str], cascade=CASCADE) -> list[str]:
     return classes
 
 
-def _clause(text: str, begin: int, end: int) -> tuple[int, int]:
-    """Bounds of the clause around a match, within 300 characters on either side."""
-    before = max((m.end() for m in _CLAUSE_END.finditer(text, max(0, begin - 300), begin)), default=max(0, begin - 300))
-    after = _CLAUSE_END.search(text, end, end + 300)
-    return before, after.start() if after else min(len(text), end + 300)
-
-
 def clause_features(text: str, automaton: ahocorasick.Automaton) -> list[float]:
     """Total stem weight per clause kind, the share of text in matched clauses, and their number.
 
     Totals grow with the logarithm, so a long text needs more matches than chance would give it."""
     text = text.lower()
     clauses: dict[tuple[int, int], dict[int, tuple[str, float]]] = {}
+    marks: list[int] = []
     if len(automaton):
         for last, (size, open_end, kind, weight) in automaton.iter(text):
             begin = last + 1 - size
             if (begin and text[begin - 1].isalnum()) or (not open_end and text[last + 1:last + 2].isalnum()):
                 continue
-            bounds = next((c for c in reversed(clauses) if c[0] <= begin < c[1]), None) or _clause(text, begin, last + 1)
+            # A clause lies between two marks; they are only looked up once a text has a match.
+            marks = marks or [-1, *(m.start() for m in _CLAUSE_END.finditer(text)), len(text)]
+            after = bisect_left(marks, begin)
+            bounds = marks[after - 1] + 1, marks[after]
             clauses.setdefault(bounds, {})[begin] = (kind, weight)
     totals = dict.fromkeys(KINDS, 0.0)
     for (begin, end), stems in clauses.items():

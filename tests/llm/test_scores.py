@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -164,6 +165,35 @@ def test_page_text_keeps_layout():
     assert [visible_text(x) for x in (None, "", "<", "a < b", "<td>x", "<a title=\"x>y</a>")][:5] == ["", "", "<", "a < b", "x"]
 
 
+def test_only_hidden_elements_are_left_out_and_spans_keep_columns():
+    page = ("<p title='how display:none works'>seen<p aria-hidden=true>icon<p style='display: none'>no<p HIDDEN>no"
+            "<p data-x='a hidden b'>yes<table><tr><th colspan=2>wide<th>c<tr><td>aaaa<td>b<td>dd</table>")
+    assert visible_text(page) == "seen\n\nicon\n\nyes\n\nwide     | c\naaaa | b | dd"
+    assert visible_text("a<!-- b > c") == "a" and visible_text("a > b <! c") == "a > b"
+
+
+def test_badly_nested_pages_take_time_in_proportion():
+    for page in ("<b>" * 150_000 + "</i>" * 150_000 + "end", "<ul>" + "<div>" * 50_000 + "<li>x" * 50_000, "<a " * 300_000,
+                 "<table>" + "<td colspan=1000>x" * 50_000):
+        begun = time.process_time()
+        assert visible_text(page)
+        assert time.process_time() - begun < 20
+
+
+def test_long_texts_of_insults_take_time_in_proportion():
+    automaton = Grammar({"grubbel": ("insult", 1.0)}).automaton()  # a made-up insult
+    begun = time.process_time()
+    assert clause_features("you grubbel, " * 80_000, automaton)[2] > clause_features("you grubbel", automaton)[2]
+    assert clause_features("you " + "calm " * 500 + "grubbel", automaton)[2] > 0
+    assert time.process_time() - begun < 20
+
+
+def test_boilerplate_limit_follows_the_size_of_the_host(spark):
+    rows = [(i, "\n".join([f"own words {i}"] + ["in half"] * (i % 2) + ["in a tenth"] * (i % 10 == 0)), "h") for i in range(300)]
+    got = {r.doc_id: r.text for r in assess(frame(spark, rows), host_limit=10, host_share=0.2).collect()}
+    assert got[1] == "own words 1" and got[10] == "own words 10\nin a tenth"
+
+
 def test_text_outside_cells_and_in_drawings_is_kept():
     page = ("<table><caption>Prices</caption>new<tr>in euros<td>tea</td>each<td>2</table>"
             "<p>Sum <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>"
