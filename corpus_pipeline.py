@@ -7,6 +7,7 @@ each decision takes effect on all that follow.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedworks.llm.common import stored, table
 from feedworks.llm.contamination import remove_contaminated
@@ -37,8 +38,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents left to padded batches."""
-    return pack(docs)
+    """Deal the documents left to padded batches; those left without a word are in none."""
+    return pack(docs.where(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))))
 
 
 STAGES = [("toxicity", toxicity), ("line dedup", line_dedup), ("near duplicates", near_duplicates),
