@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks.llm import word_contexts as wc
 from feedworks.llm.contamination import benchmark_matches, remove_contaminated
@@ -140,6 +141,21 @@ def test_packing_bounds_are_optimal_and_every_token_is_packed(spark):
     assert pack(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_batches_alone_rebuild_every_text(spark):
+    texts = ["", None, " ", "a b  c\n", " d e f g", "h i j k l m\t", "é \x85 ü\x00 n", "x " * 50_000, "same", "same"]
+    docs = frame(spark, [(i // 2 * 2 if text == "same" else i, text, None) for i, text in enumerate(texts)])
+    packed = pack(docs.withColumn("batch", F.lit(1)).repartition(3), max_tokens=3, n_buckets=2, batch_tokens=9).collect()
+    pieces, totals = {}, [len(spaced(text)) + 1 for text in texts]
+    for r in packed:
+        pieces.setdefault(r.doc_id, {}).setdefault(r.piece, []).append(r.text)
+        assert len(spaced(r.text)) == r.n_tokens - (r.first_token + r.n_tokens == totals[r.doc_id])
+    assert pieces.pop(8) == {0: ["same", "same"]}
+    assert {i: "".join(text for k in sorted(p) for text in p[k]) for i, p in pieces.items()} == {
+        i: text or "" for i, text in enumerate(texts[:8])}
+    batches = [r.batch for r in packed]
+    assert sum(a != b for a, b in zip(batches, batches[1:])) + 1 == len(set(batches))
+
+
 def test_clauses_tell_insults_from_denials_and_reports():
     assert transduce(["target", "insult"]) == ["target", "aimed insult"]
     assert transduce(["target", "negation", "insult"]) == ["target", "negation", "negated"]
