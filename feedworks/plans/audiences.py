@@ -36,9 +36,9 @@ def _visitor_sets(audience: DataFrame, busy_sites: int) -> DataFrame:
 def similar_sites(impressions: DataFrame, most: int = 5, busy_sites: int = BUSY_SITES) -> DataFrame:
     """For each site, the ``most`` others with the highest share of common visitors (Jaccard).
 
-    Every known visitor counts. One with many sites would be paired with itself once per two of
-    them, so those above ``busy_sites`` are compared 64 at a time as bits of one number. Pair counts
-    are combined before they are shuffled.
+    Every known visitor counts. A visitor of n sites links n * (n - 1) / 2 pairs of them, so visitors
+    with more than ``busy_sites`` are compared 64 at a time, as bits of one number. Pair counts are
+    combined before they are shuffled.
     """
     audience = cut_lineage(impressions.where((F.col("log_type") == 1) & (F.col("visitor_id") != UNKNOWN_VISITOR)).select(
         "visitor_id", F.col("domain").alias("site")).distinct())
