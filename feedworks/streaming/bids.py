@@ -9,15 +9,10 @@ from feedworks.functions.dates import hour_text
 from feedworks.operators.best import best_of_columns
 from feedworks.plans.bids import (MARKET_PREFERENCE, MARKETS, bid_error_counts,
                                   converted_wide, motel_directory, parsed_bids)
+from feedworks.streaming.logs import log_line_stream
 from feedworks.streaming.sinks import current_rows, keep_current, run_until_done
 
 
-def bid_line_stream(spark: SparkSession, landing: str, max_files: int = 50) -> DataFrame:
-    """Lines of the completed bid files in ``landing``, at most ``max_files`` per batch."""
-    return (spark.readStream.option("maxFilesPerTrigger", max_files).option("lineSep", "\n")
-            .text(landing).withColumnRenamed("value", "line"))
-
-
 def error_counts_stream(lines: DataFrame) -> DataFrame:
     """Running error counts per raw hour and code."""
     return bid_error_counts(parsed_bids(lines))
@@ -26,7 +21,7 @@ def error_counts_stream(lines: DataFrame) -> DataFrame:
 def run_error_counts(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Process the files that have landed; return the current error counts."""
     keys = ["bid_date", "error"]
-    stream = error_counts_stream(bid_line_stream(spark, landing))
+    stream = error_counts_stream(log_line_stream(spark, landing))
     run_until_done(keep_current(stream, f"{state}/table", f"{state}/checkpoint", keys))
     return current_rows(spark, f"{state}/table", stream.schema)
 
@@ -52,7 +47,7 @@ def best_bids_from_maxima(maxima: DataFrame, motels: DataFrame) -> DataFrame:
 def run_best_bids(spark: SparkSession, landing: str, state: str, motels: DataFrame,
                   rates: DataFrame) -> DataFrame:
     """Process the files that have landed; return the current best bids."""
-    stream = best_bid_maxima_stream(bid_line_stream(spark, landing), rates)
+    stream = best_bid_maxima_stream(log_line_stream(spark, landing), rates)
     keys = ["motel_id", "hour"]
     day = F.datediff("hour", F.lit("1970-01-01").cast("date"))
     run_until_done(keep_current(stream, f"{state}/table", f"{state}/checkpoint", keys, part=day))
