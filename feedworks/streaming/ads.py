@@ -6,23 +6,18 @@ time: it tells how long a row may still matter, whatever times the rows themselv
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_right
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from feedworks.functions.numbers import plain_long
 from feedworks.plans.visitors import UNKNOWN_VISITOR, millis_of
 from feedworks.session import cut_lineage
-from feedworks.sources.stored import append_table, read_stored, replace_partitions
+from feedworks.sources.stored import append_table, read_stored, replace_partitions, replace_table
 from feedworks.streaming.impressions import impression_stream
-from feedworks.streaming.sinks import current_rows, keep_current, run_until_done
+from feedworks.streaming.logs import MAX_BYTES
+from feedworks.streaming.sinks import current_rows, merge_batch, run_until_done
 
 DAY = 24 * 3600 * 1000
 CLICKS = "click_id string, advertiser_id int, clicked_at string, impression_id string"
@@ -46,66 +41,50 @@ def _set_aside(rows: DataFrame, usable: Column, state: str):
             .trigger(availableNow=True).start(path=f"{state}/aside", format="parquet"))
 
 
-def _match_clicks(window: int, latest_file: int):
-    """The function that holds a visitor's recent ads and clicks of one advertiser.
-
-    It returns each click when it arrives, and again if an ad that arrives later fits better.
-    """
-
-    def match(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        shown, clicks = ({}, {}) if not state.exists else json.loads(state.get[0])
-        shown, found, newest = {int(at): ad for at, ad in shown.items()}, [], 0
-        for rows in chunks:
-            newest = max(newest, int(rows["file_day"].max()))
-            for kind, at, name, stamp in zip(rows["log_type"], rows["at"], rows["bid_id"], rows["timestamp"]):
-                if kind == 1:
-                    shown[int(at)] = min(name, shown.get(int(at), name))
-                else:
-                    clicks.setdefault(name, [int(at), stamp, ""])
-        times = sorted(shown)
-        for name, click in clicks.items():
-            i = bisect_right(times, click[0]) - 1
-            ad = shown[times[i]] if i >= 0 and times[i] >= click[0] - window else None
-            if ad != click[2]:
-                click[2] = ad
-                found.append((name, key[1], click[1], ad))
-        # A row may be filed latest_file days late. Until then, an ad may still meet a new click and
-        # a click a new ad; what is older than that goes.
-        oldest = (newest - latest_file) * DAY
-        shown = {at: ad for at, ad in shown.items() if at + window >= oldest}
-        clicks = {name: click for name, click in clicks.items() if click[0] >= oldest}
-        state.update((json.dumps([shown, clicks]),))
-        state.setTimeoutTimestamp(max((newest + latest_file + 1) * DAY + window, state.getCurrentWatermarkMs() + 1))
-        if found:
-            yield pd.DataFrame(found, columns=["click_id", "advertiser_id", "clicked_at", "impression_id"])
-
-    return match
-
-
-def checked_clicks(impressions: DataFrame, window: int = DAY, latest_file: int = 1) -> DataFrame:
-    """Stream of clicks, each with the latest ad of its advertiser that the visitor was shown within
+def checked_clicks(rows: DataFrame, window: int = DAY) -> DataFrame:
+    """Each click in ``rows`` with the latest ad of its advertiser that the visitor was shown within
     ``window`` milliseconds before. A click of an unknown visitor is a group of its own."""
-    rows = _dated(impressions).where(F.col("days_late") <= latest_file).withWatermark("filed", "1 day")
-    unknown = F.col("visitor_id") == UNKNOWN_VISITOR
-    rows = rows.where((F.col("log_type") == 2) | ((F.col("log_type") == 1) & ~unknown))
-    return rows.select(F.when(unknown, F.concat(F.lit("click "), "bid_id")).otherwise(F.concat(F.lit("visitor "), "visitor_id"))
-                       .alias("who"), "advertiser_id", "log_type", "at", "bid_id", "timestamp", "file_day", "filed").groupBy(
-        "who", "advertiser_id").applyInPandasWithState(
-        _match_clicks(window, latest_file), StructType.fromDDL(CLICKS), StructType.fromDDL("held string"), "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def run_click_check(spark: SparkSession, landing: str, state: str, schema: StructType) -> DataFrame:
+    who = F.when(F.col("visitor_id") == UNKNOWN_VISITOR, F.concat(F.lit("click "), "bid_id")).otherwise(
+        F.concat(F.lit("visitor "), "visitor_id"))
+    # At equal times ads come before clicks, and the ad with the smallest id last.
+    so_far = Window.partitionBy("who", "advertiser_id").orderBy("at", "log_type", F.col("bid_id").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ad = F.last(F.when(F.col("log_type") == 1, F.struct("at", "bid_id")), ignorenulls=True).over(so_far)
+    return rows.withColumn("who", who).withColumn("ad", ad).where("log_type = 2").select(
+        F.col("bid_id").alias("click_id"), "advertiser_id", F.col("timestamp").alias("clicked_at"),
+        F.when(F.col("ad.at") >= F.col("at") - window, F.col("ad.bid_id")).alias("impression_id"))
+
+
+def run_click_check(spark: SparkSession, landing: str, state: str, schema: StructType, window: int = DAY,
+                    latest_file: int = 1, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Process the files that have landed; return every click so far with the ad behind it, if any.
 
-    Rows without a real time, or filed more than a day late, are copied to ``state/aside``."""
-    log = impression_stream(spark, landing, schema)
-    day = F.substring("clicked_at", 1, 8).cast("int")
-    run_until_done(keep_current(checked_clicks(log), f"{state}/clicks", f"{state}/checkpoint", ["click_id"], part=day))
-    run_until_done(_set_aside(_dated(log), F.col("days_late") <= 1, state))
+    A click is stored when it arrives, and again if an ad that arrives later fits better. Each batch
+    leaves the rows that may still matter in one of two tables, for the next batch, which writes the
+    other one; so a batch that runs twice finds what it found before. Rows without a real time, or
+    filed more than ``latest_file`` days late, are copied to ``state/aside``."""
+    log = impression_stream(spark, landing, schema, max_bytes)
+    usable, click = F.col("days_late") <= latest_file, F.col("log_type") == 2
+    known_ad = (F.col("log_type") == 1) & (F.col("visitor_id") != UNKNOWN_VISITOR)
+    rows = _dated(log).where(usable & (click | known_ad)).select(
+        "visitor_id", "advertiser_id", "log_type", "at", "bid_id", "timestamp", "file_day")
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        held = read_stored(batch.sparkSession, f"{state}/held_{(batch_id + 1) % 2}")
+        if held is not None:
+            batch = batch.unionByName(held.where(F.col("batch") == batch_id - 1).drop("batch"))
+        batch = cut_lineage(batch)
+        merge_batch(checked_clicks(batch, window), batch_id, f"{state}/clicks", ["click_id"],
+                    part=F.substring("clicked_at", 1, 8).cast("int"))
+        # Until a row can no longer be filed in time, an ad may meet a new click and a click a new ad.
+        newest = batch.agg(F.max("file_day")).first()[0] or 0
+        oldest = (newest - latest_file) * DAY
+        recent = batch.where(F.col("at") >= F.when(click, F.lit(oldest)).otherwise(F.lit(oldest - window)))
+        replace_table(recent.withColumn("batch", F.lit(batch_id).cast("long")), f"{state}/held_{batch_id % 2}")
+
+    run_until_done(rows.writeStream.foreachBatch(check).option("checkpointLocation", f"{state}/checkpoint")
+                   .trigger(availableNow=True).start())
+    run_until_done(_set_aside(_dated(log), usable, state))
     return current_rows(spark, f"{state}/clicks", StructType.fromDDL(CLICKS))
 
 

@@ -8,13 +8,14 @@ from pyspark.sql.types import StructType
 
 from feedworks.operators.topk import top_k
 from feedworks.plans.impressions import DIMENSIONS, city_counts, label_counts_by_id
+from feedworks.streaming.logs import MAX_BYTES
 from feedworks.streaming.sinks import current_rows, keep_current, run_until_done
 
 
 def impression_stream(spark: SparkSession, landing: str, schema: StructType,
-                      max_files: int = 4) -> DataFrame:
-    """Rows of the completed Parquet impression files in ``landing``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+                      max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Rows of the completed Parquet impression files in ``landing``, up to ``max_bytes`` per batch."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
             .parquet(landing))
 
 

@@ -36,3 +36,10 @@ def test_error_counts_take_many_files_in_one_batch(spark, tmp_path):
     got = bid_streams.run_error_counts(spark, *_land_bids(tmp_path, 60)).collect()
     assert [tuple(r) for r in got] == [("10-01-01-2016", "ERROR_A", 60)]
     assert _batches(tmp_path) == 1
+
+
+@pytest.mark.parametrize("run", [impressions.run_top_visitor_ids, ads.run_ad_pacing, ads.run_click_check])
+def test_impressions_take_many_files_in_one_batch(spark, tmp_path, run):
+    assert run(spark, *_land_impressions(spark, tmp_path)).count() > 0
+    # The delivery counts may add a batch without rows, which forgets old ids.
+    assert _batches(tmp_path) <= (2 if run is ads.run_ad_pacing else 1)
