@@ -13,8 +13,13 @@ from feedworks.session import cut_lineage, run_folder
 
 def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``df`` with the rows of a partition brought together, so that each small partition is one
-    file; adaptive execution splits large ones again."""
-    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+    file; adaptive execution splits large ones again. It is off in a stream's batches, where Spark
+    ignores the hint and every task would write a file into every partition."""
+    if not partition_by:
+        return df
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return df.hint("rebalance", *map(F.col, partition_by))
+    return df.repartition(*map(F.col, partition_by))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -38,6 +38,15 @@ def test_error_counts_take_many_files_in_one_batch(spark, tmp_path):
     assert _batches(tmp_path) == 1
 
 
+def test_best_bids_keep_one_file_per_day(spark, tmp_path):
+    lookups = motels(spark, MOTEL), rates(spark, ("x", "Euro", "EUR", 1.0))
+    assert bid_streams.run_best_bids(spark, *_land_bids(tmp_path, 28), *lookups).count() == 28
+    with (tmp_path / "landing" / "more.txt").open("w") as more:
+        more.writelines(f"{bid(f'{m:07}', '10-01-01-2016', us='1.0')}\n" for m in range(50))
+    bid_streams.run_best_bids(spark, str(tmp_path / "landing"), str(tmp_path / "state"), *lookups)
+    assert all(len(list(day.glob("part-*"))) == 1 for day in (tmp_path / "state" / "table").glob("part=*"))
+
+
 @pytest.mark.parametrize("run", [impressions.run_top_visitor_ids, ads.run_ad_pacing, ads.run_click_check])
 def test_impressions_take_many_files_in_one_batch(spark, tmp_path, run):
     assert run(spark, *_land_impressions(spark, tmp_path)).count() > 0
