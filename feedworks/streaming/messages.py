@@ -24,6 +24,7 @@ from feedworks.functions.numbers import floor_div
 from feedworks.operators.running import as_long, totals_from_blocks
 from feedworks.plans.messages import REPORT_EVERY, decoded_messages, undecodable_messages
 from feedworks.session import cut_lineage
+from feedworks.streaming.logs import MAX_BYTES
 from feedworks.streaming.sinks import current_rows, merge_batch, run_until_done
 
 BLOCK_SCHEMA = "topic string, block long, total decimal(38,0), v0 long, k0 long"
@@ -93,8 +94,9 @@ def console_report(totals_stream: DataFrame, checkpoint: str):
 
 
 def message_stream(spark: SparkSession, landing: str, schema: StructType,
-                   max_files: int = 4) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+                   max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Messages of the completed Parquet files in ``landing``, up to ``max_bytes`` per batch."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
             .parquet(landing))
 
 

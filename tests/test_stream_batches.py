@@ -47,6 +47,15 @@ def test_best_bids_keep_one_file_per_day(spark, tmp_path):
     assert all(len(list(day.glob("part-*"))) == 1 for day in (tmp_path / "state" / "table").glob("part=*"))
 
 
+def test_running_totals_take_many_files_in_one_batch(spark, tmp_path):
+    schema = "topic string, shard int, position long, key string, value string, sent_at timestamp_ntz"
+    rows = [("t", 0, i, str(i), "1", None) for i in range(12)]
+    spark.createDataFrame(rows, schema).repartition(12).write.parquet(str(tmp_path / "landing"))
+    got = messages.run_running_total(spark, str(tmp_path / "landing"), str(tmp_path / "state"), StructType.fromDDL(schema), every=6)
+    assert sorted(map(tuple, got.collect())) == [("t", 0, 1), ("t", 6, 7)]
+    assert _batches(tmp_path) == 1
+
+
 @pytest.mark.parametrize("run", [impressions.run_top_visitor_ids, ads.run_ad_pacing, ads.run_click_check])
 def test_impressions_take_many_files_in_one_batch(spark, tmp_path, run):
     assert run(spark, *_land_impressions(spark, tmp_path)).count() > 0
