@@ -47,6 +47,17 @@ def test_best_bids_keep_one_file_per_day(spark, tmp_path):
     assert all(len(list(day.glob("part-*"))) == 1 for day in (tmp_path / "state" / "table").glob("part=*"))
 
 
+def test_merged_bids_keep_one_file_per_day(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    lines = [f"{m:07},Inn {m},PT,http://motels.example/{m},quiet" for m in range(50)]
+    (tmp_path / "landing" / "b.txt").write_text("".join(f"{bid(f'{m:07}', '10-01-01-2016', us='1.0')}\n" for m in range(50)))
+    store = tmp_path / "store"
+    bid_store.merge_landed_files(spark, str(tmp_path / "landing"), str(store), str(tmp_path / "merged"),
+                                 motels(spark, *lines), rates(spark, ("x", "Euro", "EUR", 1.0)))
+    assert bid_store.current_table(spark, str(store)).count() == 50
+    assert len(list(store.glob("day=*/part-*"))) == 1
+
+
 def test_running_totals_take_many_files_in_one_batch(spark, tmp_path):
     schema = "topic string, shard int, position long, key string, value string, sent_at timestamp_ntz"
     rows = [("t", 0, i, str(i), "1", None) for i in range(12)]
