@@ -74,3 +74,13 @@ def test_keys_with_a_line_feed_do_not_decode_and_the_smallest_key_does(spark):
     df = spark.createDataFrame(rows, "topic string, shard int, position long, key string, value string, sent_at timestamp_ntz")
     assert [r.key for r in messages.decoded_messages(df).orderBy("position").collect()] == [-2**63, 0]
     assert [tuple(r) for r in messages.running_total(df, every=3).collect()] == [("t", 0, 5)]
+
+
+def test_dense_schedules_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(itineraries, "ROWS_PER_TASK", 1)
+    rows = [(2007, 6, 1, a, b, 100 * h, 100 * h + 30) for h, (a, b) in enumerate([(a, b) for a in "ABCD" for b in "ABCD" if a != b])]
+    flights = spark.createDataFrame(rows, "year int, month int, day_of_month int, origin string, dest string, "
+                                          "crs_dep_time int, crs_arr_time int")
+    found = itineraries.earliest_arrivals(flights)
+    assert found.count() == 12
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
