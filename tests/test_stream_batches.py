@@ -72,3 +72,10 @@ def test_impressions_take_many_files_in_one_batch(spark, tmp_path, run):
     assert run(spark, *_land_impressions(spark, tmp_path)).count() > 0
     # The delivery counts may add a batch without rows, which forgets old ids.
     assert _batches(tmp_path) <= (2 if run is ads.run_ad_pacing else 1)
+
+
+def test_city_counts_take_many_files_in_one_batch(spark, tmp_path):
+    cities = spark.createDataFrame([(1, "Lisbon")], "city_id int, city string")
+    got = impressions.run_city_agent_counts(spark, *_land_impressions(spark, tmp_path), cities)
+    assert {r.n for r in got.collect()} == {12}
+    assert _batches(tmp_path) == 1
