@@ -20,6 +20,8 @@ from feedworks.streaming.logs import MAX_BYTES
 from feedworks.streaming.sinks import current_rows, merge_batch, run_until_done
 
 DAY = 24 * 3600 * 1000
+# Bounds the ids that one batch adds to the state, which forgets those of past days between batches.
+PACING_BYTES = 256 << 20
 CLICKS = "click_id string, advertiser_id int, clicked_at string, impression_id string"
 PACING = "advertiser_id int, hour string, impressions bigint, clicks bigint, spend bigint, spend_today bigint"
 
@@ -95,7 +97,7 @@ def run_ad_pacing(spark: SparkSession, landing: str, state: str, schema: StructT
     time. So once a day's file has been read, the day's hours are final. Then they are published, each
     once, as a partition of ``state/hours``. Copies of a row (equal ``bid_id``) count once.
     """
-    log = impression_stream(spark, landing, schema)
+    log = impression_stream(spark, landing, schema, PACING_BYTES)
     usable = F.col("days_late") <= 0
     once = _dated(log).where(usable).withWatermark("filed", "1 day").dropDuplicates(["bid_id", "filed"])
 
