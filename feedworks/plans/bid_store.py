@@ -15,6 +15,7 @@ from feedworks.plans.bids import (MARKET_PREFERENCE, best_bids_from_lookups, exc
                                   parsed_bids)
 from feedworks.session import cut_lineage
 from feedworks.sources.stored import merge_partitions, read_stored
+from feedworks.streaming.logs import MAX_BYTES
 
 KEYS = ["motel_id", "bid_date", "motel_name"]
 SCHEMA = "motel_id string, motel_name string, bid_date string, losa string, price double"
@@ -31,11 +32,15 @@ def merge_bid_lines(lines: DataFrame, store: str, names: DataFrame, eur: DataFra
 
 
 def merge_landed_files(spark: SparkSession, landing: str, store: str, checkpoint: str, motels: DataFrame,
-                       rates: DataFrame, files_at_once: int = 100) -> None:
+                       rates: DataFrame, files_at_once: int | None = None) -> None:
     """Merge the completed bid files in ``landing`` that no earlier call with this ``checkpoint`` did,
-    ``files_at_once`` at a time. After a stop, the files of the unfinished merge come again."""
+    ``files_at_once`` at a time. After a stop, the files of the unfinished merge come again.
+
+    By default a merge takes files up to ``MAX_BYTES``: each one writes the days that it touches again,
+    so their number must not grow with the pieces that a day's file comes in."""
     names, eur = cut_lineage(motel_directory(motels)), cut_lineage(exchange_rates_eur(rates))
-    lines = (spark.readStream.option("maxFilesPerTrigger", files_at_once).option("lineSep", "\n").text(landing)
+    limit = {"maxFilesPerTrigger": files_at_once} if files_at_once else {"maxBytesPerTrigger": MAX_BYTES}
+    lines = (spark.readStream.options(**limit).option("lineSep", "\n").text(landing)
              .withColumnRenamed("value", "line"))
     query = (lines.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
              .foreachBatch(lambda batch, _: merge_bid_lines(batch, store, names, eur)).start())

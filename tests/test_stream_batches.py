@@ -58,6 +58,15 @@ def test_merged_bids_keep_one_file_per_day(spark, tmp_path):
     assert len(list(store.glob("day=*/part-*"))) == 1
 
 
+def test_bids_merge_many_files_at_once(spark, tmp_path):
+    landing, _ = _land_bids(tmp_path, 120)
+    store, done = tmp_path / "store", tmp_path / "state" / "merged"
+    bid_store.merge_landed_files(spark, landing, str(store), str(done), motels(spark, MOTEL),
+                                 rates(spark, ("x", "Euro", "EUR", 1.0)))
+    assert bid_store.current_table(spark, str(store)).count() == 28
+    assert _batches(tmp_path, "merged") == 1
+
+
 def test_running_totals_take_many_files_in_one_batch(spark, tmp_path):
     schema = "topic string, shard int, position long, key string, value string, sent_at timestamp_ntz"
     rows = [("t", 0, i, str(i), "1", None) for i in range(12)]
